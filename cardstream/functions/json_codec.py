@@ -11,8 +11,9 @@ Decoding rules (lenient like the producers' consumers, strict about syntax):
 * strings keep their exact (unescaped) text.
 
 The body is parsed once into ``map<string,string>``; the member order (needed
-only when both spellings occur) comes from ``json_object_keys``, evaluated
-only for those rows.
+only when both spellings of a field occur) comes from ``json_object_keys``,
+evaluated only for those rows. :func:`cardstream.operators.transactions.decode`
+assembles these expressions so that each is computed once per row.
 """
 
 from __future__ import annotations
@@ -48,50 +49,53 @@ def parse_members(value: Column) -> Column:
     return F.from_json(value, "map<string,string>", JSON_OPTIONS)
 
 
-def _last_spelling(value: Column, members: Column, first: str, second: str) -> Column:
-    """Which of the two spellings names the field last in the body, or null."""
-    has_first = F.map_contains_key(members, first)
-    has_second = F.map_contains_key(members, second)
-    keys = F.json_object_keys(value)
-    last_of_both = F.element_at(F.filter(keys, lambda k: k.isin(first, second)), -1)
-    return (
-        F.when(has_first & has_second, last_of_both)
-        .when(has_first, F.lit(first))
-        .when(has_second, F.lit(second))
-    )
-
-
 def _non_numeric(text: Column) -> Column:
     return text.isNotNull() & text.try_cast("double").isNull()
 
 
-def decode_columns(value: Column) -> dict[str, Column]:
-    """Column expressions for ``status``, the four fields and their spellings.
-
-    ``status`` is ``'null'`` for a null body, ``'error'`` for a body that is
-    not a single JSON object or whose amount is non-numeric text, else ``'ok'``.
-    Fields of rows that are not ok are null.
-    """
-    members = parse_members(value)
+def status_column(value: Column, members: Column) -> Column:
+    """``'null'``, ``'error'`` or ``'ok'`` for a body and its parsed members."""
     amount_spellings = next(s for s in TRANSACTION_FIELDS if s[0] == "req_amt")[1:]
     bad_amount = F.lit(False)
     for spelling in amount_spellings:
         bad_amount = bad_amount | _non_numeric(members.getItem(spelling))
-    status = (
+    return (
         F.when(value.isNull(), F.lit("null"))
         .when(~looks_like_object(value) | members.isNull(), F.lit("error"))
         .when(bad_amount, F.lit("error"))
         .otherwise(F.lit("ok"))
     )
-    out: dict[str, Column] = {"status": status}
-    ok = status == "ok"
-    for column, first, second in TRANSACTION_FIELDS:
-        name = _last_spelling(value, members, first, second)
-        text = F.when(name == first, members.getItem(first)).when(name == second, members.getItem(second))
-        typed = text.try_cast("double") if column == "req_amt" else text
-        out[column] = F.when(ok, typed)
-        out[f"{column}__name"] = F.when(ok, name)
-    return out
+
+
+def needs_member_order(members: Column) -> Column:
+    """True when some field is named by both of its spellings (order then matters)."""
+    both = F.lit(False)
+    for _, first, second in TRANSACTION_FIELDS:
+        both = both | (F.map_contains_key(members, first) & F.map_contains_key(members, second))
+    return both
+
+
+def member_order(value: Column, needed: Column) -> Column:
+    """Member names in body order, only where :func:`needs_member_order` holds."""
+    return F.when(needed, F.json_object_keys(value))
+
+
+def spelling_column(members: Column, order: Column, first: str, second: str) -> Column:
+    """Which spelling names the field last in the body, or null when neither occurs."""
+    has_first = F.map_contains_key(members, first)
+    has_second = F.map_contains_key(members, second)
+    last_of_both = F.element_at(F.filter(order, lambda k: k.isin(first, second)), -1)
+    return (
+        F.when(has_first & has_second, last_of_both)
+        .when(has_first, F.lit(first))
+        .when(has_second, F.lit(second))
+    )
+
+
+def field_column(members: Column, status: Column, spelling: Column, column: str) -> Column:
+    """The field's value from the chosen spelling; null unless the status is ok."""
+    text = F.when(status == "ok", members[spelling])
+    return text.try_cast("double") if column == "req_amt" else text
 
 
 def transaction_json(client_pin: Column, req_amt: Column, merchant: Column, utime: Column) -> Column:

@@ -49,6 +49,11 @@ def ledger(spark: SparkSession, base_dir: str) -> DataFrame:
 # --- messages and codecs ---------------------------------------------------
 
 
+SOURCE_MESSAGES_SQL = """
+SELECT DISTINCT msg_key, msg_value, msg_partition, msg_offset, msg_ts FROM txn_feed
+"""
+
+
 def source_messages(spark: SparkSession, base_dir: str) -> DataFrame:
     """The topic from its earliest offset, one envelope row per message."""
     return distinct_messages(feed(spark, base_dir).select(*ENVELOPE_COLUMNS))
@@ -354,3 +359,30 @@ def coupon_ledger_upsert(spark: SparkSession, base_dir: str, issued_ts=None) ->
 
 def ledger_unmatched_coupons(spark: SparkSession, base_dir: str) -> DataFrame:
     return state.ledger_unmatched_coupons(feed(spark, base_dir), ledger(spark, base_dir))
+
+
+# --- streaming -------------------------------------------------------------
+
+
+def ecommerce_window_average_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The windowed average run as a stream to the end of the feed; its current state."""
+    from cardstream.streaming import jobs as streaming
+
+    _, changelog = streaming.run_window_average_stream(spark, table_path(base_dir, "txn_feed"))
+    return streaming.latest_revisions(spark, changelog)
+
+
+def coupon_correlation_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The coupon pairing run as a stream-stream join to the end of the feed."""
+    from cardstream.streaming import jobs as streaming
+
+    _, table = streaming.run_coupon_stream(spark, table_path(base_dir, "txn_feed"))
+    return spark.read.parquet(table)
+
+
+def land_transactions_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The typed transaction table landed by a resumable stream."""
+    from cardstream.streaming import jobs as streaming
+
+    _, landed, _ = streaming.run_landing_stream(spark, table_path(base_dir, "txn_feed"))
+    return streaming.landed_table(spark, landed)

@@ -11,10 +11,18 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardstream.functions.json_codec import decode_columns
+from cardstream.functions.json_codec import (
+    field_column,
+    member_order,
+    needs_member_order,
+    parse_members,
+    spelling_column,
+    status_column,
+)
 from cardstream.schemas import (
     CAFE,
     DECODED_COLUMNS,
+    TRANSACTION_FIELDS,
     ECOMMERCE,
     PIN_MASK,
     SUPERMARKETS,
@@ -27,13 +35,38 @@ def decode(feed: DataFrame, keep: Sequence[str] = ENVELOPE_KEEP, with_names: boo
     """Decode each message body: ``status`` plus the four transaction fields.
 
     ``with_names`` adds ``<field>__name``, the spelling that supplied each field.
+
+    The body is parsed exactly once per row: the parsed map comes out of a
+    one-row ``explode``, a generator that the optimizer cannot inline into
+    the expressions (and pushed-down filters) that read it. Member order is
+    read (a second, cheap pass) only for bodies that name a field twice.
+    Each derived value is its own column, so no expression is repeated.
     """
-    cols = decode_columns(F.col("msg_value"))
-    names = [c for c in cols if not c.endswith("__name")]
-    out = [F.col(c) for c in keep] + [cols[c].alias(c) for c in names]
+    value, members = F.col("msg_value"), F.col("__members")
+    parsed = feed.select(
+        *[F.col(c) for c in keep if c != "msg_value"],
+        value,
+        F.explode(F.array(parse_members(value))).alias("__members"),
+    )
+    staged = parsed.withColumns(
+        {
+            "status": status_column(value, members),
+            "__order": member_order(value, needs_member_order(members)),
+        }
+    )
+    staged = staged.withColumns(
+        {
+            f"{col}__name": spelling_column(members, F.col("__order"), first, second)
+            for col, first, second in TRANSACTION_FIELDS
+        }
+    )
+    staged = staged.withColumns(
+        {col: field_column(members, F.col("status"), F.col(f"{col}__name"), col) for col in DECODED_COLUMNS}
+    )
+    out = [F.col(c) for c in keep] + [F.col("status")] + [F.col(c) for c in DECODED_COLUMNS]
     if with_names:
-        out += [cols[f"{c}__name"].alias(f"{c}__name") for c in DECODED_COLUMNS]
-    return feed.select(*out)
+        out += [F.when(F.col("status") == "ok", F.col(f"{c}__name")).alias(f"{c}__name") for c in DECODED_COLUMNS]
+    return staged.select(*out)
 
 
 def decoded_ok(feed: DataFrame, keep: Sequence[str] = ENVELOPE_KEEP) -> DataFrame:
@@ -48,9 +81,9 @@ def field_spellings(feed: DataFrame) -> DataFrame:
     return d.select("msg_partition", "msg_offset", *[F.col(f"{c}__name").alias(n) for c, n in names.items()])
 
 
-def is_debit(amount: Column = F.col("req_amt")) -> Column:
+def is_debit(amount: Column | None = None) -> Column:
     """Debits are spends: amounts at or below zero (zero included)."""
-    return amount <= 0
+    return (F.col("req_amt") if amount is None else amount) <= 0
 
 
 def filter_debits(txns: DataFrame) -> DataFrame:
@@ -64,13 +97,19 @@ def filter_merchant(txns: DataFrame, category: str = ECOMMERCE) -> DataFrame:
 
 def branch_first_match(
     txns: DataFrame,
-    branches: Sequence[tuple[str, Column]] = (
-        ("supermarket", F.col("merchant") == F.lit(SUPERMARKETS)),
-        ("cafe", F.col("merchant") == F.lit(CAFE)),
-    ),
+    branches: Sequence[tuple[str, Column]] | None = None,
     column: str = "branch",
 ) -> DataFrame:
-    """Route rows by ordered predicates: the first match wins, no match drops the row."""
+    """Route rows by ordered predicates: the first match wins, no match drops the row.
+
+    The default routes exact ``Supermarkets`` to 'supermarket', then exact
+    ``Cafe&Restaraunt`` to 'cafe'.
+    """
+    if branches is None:
+        branches = (
+            ("supermarket", F.col("merchant") == F.lit(SUPERMARKETS)),
+            ("cafe", F.col("merchant") == F.lit(CAFE)),
+        )
     expr = None
     for name, predicate in branches:
         expr = F.when(predicate, F.lit(name)) if expr is None else expr.when(predicate, F.lit(name))

@@ -108,3 +108,35 @@ def clock_skew_profile(feed: DataFrame) -> DataFrame:
         F.min("skew_ms").alias("min_skew_ms"),
         F.max("skew_ms").alias("max_skew_ms"),
     )
+
+
+# Reference SQL (DuckDB, tables registered as views under their names), used by
+# the tests to check the reports above on whole tables.
+
+RETRIED_MESSAGES_SQL = """
+SELECT msg_partition, msg_key, msg_ts,
+       count(DISTINCT msg_offset) AS copies, min(msg_offset) AS first_offset, max(msg_offset) AS last_offset
+FROM txn_feed
+WHERE msg_value IS NOT NULL
+GROUP BY msg_partition, msg_key, msg_value, msg_ts
+HAVING count(DISTINCT msg_offset) > 1
+"""
+
+LATENESS_PROFILE_SQL = """
+WITH m AS (SELECT DISTINCT msg_partition, msg_offset, msg_ts FROM txn_feed),
+l AS (
+    SELECT *, max(msg_ts) OVER (
+        PARTITION BY msg_partition ORDER BY msg_offset
+        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev_ts
+    FROM m
+),
+k AS (
+    SELECT *, greatest(0, coalesce((epoch_us(prev_ts) - epoch_us(msg_ts)) // 1000, 0)) AS late_ms FROM l
+)
+SELECT msg_partition, count(*) AS messages,
+       count(*) FILTER (WHERE late_ms > 0) AS late,
+       count(*) FILTER (WHERE late_ms > 880000) AS late_over_880s,
+       count(*) FILTER (WHERE late_ms > 83700000) AS late_over_1395min,
+       max(late_ms) AS max_late_ms, min(msg_ts) AS min_ts, max(msg_ts) AS max_ts
+FROM k GROUP BY msg_partition
+"""

@@ -96,3 +96,71 @@ def replay_from_timestamp(feed: DataFrame, since) -> DataFrame:
     joined = msgs.join(broadcast_if_small(starts), "msg_partition", "inner")
     kept = joined.where(F.col("msg_offset") >= F.col("__start")).select(*ENVELOPE_COLUMNS)
     return distinct_messages(kept)
+
+
+# Reference SQL (DuckDB, tables registered as views under their names), used by
+# the tests to check the plans above on whole tables.
+
+RESUME_OFFSETS_SQL = """
+SELECT group_id, msg_partition, next_offset, commit_ts
+FROM (
+    SELECT *, row_number() OVER (
+        PARTITION BY group_id, msg_partition ORDER BY commit_ts DESC, next_offset DESC) AS rn
+    FROM feed_commits
+) WHERE rn = 1
+"""
+
+COMMIT_RESETS_SQL = """
+WITH c AS (SELECT DISTINCT group_id, msg_partition, commit_ts, next_offset FROM feed_commits),
+p AS (
+    SELECT *, lag(next_offset) OVER (
+        PARTITION BY group_id, msg_partition ORDER BY commit_ts, next_offset) AS previous_offset
+    FROM c
+)
+SELECT group_id, msg_partition, commit_ts, next_offset, previous_offset,
+       previous_offset - next_offset AS reprocessed
+FROM p WHERE next_offset < previous_offset
+"""
+
+CONSUMER_LAG_SQL = """
+WITH m AS (SELECT DISTINCT msg_partition, msg_offset, msg_ts FROM txn_feed),
+g AS (SELECT DISTINCT group_id FROM feed_commits),
+r AS (
+    SELECT group_id, msg_partition, next_offset FROM (
+        SELECT *, row_number() OVER (
+            PARTITION BY group_id, msg_partition ORDER BY commit_ts DESC, next_offset DESC) AS rn
+        FROM feed_commits
+    ) WHERE rn = 1
+)
+SELECT g.group_id, m.msg_partition,
+       max(r.next_offset) AS committed_offset,
+       max(m.msg_offset) + 1 AS end_offset,
+       count(*) FILTER (WHERE r.next_offset IS NULL OR m.msg_offset >= r.next_offset) AS pending,
+       min(m.msg_ts) FILTER (WHERE r.next_offset IS NULL OR m.msg_offset >= r.next_offset) AS oldest_pending_ts
+FROM m CROSS JOIN g
+LEFT JOIN r ON r.group_id = g.group_id AND r.msg_partition = m.msg_partition
+GROUP BY g.group_id, m.msg_partition
+"""
+
+RESUME_INCREMENTAL_SQL = """
+WITH r AS (
+    SELECT msg_partition, next_offset FROM (
+        SELECT *, row_number() OVER (
+            PARTITION BY group_id, msg_partition ORDER BY commit_ts DESC, next_offset DESC) AS rn
+        FROM feed_commits WHERE group_id = 'window-avg-app'
+    ) WHERE rn = 1
+)
+SELECT DISTINCT f.msg_key, f.msg_value, f.msg_partition, f.msg_offset, f.msg_ts
+FROM txn_feed f LEFT JOIN r ON r.msg_partition = f.msg_partition
+WHERE r.next_offset IS NULL OR f.msg_offset >= r.next_offset
+"""
+
+REPLAY_FROM_TIMESTAMP_SQL = """
+WITH s AS (
+    SELECT msg_partition, min(msg_offset) AS start_offset FROM txn_feed
+    WHERE msg_ts >= TIMESTAMPTZ '2026-03-09 00:00:00+00' GROUP BY msg_partition
+)
+SELECT DISTINCT f.msg_key, f.msg_value, f.msg_partition, f.msg_offset, f.msg_ts
+FROM txn_feed f JOIN s ON s.msg_partition = f.msg_partition
+WHERE f.msg_offset >= s.start_offset
+"""

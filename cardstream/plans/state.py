@@ -197,3 +197,42 @@ def encode_window_state(totals: DataFrame) -> DataFrame:
         ).alias("msg_value"),
         accumulator_line(F.col("masked_pin"), F.col("txn_count"), F.col("amt_sum")).alias("line"),
     )
+
+
+# Reference SQL (DuckDB, tables registered as views under their names), used by
+# the tests to check the compactions above on whole tables.
+
+COMPACT_WINDOW_TOTALS_SQL = """
+WITH n AS (
+    SELECT client_pin, window_start, count(DISTINCT updated_ts) AS revisions
+    FROM window_totals GROUP BY client_pin, window_start
+),
+l AS (
+    SELECT *, row_number() OVER (PARTITION BY client_pin, window_start ORDER BY updated_ts DESC) AS rn
+    FROM window_totals
+)
+SELECT l.client_pin, l.window_start, l.window_end, l.txn_count, l.amt_sum, l.masked_pin, l.updated_ts,
+       n.revisions, l.amt_sum / l.txn_count AS avg_req_amt
+FROM l JOIN n ON n.client_pin = l.client_pin AND n.window_start = l.window_start
+WHERE l.rn = 1
+"""
+
+COMPACT_COUPON_LEDGER_SQL = """
+WITH n AS (
+    SELECT supermarket_partition, supermarket_offset, cafe_partition, cafe_offset,
+           count(DISTINCT issued_ts) AS issues
+    FROM coupon_ledger GROUP BY ALL
+),
+f AS (
+    SELECT *, row_number() OVER (
+        PARTITION BY supermarket_partition, supermarket_offset, cafe_partition, cafe_offset
+        ORDER BY issued_ts) AS rn
+    FROM coupon_ledger
+)
+SELECT f.msg_key, f.client_pin, f.cafe_req_amt, f.cafe_merchant, f.cafe_utime,
+       f.supermarket_req_amt, f.supermarket_merchant, f.supermarket_utime,
+       f.supermarket_partition, f.supermarket_offset, f.cafe_partition, f.cafe_offset,
+       f.issued_ts, n.issues
+FROM f JOIN n USING (supermarket_partition, supermarket_offset, cafe_partition, cafe_offset)
+WHERE f.rn = 1
+"""
