@@ -49,6 +49,23 @@ def parse_members(value: Column) -> Column:
     return F.from_json(value, "map<string,string>", JSON_OPTIONS)
 
 
+def may_hold_string(value: Column, texts: list[str] | tuple[str, ...]) -> Column:
+    """Exact pre-test on the raw body: could one of its strings equal one of ``texts``?
+
+    A JSON string equal to ``t`` appears literally in the body unless it is
+    written with escapes; for texts without quote, backslash, slash or control
+    characters the only possible escape is ``\\u``. So a body that contains
+    neither ``t`` nor ``\\u`` cannot hold ``t``, and need not be parsed.
+    Returns a true literal when a text could be escaped otherwise.
+    """
+    test = F.lit(False)
+    for t in texts:
+        if any(ch in t for ch in '"\\/') or any(ord(ch) < 0x20 for ch in t):
+            return F.lit(True)
+        test = test | value.contains(t)
+    return test | value.contains("\\u")
+
+
 def _non_numeric(text: Column) -> Column:
     return text.isNotNull() & text.try_cast("double").isNull()
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardstream.functions.event_time import payload_timestamp
+from cardstream.functions.json_codec import may_hold_string
 from cardstream.operators.interval_join import interval_join
 from cardstream.operators.scan import DEFAULT_BLOCK_SIZE, running_max
 from cardstream.operators.transactions import (
@@ -41,7 +42,11 @@ SIDE_VALUES = ["req_amt", "merchant", "utime"]
 
 
 def routed_debits(feed: DataFrame, keep_extra: tuple[str, ...] = ()) -> DataFrame:
-    """Masked debits with a pin, tagged ``branch`` = 'supermarket' or 'cafe'."""
+    """Masked debits with a pin, tagged ``branch`` = 'supermarket' or 'cafe'.
+
+    Bodies that cannot hold either category text are skipped before parsing.
+    """
+    feed = feed.where(may_hold_string(F.col("msg_value"), [SUPERMARKETS, CAFE]))
     txns = decoded_ok(feed, ENVELOPE_KEEP + list(keep_extra))
     debits = mask_client_pin(txns.where(is_debit() & F.col("client_pin").isNotNull()))
     return branch_first_match(debits)
@@ -105,6 +110,7 @@ def coupon_correlation(feed: DataFrame, time_source: str = "record") -> DataFram
 
 def merchant_join(feed: DataFrame, gap_seconds: int = PAIR_GAP_SECONDS) -> DataFrame:
     """Supermarket x cafe transactions of one client within the gap, any amount."""
+    feed = feed.where(may_hold_string(F.col("msg_value"), [SUPERMARKETS, CAFE]))
     txns = decoded_ok(feed).where(F.col("client_pin").isNotNull()).withColumn("pin_key", F.col("client_pin"))
     supermarket = txns.where(F.col("merchant") == F.lit(SUPERMARKETS))
     cafe = txns.where(F.col("merchant") == F.lit(CAFE))
