@@ -126,16 +126,20 @@ def new_coupons_since_commit(feed: DataFrame, commits: DataFrame, group: str = C
     return joined.where(s_new | c_new).drop("__s", "__c")
 
 
-def coupon_ledger_upsert(feed: DataFrame, commits: DataFrame, ledger: DataFrame, issued_ts, group: str = COUPON_GROUP) -> DataFrame:
-    """The reduced ledger plus new coupons not yet issued (ledger rows win)."""
-    current = compact_coupon_ledger(ledger).drop("issues")
+def fresh_coupons(feed: DataFrame, commits: DataFrame, ledger: DataFrame, issued_ts, group: str = COUPON_GROUP) -> DataFrame:
+    """New pairs since the commit whose source coordinates are not in the ledger."""
     new = new_coupons_since_commit(feed, commits, group)
-    fresh = new.join(current.select(*PAIR_ID), PAIR_ID, "left_anti").select(
+    return new.join(ledger.select(*PAIR_ID), PAIR_ID, "left_anti").select(
         F.col("pin_key").alias("msg_key"),
         *[c for c in LEDGER_COLUMNS if c not in ("msg_key", "issued_ts")],
         F.lit(issued_ts).cast("timestamp").alias("issued_ts"),
     )
-    return current.select(*LEDGER_COLUMNS).unionByName(fresh)
+
+
+def coupon_ledger_upsert(feed: DataFrame, commits: DataFrame, ledger: DataFrame, issued_ts, group: str = COUPON_GROUP) -> DataFrame:
+    """The reduced ledger plus new coupons not yet issued (ledger rows win)."""
+    current = compact_coupon_ledger(ledger).drop("issues")
+    return current.select(*LEDGER_COLUMNS).unionByName(fresh_coupons(feed, commits, ledger, issued_ts, group))
 
 
 def ledger_unmatched_coupons(feed: DataFrame, ledger: DataFrame, gap_seconds: int = PAIR_GAP_SECONDS) -> DataFrame:
