@@ -70,3 +70,51 @@ def interval_join(
     diff = F.unix_micros(F.col(rt)) - F.unix_micros(F.col(lt))
     joined = l.join(r, [key, "__bucket"], "inner").where(F.abs(diff) <= F.lit(gap_micros))
     return joined.drop("__bucket")
+
+
+def interval_join_sides(
+    rows: DataFrame,
+    side: str,
+    left_name: str,
+    right_name: str,
+    key: str = "pin_key",
+    time_col: str = "msg_ts",
+    gap_seconds: int = PAIR_GAP_SECONDS,
+    left_prefix: str = "supermarket_",
+    right_prefix: str = "cafe_",
+    carry: Sequence[str] = (),
+) -> DataFrame:
+    """:func:`interval_join` of the rows tagged ``left_name`` with those tagged
+    ``right_name`` in column ``side`` of one DataFrame, one row per message.
+
+    Both sides go through a single shuffle on ``(key, bucket)`` (the left rows
+    replicated into the neighbouring buckets), where archive copies are also
+    dropped; the join then reads that shuffle output twice instead of reading
+    and decoding its input once per side.
+    """
+    gap_micros = int(gap_seconds) * 1_000_000
+    t = F.col(time_col)
+    b = _bucket(time_col, gap_micros)
+    tagged = rows.where(
+        F.col(key).isNotNull() & t.isNotNull() & F.col(side).isin(left_name, right_name)
+    ).select(key, side, "msg_partition", "msg_offset", time_col, *carry)
+    buckets = F.when(F.col(side) == left_name, F.sequence(b - 1, b + 1)).otherwise(F.array(b))
+    shared = (
+        tagged.withColumn("__bucket", F.explode(buckets))
+        .repartition(key, "__bucket")
+        .dropDuplicates([key, "__bucket", "msg_partition", "msg_offset"])
+    )
+
+    def pick(name: str, prefix: str) -> DataFrame:
+        return shared.where(F.col(side) == name).select(
+            key,
+            "__bucket",
+            F.col("msg_partition").alias(f"{prefix}partition"),
+            F.col("msg_offset").alias(f"{prefix}offset"),
+            F.col(time_col).alias(f"{prefix}ts"),
+            *[F.col(c).alias(f"{prefix}{c}") for c in carry],
+        )
+
+    l, r = pick(left_name, left_prefix), pick(right_name, right_prefix)
+    diff = F.unix_micros(F.col(f"{right_prefix}ts")) - F.unix_micros(F.col(f"{left_prefix}ts"))
+    return l.join(r, [key, "__bucket"], "inner").where(F.abs(diff) <= F.lit(gap_micros)).drop("__bucket")

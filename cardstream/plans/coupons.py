@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cardstream.functions.event_time import payload_timestamp
 from cardstream.functions.json_codec import may_hold_string
-from cardstream.operators.interval_join import interval_join
+from cardstream.operators.interval_join import interval_join_sides
 from cardstream.operators.scan import DEFAULT_BLOCK_SIZE, running_max
 from cardstream.operators.transactions import (
     ENVELOPE_KEEP,
@@ -77,10 +77,8 @@ def pair_sides(
     carry: tuple[str, ...] = tuple(SIDE_VALUES),
 ) -> DataFrame:
     """Join the supermarket branch with the cafe branch of ``routed``."""
-    supermarket = routed.where(F.col("branch") == "supermarket")
-    cafe = routed.where(F.col("branch") == "cafe")
-    return interval_join(
-        supermarket, cafe, time_col=time_col, gap_seconds=gap_seconds, carry=carry, distinct=True
+    return interval_join_sides(
+        routed, "branch", "supermarket", "cafe", time_col=time_col, gap_seconds=gap_seconds, carry=carry
     )
 
 
@@ -112,9 +110,10 @@ def merchant_join(feed: DataFrame, gap_seconds: int = PAIR_GAP_SECONDS) -> DataF
     """Supermarket x cafe transactions of one client within the gap, any amount."""
     feed = feed.where(may_hold_string(F.col("msg_value"), [SUPERMARKETS, CAFE]))
     txns = decoded_ok(feed).where(F.col("client_pin").isNotNull()).withColumn("pin_key", F.col("client_pin"))
-    supermarket = txns.where(F.col("merchant") == F.lit(SUPERMARKETS))
-    cafe = txns.where(F.col("merchant") == F.lit(CAFE))
-    return interval_join(supermarket, cafe, gap_seconds=gap_seconds, carry=tuple(SIDE_VALUES), distinct=True)
+    routed = branch_first_match(txns)
+    return interval_join_sides(
+        routed, "branch", "supermarket", "cafe", gap_seconds=gap_seconds, carry=tuple(SIDE_VALUES)
+    )
 
 
 def with_arrival_lateness(msgs: DataFrame, block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
