@@ -140,3 +140,31 @@ SELECT msg_partition, count(*) AS messages,
        max(late_ms) AS max_late_ms, min(msg_ts) AS min_ts, max(msg_ts) AS max_ts
 FROM k GROUP BY msg_partition
 """
+
+
+def client_skew_profile(feed: DataFrame) -> DataFrame:
+    """Per partition: decodable messages, distinct client pins and the busiest pin.
+
+    The jobs group and join on the client pin, so one very busy client makes
+    its shuffle groups large; this report shows how large, per partition.
+    Two aggregations, both combined map-side: per (partition, pin), then per
+    partition, taking the busiest pin with ``max`` over (count, pin).
+    """
+    d = decode(feed, ["msg_partition", "msg_offset"]).where(F.col("status") == "ok")
+    d = distinct_messages(d.select("msg_partition", "msg_offset", "client_pin"))
+    per_pin = d.where(F.col("client_pin").isNotNull()).groupBy("msg_partition", "client_pin").agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    pins = per_pin.groupBy("msg_partition").agg(
+        F.count(F.lit(1)).alias("distinct_pins"),
+        F.max(F.struct("n", "client_pin")).alias("top"),
+    )
+    totals = d.groupBy("msg_partition").agg(F.count(F.lit(1)).alias("messages"))
+    return totals.join(pins, "msg_partition", "left").select(
+        "msg_partition",
+        "messages",
+        F.coalesce(F.col("distinct_pins"), F.lit(0).cast("long")).alias("distinct_pins"),
+        F.col("top.client_pin").alias("top_pin"),
+        F.coalesce(F.col("top.n"), F.lit(0).cast("long")).alias("top_pin_messages"),
+        (F.coalesce(F.col("top.n"), F.lit(0)) / F.col("messages")).alias("top_pin_share"),
+    )

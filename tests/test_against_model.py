@@ -144,3 +144,20 @@ def test_lateness_profile(spark, case):
         a[2] = max(a[2], v)
     got = {r.msg_partition: (r.messages, r.late, r.max_late_ms) for r in jobs.lateness_profile(spark, base).collect()}
     assert got == {p: tuple(v) for p, v in per.items()}
+
+
+def test_client_skew_profile(spark, case):
+    base, model = case
+    from collections import Counter, defaultdict
+
+    msgs, pins = Counter(), defaultdict(Counter)
+    for m in model.ok():
+        msgs[m["msg_partition"]] += 1
+        if m["client_pin"] is not None:
+            pins[m["msg_partition"]][m["client_pin"]] += 1
+    got = {r.msg_partition: r for r in jobs.client_skew_profile(spark, base).collect()}
+    assert set(got) == set(msgs)
+    for p, n in msgs.items():
+        r = got[p]
+        top = max(((c, pin) for pin, c in pins[p].items()), default=(0, None))
+        assert (r.messages, r.distinct_pins, r.top_pin_messages, r.top_pin) == (n, len(pins[p]), top[0], top[1])
