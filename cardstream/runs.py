@@ -16,7 +16,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardstream.operators.transactions import decode, enforce_valid
+from cardstream.functions.event_time import payload_timestamp
+from cardstream.operators.transactions import decode, enforce_valid, with_reject_reason
 from cardstream.plans import coupons, state, window_average
 from cardstream.plans.offsets import resume_offsets
 from cardstream.schemas import (
@@ -50,11 +51,25 @@ def _materialize(spark: SparkSession, df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def quarantine_or_fail(feed: DataFrame, on_invalid: str, require_pin: bool) -> DataFrame:
-    """Rejected messages with their envelope and reason; raises in fail mode."""
+def quarantine_or_fail(
+    feed: DataFrame, on_invalid: str, require_pin: bool, time_source: str = "record"
+) -> DataFrame:
+    """Rejected messages with their envelope and reason; raises in fail mode.
+
+    With ``time_source='payload'`` a decodable message whose time text is
+    null or does not parse is also set aside, with reason ``bad_utime``.
+    """
     decoded = decode(feed, ENVELOPE_COLUMNS)
     _, rejected = enforce_valid(decoded, on_invalid, require_pin)
-    return distinct_messages(rejected.select(*ENVELOPE_COLUMNS, "reject_reason"))
+    rejected = rejected.select(*ENVELOPE_COLUMNS, "reject_reason")
+    if time_source == "payload":
+        untimed = decoded.where(
+            (F.col("status") == "ok") & payload_timestamp(F.col("utime")).isNull()
+        ).select(*ENVELOPE_COLUMNS, F.lit("bad_utime").alias("reject_reason"))
+        tagged = with_reject_reason(decoded, require_pin).where(F.col("reject_reason").isNull())
+        untimed = untimed.join(tagged.select("msg_partition", "msg_offset"), ["msg_partition", "msg_offset"], "left_semi")
+        rejected = rejected.unionByName(untimed)
+    return distinct_messages(rejected)
 
 
 def run_window_average(
@@ -68,7 +83,7 @@ def run_window_average(
     feed = read_feed(spark, feed_path)
     paths = {k: os.path.join(out_dir, k) for k in ("averages", ANALYTICS_TOPIC, "log", "quarantine")}
     # null pins are dropped as null keys by this job, so they are not rejects here
-    topics.write_table(quarantine_or_fail(feed, on_invalid, require_pin=False), paths["quarantine"])
+    topics.write_table(quarantine_or_fail(feed, on_invalid, False, time_source), paths["quarantine"])
     averages = window_average.window_average(feed, time_source)
     topics.write_table(averages, paths["averages"])
     written = spark.read.parquet(paths["averages"])
@@ -87,7 +102,7 @@ def run_coupon_correlation(
     """The coupon job: result table, coupons topic, log and quarantine."""
     feed = read_feed(spark, feed_path)
     paths = {k: os.path.join(out_dir, k) for k in ("coupons", COUPONS_TOPIC + "_topic", "log", "quarantine")}
-    topics.write_table(quarantine_or_fail(feed, on_invalid, require_pin=True), paths["quarantine"])
+    topics.write_table(quarantine_or_fail(feed, on_invalid, True, time_source), paths["quarantine"])
     pairs = coupons.coupon_correlation(feed, time_source)
     topics.write_table(pairs, paths["coupons"])
     written = spark.read.parquet(paths["coupons"])
@@ -96,6 +111,14 @@ def run_coupon_correlation(
     return paths
 
 
+def run_analytics_changelog(spark: SparkSession, feed_path: str, out_dir: str) -> str:
+    """Publish every revision of each window's average, keyed by the raw pin."""
+    revisions = topics.revision_messages(window_average.changelog(read_feed(spark, feed_path)))
+    path = os.path.join(out_dir, ANALYTICS_TOPIC + "_revisions")
+    revisions.write.mode("overwrite").json(path)
+    return path
+
+
 def run_landing(spark: SparkSession, feed_path: str, out_dir: str) -> dict[str, str]:
     """The typed transaction table plus a quarantine of null and malformed messages."""
     feed = read_feed(spark, feed_path)

@@ -265,3 +265,19 @@ def test_resume_runs_are_idempotent(spark, scratch):
     assert again == merged
     assert spark.read.parquet(totals_path).count() == n_totals
     assert spark.read.parquet(commits_path).count() == n_commits
+
+
+def test_payload_time_run_quarantines_bad_time_text(spark, scratch):
+    rows = [
+        ("A", body("A", -1, "E-Commerce", "2024-01-01 00:00:01"), 0, 0, ts(0)),
+        ("A", body("A", -2, "E-Commerce", "2024-01-01T00:00:02"), 0, 1, ts(1)),
+        ("A", body("A", -3, "E-Commerce", None), 0, 2, ts(2)),
+    ]
+    path = os.path.join(scratch, "feed")
+    spark.createDataFrame(rows, ENVELOPE).write.parquet(path)
+    out = runs.run_window_average(spark, path, os.path.join(scratch, "out"), time_source="payload")
+    q = {r.msg_offset: r.reject_reason for r in spark.read.parquet(out["quarantine"]).collect()}
+    assert q == {1: "bad_utime", 2: "bad_utime"}
+    assert [r.txn_count for r in spark.read.parquet(out["averages"]).collect()] == [1]
+    revisions = spark.read.json(runs.run_analytics_changelog(spark, path, os.path.join(scratch, "rev")))
+    assert revisions.count() == 3
