@@ -72,7 +72,3 @@ def from_kafka(df: DataFrame) -> DataFrame:
         F.col("offset").cast("long").alias("msg_offset"),
         F.col("timestamp").alias("msg_ts"),
     )
-
-
-def envelope(df: DataFrame) -> DataFrame:
-    return df.select(*ENVELOPE_COLUMNS)

@@ -87,3 +87,18 @@ def test_masked_pin_is_constant_and_debits_are_not_positive(spark):
     assert jobs.filter_debits(spark, BASE).where(F.col("req_amt") > 0).count() == 0
     branches = jobs.branch_first_match(spark, BASE)
     assert branches.count() == branches.dropDuplicates(["msg_partition", "msg_offset"]).count()
+
+
+def test_two_input_interval_join_agrees_with_the_shared_shuffle_one(spark):
+    from pyspark.sql import functions as F
+
+    from cardstream.operators.interval_join import interval_join, interval_join_sides
+    from cardstream.plans.coupons import routed_debits
+
+    routed = routed_debits(read_feed(spark, table_path(BASE, "txn_feed")))
+    shared = interval_join_sides(routed, "branch", "supermarket", "cafe")
+    two = interval_join(
+        routed.where(F.col("branch") == "supermarket"), routed.where(F.col("branch") == "cafe"), distinct=True
+    )
+    cols = ["pin_key", "supermarket_partition", "supermarket_offset", "cafe_partition", "cafe_offset"]
+    assert _rows(shared, cols) == _rows(two, cols)
