@@ -58,22 +58,42 @@ def resume_incremental(feed: DataFrame, commits: DataFrame, group: str = WINDOW_
 
 
 def consumer_lag(feed: DataFrame, commits: DataFrame) -> DataFrame:
-    """Unprocessed messages and the oldest of them, per group and partition."""
-    groups = commits.select("group_id").distinct()
+    """Unprocessed messages and the oldest of them, per group and partition.
+
+    Messages meet only the commits of their own partition (a broadcast join
+    on a size-checked table). The report has one row for every group and
+    every partition; that product is formed only between two small
+    aggregates: the groups and the per-partition totals.
+    """
+    msgs = distinct_messages(feed.select("msg_partition", "msg_offset", "msg_ts"))
     points = resume_offsets(commits).select(
         "group_id", "msg_partition", F.col("next_offset").alias("committed_offset")
     )
-    msgs = distinct_messages(feed.select("msg_partition", "msg_offset", "msg_ts"))
-    # every message meets every group (a handful), then its group's commit
-    fanned = msgs.crossJoin(broadcast_if_small(groups)).join(
-        broadcast_if_small(points), ["group_id", "msg_partition"], "left"
+    small_points = broadcast_if_small(points)
+    after_commit = (
+        msgs.join(small_points, "msg_partition")
+        .where(F.col("msg_offset") >= F.col("committed_offset"))
+        .groupBy("group_id", "msg_partition")
+        .agg(F.count(F.lit(1)).alias("__pending"), F.min("msg_ts").alias("__oldest"))
     )
-    pending = F.col("committed_offset").isNull() | (F.col("msg_offset") >= F.col("committed_offset"))
-    return fanned.groupBy("group_id", "msg_partition").agg(
-        F.max("committed_offset").alias("committed_offset"),
+    per_partition = msgs.groupBy("msg_partition").agg(
         (F.max("msg_offset") + 1).alias("end_offset"),
-        F.count(F.when(pending, 1)).alias("pending"),
-        F.min(F.when(pending, F.col("msg_ts"))).alias("oldest_pending_ts"),
+        F.count(F.lit(1)).alias("__all"),
+        F.min("msg_ts").alias("__first_ts"),
+    )
+    groups = broadcast_if_small(commits.select("group_id").distinct())
+    every = broadcast_if_small(per_partition).crossJoin(groups)
+    lag = every.join(small_points, ["group_id", "msg_partition"], "left").join(
+        after_commit, ["group_id", "msg_partition"], "left"
+    )
+    never = F.col("committed_offset").isNull()
+    return lag.select(
+        "group_id",
+        "msg_partition",
+        "committed_offset",
+        "end_offset",
+        F.when(never, F.col("__all")).otherwise(F.coalesce(F.col("__pending"), F.lit(0).cast("long"))).alias("pending"),
+        F.when(never, F.col("__first_ts")).otherwise(F.col("__oldest")).alias("oldest_pending_ts"),
     )
 
 
