@@ -111,7 +111,7 @@ def clock_skew_profile(feed: DataFrame) -> DataFrame:
 
 
 # The same results stated in SQL (DuckDB dialect, tables registered as views under
-# their names), used by# the tests to check the reports above on whole tables.
+# their names), used by the tests to check the reports above on whole tables.
 
 RETRIED_MESSAGES_SQL = """
 SELECT msg_partition, msg_key, msg_ts,

@@ -119,7 +119,7 @@ def replay_from_timestamp(feed: DataFrame, since) -> DataFrame:
 
 
 # The same results stated in SQL (DuckDB dialect, tables registered as views under
-# their names), used by# the tests to check the plans above on whole tables.
+# their names), used by the tests to check the plans above on whole tables.
 
 RESUME_OFFSETS_SQL = """
 SELECT group_id, msg_partition, next_offset, commit_ts

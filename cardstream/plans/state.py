@@ -204,7 +204,7 @@ def encode_window_state(totals: DataFrame) -> DataFrame:
 
 
 # The same results stated in SQL (DuckDB dialect, tables registered as views under
-# their names), used by# the tests to check the compactions above on whole tables.
+# their names), used by the tests to check the compactions above on whole tables.
 
 COMPACT_WINDOW_TOTALS_SQL = """
 WITH n AS (
