@@ -18,7 +18,7 @@ from cardstream.functions.event_time import payload_timestamp
 from cardstream.operators import transactions as tx
 from cardstream.operators.scan import running_max
 from cardstream.plans import coupons, window_average
-from cardstream.schemas import ENVELOPE
+from cardstream.schemas import COUPON_LEDGER, ENVELOPE
 from cardstream.sinks import topics
 
 T0 = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
@@ -281,3 +281,30 @@ def test_payload_time_run_quarantines_bad_time_text(spark, scratch):
     assert [r.txn_count for r in spark.read.parquet(out["averages"]).collect()] == [1]
     revisions = spark.read.json(runs.run_analytics_changelog(spark, path, os.path.join(scratch, "rev")))
     assert revisions.count() == 3
+
+
+def test_coupon_ledger_restart_issues_each_coupon_once(spark, scratch):
+    rows = [
+        (0, "A", -10, "Supermarkets"),
+        (60000, "A", -2, "Cafe&Restaraunt"),
+        (120000, "A", -3, "Cafe&Restaraunt"),
+    ]
+    feed_path = os.path.join(scratch, "feed")
+    feed_of(spark, rows).write.parquet(feed_path)
+    commits_path = os.path.join(scratch, "commits")
+    spark.createDataFrame(
+        [("coupon-app", 0, 2, ts(5000), None)],
+        "group_id string, msg_partition int, next_offset long, commit_ts timestamp, commit_meta string",
+    ).write.parquet(commits_path)
+    ledger_path = os.path.join(scratch, "ledger")
+    # one coupon issued twice by an earlier run (made-up rows)
+    issued = ("A", "xxxxxx", -2.0, -10.0, "Cafe&Restaraunt", "Supermarkets", "u", "u", 0, 0, 0, 1, ts(9000))
+    spark.createDataFrame([issued, issued], COUPON_LEDGER).write.parquet(
+        ledger_path
+    )
+    first = runs.run_coupon_ledger_upsert(spark, feed_path, commits_path, ledger_path, run_ts=ts(10000))
+    assert sorted((r.cafe_offset, r.issued_ts.year) for r in first.collect()) == [(1, 2024), (2, 2024)]
+    n_ledger = spark.read.parquet(ledger_path).count()
+    assert n_ledger == 3
+    runs.run_coupon_ledger_upsert(spark, feed_path, commits_path, ledger_path, run_ts=ts(20000))
+    assert spark.read.parquet(ledger_path).count() == n_ledger
