@@ -32,9 +32,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
+# Version of the streaming plans' state layout. A checkpoint can only be
+# resumed by the plan that wrote it, so a change to a stateful plan bumps this
+# and starts its checkpoints afresh.
+PLAN_VERSION = 1
+
+
 def job_folder(spark: SparkSession, job: str, source: str) -> str:
     """A stable folder for ``job`` reading ``source``: reruns resume there."""
-    tag = hashlib.sha1(source.encode("utf-8")).hexdigest()[:16]
+    tag = hashlib.sha1(f"{PLAN_VERSION}:{source}".encode("utf-8")).hexdigest()[:16]
     return os.path.join(checkpoint_root(spark), "cardstream", job, tag)
 
 
