@@ -102,3 +102,28 @@ def test_two_input_interval_join_agrees_with_the_shared_shuffle_one(spark):
     )
     cols = ["pin_key", "supermarket_partition", "supermarket_offset", "cafe_partition", "cafe_offset"]
     assert _rows(shared, cols) == _rows(two, cols)
+
+
+def test_landing_run_writes_the_typed_table_and_its_quarantine(spark, scratch):
+    from cardstream import runs
+
+    out = runs.run_landing(spark, table_path(BASE, "txn_feed"), scratch)
+    landed = spark.read.parquet(out["transactions"])
+    want = jobs.land_transactions(spark, BASE)
+    assert _rows(landed, want.columns) == _rows(want, want.columns)
+    status = jobs.decode_messages(spark, BASE).groupBy("status").count()
+    bad = sum(r["count"] for r in status.collect() if r.status != "ok")
+    assert spark.read.parquet(out["quarantine"]).count() == bad
+
+
+def test_kafka_columns_map_onto_the_envelope(spark):
+    from cardstream.sources.feed import from_kafka
+
+    # a made-up Kafka record with binary key and value
+    kafka = spark.createDataFrame(
+        [(bytearray(b"A"), bytearray(b'{"ClientPin":"A"}'), "t", 3, 7, None, 0)],
+        "key binary, value binary, topic string, partition int, offset long, timestamp timestamp, timestampType int",
+    )
+    row = from_kafka(kafka).first()
+    assert (row.msg_key, row.msg_value, row.msg_partition, row.msg_offset) == ("A", '{"ClientPin":"A"}', 3, 7)
+    assert from_kafka(kafka).schema == ENVELOPE
