@@ -49,11 +49,13 @@ def retried_messages(feed: DataFrame) -> DataFrame:
         F.xxhash64("msg_value").alias("__h"),
     )
     group = ["msg_partition", "msg_key", "msg_ts", "__h"]
+    # several distinct offsets <=> smallest offset < largest: a plain partial
+    # aggregate, no distinct count on the full feed
     candidates = (
         hashed.groupBy(*group)
-        .agg(F.countDistinct("msg_offset").alias("__n"))
-        .where(F.col("__n") > 1)
-        .drop("__n")
+        .agg(F.min("msg_offset").alias("__lo"), F.max("msg_offset").alias("__hi"))
+        .where(F.col("__lo") < F.col("__hi"))
+        .drop("__lo", "__hi")
     )
     m = msgs.withColumn("__h", F.xxhash64("msg_value")).alias("m")
     c = candidates.alias("c")
