@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardstream.functions.event_time import payload_timestamp
+from cardstream.functions.json_codec import may_hold_string
 from cardstream.operators import transactions as tx
 from cardstream.plans import coupons, feed_quality, offsets, state, window_average
-from cardstream.schemas import COUPON_GROUP, ECOMMERCE, ENVELOPE_COLUMNS, WINDOW_GROUP
+from cardstream.schemas import CAFE, COUPON_GROUP, ECOMMERCE, ENVELOPE_COLUMNS, SUPERMARKETS, WINDOW_GROUP
 from cardstream.sinks import topics
 from cardstream.sources.feed import (
     distinct_messages,
@@ -110,12 +111,14 @@ def filter_debits(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def filter_merchant(spark: SparkSession, base_dir: str, category: str = ECOMMERCE) -> DataFrame:
-    d = tx.filter_merchant(tx.decoded_ok(feed(spark, base_dir)), category)
+    f = feed(spark, base_dir).where(may_hold_string(F.col("msg_value"), [category]))
+    d = tx.filter_merchant(tx.decoded_ok(f), category)
     return distinct_messages(d.select(*DECODED_OUT))
 
 
 def branch_first_match(spark: SparkSession, base_dir: str) -> DataFrame:
-    d = tx.filter_debits(tx.decoded_ok(feed(spark, base_dir))).where(F.col("client_pin").isNotNull())
+    f = feed(spark, base_dir).where(may_hold_string(F.col("msg_value"), [SUPERMARKETS, CAFE]))
+    d = tx.filter_debits(tx.decoded_ok(f)).where(F.col("client_pin").isNotNull())
     routed = tx.branch_first_match(d)
     return distinct_messages(routed.select("msg_partition", "msg_offset", "branch", *DECODED_OUT[2:]))
 

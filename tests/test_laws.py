@@ -127,3 +127,16 @@ def test_kafka_columns_map_onto_the_envelope(spark):
     row = from_kafka(kafka).first()
     assert (row.msg_key, row.msg_value, row.msg_partition, row.msg_offset) == ("A", '{"ClientPin":"A"}', 3, 7)
     assert from_kafka(kafka).schema == ENVELOPE
+
+
+def test_raw_text_pre_test_changes_no_result(spark):
+    from cardstream.sources.feed import distinct_messages
+
+    feed = read_feed(spark, table_path(BASE, "txn_feed"))
+    plain = distinct_messages(tx.filter_merchant(tx.decoded_ok(feed)).select(*jobs.DECODED_OUT))
+    got = jobs.filter_merchant(spark, BASE)
+    assert _rows(got, got.columns) == _rows(plain, got.columns)
+    routed = tx.branch_first_match(tx.filter_debits(tx.decoded_ok(feed)).where(F.col("client_pin").isNotNull()))
+    plain = distinct_messages(routed.select("msg_partition", "msg_offset", "branch", *jobs.DECODED_OUT[2:]))
+    got = jobs.branch_first_match(spark, BASE)
+    assert _rows(got, got.columns) == _rows(plain, got.columns)
