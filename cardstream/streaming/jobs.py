@@ -77,6 +77,7 @@ def run_window_average_stream(
     folder: str | None = None,
     available_now: bool = True,
     processing_time: str | None = None,
+    max_files_per_trigger: int | None = None,
 ):
     """Start the windowed average stream; returns the query and the changelog path."""
     folder = folder or job_folder(spark, "window_average", feed_path)
@@ -86,7 +87,7 @@ def run_window_average_stream(
         out = os.path.join(changelog, f"batch_id={batch_id}")
         batch.write.mode("overwrite").parquet(out)
 
-    updates = window_average_updates(feed_stream(spark, feed_path))
+    updates = window_average_updates(feed_stream(spark, feed_path, max_files_per_trigger))
     writer = (
         updates.writeStream.outputMode("update")
         .option("checkpointLocation", os.path.join(folder, "checkpoint"))
@@ -140,11 +141,12 @@ def run_coupon_stream(
     folder: str | None = None,
     available_now: bool = True,
     processing_time: str | None = None,
+    max_files_per_trigger: int | None = None,
 ):
     folder = folder or job_folder(spark, "coupons", feed_path)
     table = os.path.join(folder, "coupons")
     writer = (
-        coupon_pairs_stream(feed_stream(spark, feed_path))
+        coupon_pairs_stream(feed_stream(spark, feed_path, max_files_per_trigger))
         .writeStream.outputMode("append")
         .format("parquet")
         .option("path", table)

@@ -54,3 +54,33 @@ def test_window_stream_matches_batch_without_late_rows(spark):
     counts = {(r.pin_key, r.window_start): r.txn_count for r in jobs.keyed_count_sum(spark, base).collect()}
     # a single micro-batch drops nothing, so the stream counts every candidate row
     assert stream == counts
+
+
+def test_window_stream_over_many_batches_equals_batch_when_nothing_is_late(spark, scratch):
+    from pyspark.sql import functions as F
+
+    base = data_dir("sf0.001")
+    feed = read_feed(spark, table_path(base, "txn_feed"))
+    # files in record-time order, so no row arrives after its window closed
+    inbox = os.path.join(scratch, "inbox")
+    bounds = feed.agg(F.min("msg_ts"), F.max("msg_ts")).first()
+    step = (bounds[1] - bounds[0]) / 4
+    for i in range(4):
+        lo, hi = bounds[0] + step * i, bounds[0] + step * (i + 1)
+        cond = (F.col("msg_ts") >= F.lit(lo)) & ((F.col("msg_ts") < F.lit(hi)) if i < 3 else F.lit(True))
+        feed.where(cond).coalesce(1).write.parquet(os.path.join(scratch, "staging", f"t{i}"))
+        src = next(
+            os.path.join(root, f)
+            for root, _, names in os.walk(os.path.join(scratch, "staging", f"t{i}"))
+            for f in names
+            if f.endswith(".parquet")
+        )
+        os.makedirs(inbox, exist_ok=True)
+        os.link(src, os.path.join(inbox, f"part-{i}.parquet"))
+    _, changelog = streaming.run_window_average_stream(
+        spark, inbox, folder=os.path.join(scratch, "avg"), max_files_per_trigger=1
+    )
+    assert spark.read.parquet(changelog).select("batch_id").distinct().count() >= 4
+    stream = {(r.pin_key, r.window_start): (r.txn_count, round(r.amt_sum, 6)) for r in streaming.latest_revisions(spark, changelog).collect()}
+    batch = {(r.pin_key, r.window_start): (r.txn_count, round(r.amt_sum, 6)) for r in jobs.keyed_count_sum(spark, base).collect()}
+    assert stream == batch
