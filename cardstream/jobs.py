@@ -227,24 +227,38 @@ def project_pair(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def join_out_of_order(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Coupon pairs in which a message arrived behind later-stamped messages."""
-    decoded = tx.decode(feed(spark, base_dir), ["msg_partition", "msg_offset", "msg_key", "msg_ts"])
-    with_late = coupons.with_arrival_lateness(decoded.drop("msg_key"))
-    routed = tx.branch_first_match(
-        tx.mask_client_pin(
-            with_late.where((F.col("status") == "ok") & tx.is_debit() & F.col("client_pin").isNotNull())
+    """Coupon pairs in which a message arrived behind later-stamped messages.
+
+    Arrival lateness is scanned on record times alone (no body parsing); only
+    the messages that are late at all (a small share) meet the pairs.
+    """
+    f = feed(spark, base_dir)
+    late = (
+        coupons.with_arrival_lateness(f.select("msg_partition", "msg_offset", "msg_ts"))
+        .where(F.col("late_ms") > 0)
+        .select("msg_partition", "msg_offset", "late_ms")
+    )
+
+    def side(prefix: str) -> DataFrame:
+        return late.select(
+            F.col("msg_partition").alias(f"{prefix}_partition"),
+            F.col("msg_offset").alias(f"{prefix}_offset"),
+            F.col("late_ms").alias(f"{prefix}_late_ms"),
         )
+
+    pairs = coupons.coupon_pairs(f)
+    joined = pairs.join(side("supermarket"), ["supermarket_partition", "supermarket_offset"], "left").join(
+        side("cafe"), ["cafe_partition", "cafe_offset"], "left"
     )
-    pairs = coupons.pair_sides(routed, carry=("late_ms",))
-    late = (F.col("supermarket_late_ms") > 0) | (F.col("cafe_late_ms") > 0)
-    return pairs.where(late).select(
+    zero = F.lit(0).cast("long")
+    return joined.where(F.col("supermarket_late_ms").isNotNull() | F.col("cafe_late_ms").isNotNull()).select(
         "pin_key",
         "supermarket_partition",
         "supermarket_offset",
         "cafe_partition",
         "cafe_offset",
-        "supermarket_late_ms",
-        "cafe_late_ms",
+        F.coalesce(F.col("supermarket_late_ms"), zero).alias("supermarket_late_ms"),
+        F.coalesce(F.col("cafe_late_ms"), zero).alias("cafe_late_ms"),
     )
 
 
