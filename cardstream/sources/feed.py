@@ -17,7 +17,6 @@ from cardstream.schemas import (
     COMMITS,
     COUPON_LEDGER,
     ENVELOPE,
-    ENVELOPE_COLUMNS,
     MESSAGE_ID,
     WINDOW_TOTALS,
 )
