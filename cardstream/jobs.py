@@ -325,6 +325,11 @@ def clock_skew_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     return feed_quality.clock_skew_profile(feed(spark, base_dir))
 
 
+def hourly_volume(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per partition and hour: messages, decodable messages and distinct pins."""
+    return feed_quality.hourly_volume(feed(spark, base_dir))
+
+
 def client_skew_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per partition: decodable messages, distinct pins and the busiest pin's share."""
     return feed_quality.client_skew_profile(feed(spark, base_dir))

@@ -170,3 +170,22 @@ def client_skew_profile(feed: DataFrame) -> DataFrame:
         F.coalesce(F.col("top.n"), F.lit(0).cast("long")).alias("top_pin_messages"),
         (F.coalesce(F.col("top.n"), F.lit(0)) / F.col("messages")).alias("top_pin_share"),
     )
+
+
+def hourly_volume(feed: DataFrame) -> DataFrame:
+    """Per partition and hour of record time: messages, decodable ones and distinct pins.
+
+    Sizes shuffle partitions and streaming triggers for peak hours. Both
+    counts combine map-side; the distinct pins are counted per (partition,
+    hour) group, which a single busy client cannot make larger than the
+    number of clients active in that hour.
+    """
+    d = decode(feed, ["msg_partition", "msg_offset", "msg_ts"])
+    d = distinct_messages(d.select("msg_partition", "msg_offset", "msg_ts", "status", "client_pin"))
+    # epoch-aligned hours, whatever the session time zone
+    hour = F.window("msg_ts", "1 hour").start.alias("hour")
+    return d.groupBy("msg_partition", hour).agg(
+        F.count(F.lit(1)).alias("messages"),
+        F.count(F.when(F.col("status") == "ok", 1)).alias("decodable"),
+        F.countDistinct("client_pin").alias("distinct_pins"),
+    )

@@ -161,3 +161,20 @@ def test_client_skew_profile(spark, case):
         r = got[p]
         top = max(((c, pin) for pin, c in pins[p].items()), default=(0, None))
         assert (r.messages, r.distinct_pins, r.top_pin_messages, r.top_pin) == (n, len(pins[p]), top[0], top[1])
+
+
+def test_hourly_volume(spark, case):
+    base, model = case
+    import datetime as dt
+    from collections import defaultdict
+
+    want = defaultdict(lambda: [0, 0, set()])
+    for m in model.messages:
+        hour = m["msg_ts"].replace(minute=0, second=0, microsecond=0).astimezone(dt.timezone.utc).replace(tzinfo=None)
+        w = want[(m["msg_partition"], hour)]
+        w[0] += 1
+        w[1] += m["status"] == "ok"
+        if m["status"] == "ok" and m["client_pin"] is not None:
+            w[2].add(m["client_pin"])
+    got = {(r.msg_partition, r.hour): (r.messages, r.decodable, r.distinct_pins) for r in jobs.hourly_volume(spark, base).collect()}
+    assert got == {k: (v[0], v[1], len(v[2])) for k, v in want.items()}
