@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardstream.llm import byte_bpe, decontamination, pii, simhash, toxicity
+from cardstream.llm import byte_bpe, decontamination, kneser_ney, pii, secret_scan, simhash, substring_dedup, token_files, top_k, toxicity
+from cardstream.llm.storage import shared_folder
 from cardstream.sources.feed import table_path
 
 
@@ -61,3 +62,47 @@ def personal_data(spark: SparkSession, base_dir: str) -> DataFrame:
         F.sha2(F.expr(_span_texts("filter(spans, s -> s.kind <> 'context')")), 256).alias("base_sha256"),
         F.expr(_span_texts("spans")).alias("spans"),
     )
+
+
+#: Id that ends each document in the token files.
+END_ID = 2
+
+
+def token_file_contents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Writes all documents to token files and reports what the files hold: position, number and checksum of each one's ids."""
+    encoded = byte_bpe.encode(_table(spark, base_dir, "documents").select("doc_id", "text"), byte_bpe.vocabulary_file())
+    folder = shared_folder(spark, "tokens")
+    token_files.write_tokens(encoded, folder, end_id=END_ID)
+    return token_files.read_tokens(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The five vectors of highest inner product for every fiftieth one: query_id, rank, vec_id, score."""
+    found = top_k.top_k(_table(spark, base_dir, "embeddings"), F.col("vec_id") % 50 == 0)
+    return found.withColumnRenamed("id", "vec_id")
+
+
+def secrets(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Secrets in each document: counts by format, all spans, and a digest of those of fixed formats."""
+    found = secret_scan.find_secrets(_table(spark, base_dir, "documents"))
+    return found.select(
+        F.col("id").alias("doc_id"),
+        *[F.expr(f"cast(size(filter(spans, s -> s.kind = '{f.kind}')) as long)").alias(f"n_{f.kind}") for f in secret_scan.FORMATS],
+        F.sha2(F.expr(_span_texts("filter(spans, s -> s.kind <> 'random')")), 256).alias("base_sha256"),
+        F.expr(_span_texts("spans")).alias("spans"),
+    )
+
+
+def text_probabilities(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each document's log10 probability, learned from all but the tenth of documents that is held out."""
+    docs = _table(spark, base_dir, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 10 == 0
+    model = kneser_ney.train(docs.filter(~held_out))
+    scores = kneser_ney.score(docs, model)
+    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
+
+
+def documents_without_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What is left of each document without the passages that earlier ones already have."""
+    kept = substring_dedup.remove_repeats(_table(spark, base_dir, "documents"))
+    return kept.select(F.col("id").alias("doc_id"), "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import os
+import shutil
 import tempfile
 import uuid
 
+import numpy as np
+from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -31,3 +35,27 @@ def saved(df: DataFrame, name: str = "rows") -> DataFrame:
     path = shared_folder(spark, name)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def put_file(path: str, data: bytes) -> None:
+    """Writes a whole file of the shared folder from a task; a repeated task replaces it with the same."""
+    files, at = FileSystem.from_uri(path)
+    files.create_dir(os.path.dirname(at), recursive=True)
+    part = f"{at}.{uuid.uuid4().hex}"
+    with files.open_output_stream(part) as out:
+        out.write(data)
+    files.move(part, at)
+
+
+def mapped_file(path: str) -> np.ndarray:
+    """Bytes of a file of the shared folder, memory-mapped.
+
+    A store that the machine can't map is read through a local copy, which the
+    system drops when the mapping ends.
+    """
+    files, at = FileSystem.from_uri(path)
+    if isinstance(files, LocalFileSystem):
+        return np.memmap(at, np.uint8, "r") if os.path.getsize(at) else np.zeros(0, np.uint8)
+    with tempfile.TemporaryFile() as copy, files.open_input_stream(at) as stored:
+        shutil.copyfileobj(stored, copy)
+        return np.memmap(copy, np.uint8, "r") if copy.tell() else np.zeros(0, np.uint8)
