@@ -3,9 +3,9 @@
 Ids are packed as little-endian unsigned 32-bit integers in a binary column,
 which is compact, sorts and hashes natively and reads as ``numpy.uint32``.
 
-Byte-level BPE never merges across the start of a run of white space, so a text
-can be cut there and each distinct piece encoded once per task: most words
-repeat, and encoding them again would be most of the work.
+Byte-level BPE never merges across a space that follows a word, so a text can be
+cut there and each distinct piece encoded once: most words repeat, and encoding
+them again would be most of the work.
 """
 
 from __future__ import annotations
@@ -13,18 +13,25 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterable, Iterator
+from functools import cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from cardstream.llm.text import slices
 
 #: White space as Unicode defines it; Python's \s also has the four separators U+001C to U+001F.
-_PIECE = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
-#: Distinct pieces that a task remembers.
-_REMEMBERED = 300_000
+_WHITE = r"[^\S\x1c-\x1f]"
+#: A space after a word, where a text can be cut. In most texts every space is one.
+_CUT = re.compile(f"(?<!{_WHITE})(?<!^) ")
+_OTHER_SPACE = r"[\t-\r \x85\xa0\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}] "
+#: Distinct pieces that a worker remembers, and how many it encodes at once.
+_REMEMBERED, _AT_ONCE = 800_000, 20_000
 
 
 def vocabulary_file(folder: str | None = None) -> str:
@@ -49,11 +56,9 @@ class _Ragged:
     def __init__(self, kind: type):
         self.flat, self.starts = np.zeros(0, kind), np.zeros(1, np.int64)
 
-    def add(self, rows: list) -> None:
-        more = np.concatenate([np.asarray(r, self.flat.dtype) for r in rows]) if rows else self.flat[:0]
-        self.flat = np.concatenate((self.flat, more))
-        ends = self.starts[-1] + np.cumsum(np.fromiter(map(len, rows), np.int64, len(rows)))
-        self.starts = np.concatenate((self.starts, ends))
+    def add(self, flat: np.ndarray, lengths: np.ndarray) -> None:
+        self.flat = np.concatenate((self.flat, flat.astype(self.flat.dtype)))
+        self.starts = np.concatenate((self.starts, self.starts[-1] + np.cumsum(lengths)))
 
     def take(self, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The rows ``at``, joined, and where each ends."""
@@ -62,39 +67,80 @@ class _Ragged:
         return self.flat[np.arange(int(ends[-1]) if len(ends) else 0) + np.repeat(self.starts[at] - ends + lengths, lengths)], ends
 
 
-class _Numbers(dict):
-    """Numbers keys in the order in which they are first asked for."""
-
-    def __missing__(self, key: str) -> int:
-        self[key] = number = len(self)
-        return number
-
-
 class Encoder:
     """Encodes texts to ids, remembering the pieces it has seen."""
 
     def __init__(self, file: str):
-        from tokenizers import Tokenizer
-
         self.library = Tokenizer.from_file(file)
         self.library.encode_special_tokens = True  # their names in a text are ordinary text
+        names = self.library.get_vocab()
+        self.bytes = np.zeros(max(names.values()) + 1, np.int64)
+        for name, i in names.items():
+            self.bytes[i] = len(name)  # one character a byte
         self._forget()
 
     def _forget(self) -> None:
-        self.numbers, self.ids = _Numbers(), _Ragged(np.uint32)
+        #: Numbers of pieces that follow a space, which they are kept without, and of all others.
+        self.after_space, self.others = {}, {}
+        self.ids = _Ragged(np.uint32)
 
-    def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts, joined, and where each text's begin and the last ends."""
-        if len(self.numbers) > _REMEMBERED:
+        if len(self.after_space) + len(self.others) > _REMEMBERED:
             self._forget()
-        known, pieces, counts = len(self.numbers), [], [0]
-        for text in texts:
-            pieces.extend(map(self.numbers.__getitem__, _PIECE.findall(text or "")))
-            counts.append(len(pieces))
-        new = list(self.numbers)[known:] if len(self.numbers) > known else []
-        self.ids.add([e.ids for e in self.library.encode_batch_fast(new, add_special_tokens=False)])
-        ids, ends = self.ids.take(np.array(pieces, np.int64))
-        return ids, np.concatenate(([0], ends))[counts]
+        texts = pc.fill_null(texts, "")
+        pieces = pc.split_pattern(texts, " ")
+        if other := np.flatnonzero(pc.match_substring_regex(texts, _OTHER_SPACE)).tolist():
+            cut = pa.array([_CUT.split(texts[i].as_py()) for i in other], pieces.type)
+            order = np.arange(len(texts))
+            order[other] = len(texts) + np.arange(len(other))
+            pieces = pa.concat_arrays([pieces, cut]).take(pa.array(order))
+        starts = np.concatenate(([0], np.cumsum(pc.list_value_length(pieces).to_numpy())))
+        flat = pc.list_flatten(pieces)
+        first = starts[:-1]
+        coded = flat.dictionary_encode()
+        at = self._numbers(coded.dictionary)[coded.indices.to_numpy()]
+        at[first] = self._alone(flat.take(pa.array(first)).to_pylist())
+        ids, ends = self.ids.take(at)
+        return ids, np.concatenate(([0], ends))[starts]
+
+    def _alone(self, pieces: list[str]) -> list[int]:
+        """Numbers of pieces, each encoded as a text of its own."""
+        new = [p for p in dict.fromkeys(pieces) if p not in self.others]
+        ids = [e.ids for e in self.library.encode_batch_fast(new, add_special_tokens=False)]
+        for piece in new:
+            self.others[piece] = len(self.after_space) + len(self.others)
+        self.ids.add(np.fromiter(chain.from_iterable(ids), np.int64), np.fromiter(map(len, ids), np.int64, len(ids)))
+        return [self.others[p] for p in pieces]
+
+    def _numbers(self, pieces: pa.Array) -> np.ndarray:
+        """Numbers of distinct pieces that follow a space. New ones share a text: each id's bytes tell whose it is."""
+        listed = pieces.to_pylist()
+        numbers = np.array([self.after_space.get(p, -1) for p in listed], np.int64)
+        new = np.flatnonzero(numbers < 0)
+        # white space at a piece's end would run into the next piece
+        apart = np.array([not listed[i] or listed[i][-1].isspace() for i in new.tolist()], bool)
+        numbers[new[apart]] = self._alone([" " + listed[i] for i in new[apart].tolist()])
+        new = new[~apart]
+        sizes = pc.binary_length(pieces).to_numpy()[new] + 1
+        for i in range(0, len(new), _AT_ONCE):
+            own = [listed[j] for j in new[i : i + _AT_ONCE].tolist()]
+            texts = [" " + " ".join(own[j : j + 200]) for j in range(0, len(own), 200)]
+            ids = [e.ids for e in self.library.encode_batch_fast(texts, add_special_tokens=False)]
+            flat = np.fromiter(chain.from_iterable(ids), np.int64, sum(map(len, ids)))
+            ends = np.searchsorted(np.cumsum(self.bytes[flat]), np.cumsum(sizes[i : i + _AT_ONCE]), "right")
+            begin = len(self.after_space) + len(self.others)
+            self.after_space.update(zip(own, range(begin, begin + len(own)), strict=True))
+            numbers[new[i : i + _AT_ONCE]] = np.arange(begin, begin + len(own))
+            self.ids.add(flat, np.diff(ends, prepend=0))
+        return numbers
+
+
+@cache
+def _encoder(file: str) -> Encoder:
+    """A worker's encoder, which its later tasks use too."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks fill the cores
+    return Encoder(file)
 
 
 def packed(ids: np.ndarray, starts: np.ndarray) -> pa.Array:
@@ -110,10 +156,9 @@ def encode(docs: DataFrame, file: str, text_column: str = "text", ids_column: st
     """
 
     def each(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks fill the cores
-        encoder = Encoder(file)
+        encoder = _encoder(file)
         for batch in slices(batches, text_column):
-            ids = packed(*encoder.encode(batch.column(text_column).to_pylist()))
+            ids = packed(*encoder.encode(batch.column(text_column)))
             yield pa.RecordBatch.from_arrays([*[batch.column(c) for c in kept], ids], [*kept, ids_column])
 
     kept = [c for c in docs.columns if c.lower() != ids_column.lower()]
@@ -127,15 +172,13 @@ class Decoder:
     """Turns ids back into bytes, and finds each id's characters."""
 
     def __init__(self, file: str):
-        from tokenizers import Tokenizer
-
         names = Tokenizer.from_file(file).get_vocab()
         table = byte_of_character()
         rows = [b""] * (max(names.values()) + 1)
         for name, i in names.items():
             rows[i] = bytes(table[c] for c in name) if all(c in table for c in name) else name.encode()
         self.bytes = _Ragged(np.uint8)
-        self.bytes.add([np.frombuffer(r, np.uint8) for r in rows])
+        self.bytes.add(np.frombuffer(b"".join(rows), np.uint8), np.array([len(r) for r in rows]))
 
     def decode(self, ids: np.ndarray) -> bytes:
         """Exact bytes; a character split over several ids comes out whole."""
@@ -145,7 +188,7 @@ class Decoder:
         """First character of each id, and the one after its last. Ids that share a split character both cover it."""
         flat, ends = self.bytes.take(ids.astype(np.int64))
         begun = np.concatenate(([0], np.cumsum((flat & 0xC0) != 0x80)))  # characters begun before each byte
-        starts = np.concatenate(([0], ends[:-1]))
+        starts = np.concatenate(([0], ends))[:-1]
         inside = np.append((flat & 0xC0) == 0x80, False)
         return begun[starts] - inside[starts], begun[ends]
 

@@ -21,7 +21,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardstream.llm.components import connected_components
@@ -56,15 +56,15 @@ def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
 
 
 def fingerprints(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """(id, fingerprint long) per row; a null text counts as empty, whose fingerprint is 0."""
+    """(id, text_hash, fingerprint long) per row; a null text counts as empty, whose fingerprint is 0."""
 
     def each(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             found = [fingerprint((t or "").encode(), shingle_words) for t in batch.column("text").to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(np.array(found, np.uint64).view(np.int64))], ["id", "fingerprint"])
+            yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("text_hash"), pa.array(np.array(found, np.uint64).view(np.int64))], ["id", "text_hash", "fingerprint"])
 
-    rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    return rows.mapInArrow(each, f"id {rows.schema['id'].dataType.simpleString()}, fingerprint long")
+    rows = docs.select(F.col(id_column).alias("id"), F.xxhash64(text_column).alias("text_hash"), F.col(text_column).alias("text"))
+    return rows.mapInArrow(each, f"id {rows.schema['id'].dataType.simpleString()}, text_hash long, fingerprint long")
 
 
 @cache
@@ -153,10 +153,10 @@ def close_fingerprints(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame
 
 
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """(id, fingerprint, component_id, n_links) per row of ``docs``.
+    """(id, text_hash, fingerprint, root, component_id, n_links) per row of ``docs``.
 
     ``component_id`` is the smallest id that links lead to, the row's own
-    included; ``n_links`` counts the other fingerprints within ``max_bits``.
+    included; ``root`` is the group's smallest fingerprint and ``n_links`` counts the other fingerprints within ``max_bits``.
     Rows of equal fingerprint are one node of the graph, so large groups of
     copies cost one row each. Null and empty texts share fingerprint 0. A null
     id gets the component of its fingerprint, null if no row in it has an id.
@@ -173,7 +173,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
         "nodes",
     )
     least = nodes.groupBy("root").agg(F.min("least").alias("component_id"))
-    return each.join(nodes.join(least, "root").select("fingerprint", "component_id", "n_links"), "fingerprint").select("id", "fingerprint", "component_id", "n_links")
+    return each.join(nodes.join(least, "root").select("fingerprint", "root", "component_id", "n_links"), "fingerprint").select("id", "text_hash", "fingerprint", "root", "component_id", "n_links")
 
 
 def one_of_each_group(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
@@ -183,8 +183,8 @@ def one_of_each_group(docs: DataFrame, id_column: str = "doc_id", text_column: s
     them do. If the kept id occurs in several rows, one of these stays.
     """
     groups = saved(near_duplicates(docs, id_column, text_column, shingle_words, max_bits), "groups")
-    kept = groups.filter(F.col("id").eqNullSafe(F.col("component_id"))).groupBy(F.col("id").alias("_kept")).agg(F.count("*").alias("_rows"))
-    rows = docs.join(kept, docs[id_column].eqNullSafe(kept["_kept"]))
-    once = rows.filter(F.col("_kept").isNull() | (F.col("_rows") == 1))
-    again = rows.filter(F.col("_kept").isNotNull() & (F.col("_rows") > 1)).dropDuplicates([id_column])
-    return once.union(again).drop("_kept", "_rows")
+    kept = groups.filter(F.col("id").eqNullSafe(F.col("component_id"))).select(F.col("id").alias("_kept"), F.col("text_hash").alias("_hash"), F.col("root").alias("_root"))
+    kept = kept.withColumn("_rows", F.count("*").over(Window.partitionBy("_kept", "_root"))).distinct()
+    rows = docs.join(kept, docs[id_column].eqNullSafe(kept["_kept"]) & (F.xxhash64(docs[text_column]) == kept["_hash"]))
+    alone = F.col("_kept").isNull() | (F.col("_rows") == 1)
+    return rows.filter(alone).union(rows.filter(~alone).dropDuplicates(["_kept", "_root"])).drop("_kept", "_hash", "_root", "_rows")

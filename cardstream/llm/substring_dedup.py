@@ -50,7 +50,7 @@ class Stretches:
         least, width, groups = windows(self.words, ANCHOR), 1, WINDOW - ANCHOR + 1
         while width < groups:
             step = min(width, groups - width)
-            least, width = np.minimum(least[: len(least) - step], least[step:]), width + step
+            least, width = np.minimum(least[: max(0, len(least) - step)], least[step:]), width + step
         anchors, whole = least[at], windows(self.words, WINDOW)[at]
         text = np.searchsorted(self.starts, at, "right") - 1
         heads = np.flatnonzero(np.concatenate(([True], (anchors[1:] != anchors[:-1]) | (text[1:] != text[:-1])))) if len(at) else at

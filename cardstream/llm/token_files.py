@@ -21,7 +21,7 @@ from cardstream.llm.storage import saved
 from cardstream.llm.text import slices
 
 #: Longest code; at least log2 of the vocabulary's size. The decoding table has two to this power entries.
-MAX_BITS = 18
+MAX_BITS = 17
 EVERY = 256
 
 
@@ -70,17 +70,14 @@ class Code:
         """Coded bytes of several documents, where each one's begin, and the bit of each id in its document."""
         bits = self.bits[ids]
         ends = np.concatenate(([0], np.cumsum(bits)))
-        size = (ends[starts[1:]] - ends[starts[:-1]] + 7) // 8
+        size = (ends[starts[1:]] - ends[starts[:-1]] + 15) // 16
         first = np.concatenate(([0], np.cumsum(size)))
         own = ends[:-1] - np.repeat(ends[starts[:-1]], np.diff(starts))
-        at = own + np.repeat(first[:-1] * 8, np.diff(starts))
-        word = self.codes[ids] << (32 - bits - (at & 7))
-        out = np.zeros(int(first[-1]) + 4, np.uint8)
-        for i in range(4):
-            part = word >> (24 - 8 * i) & 0xFF
-            some = part != 0  # codes share no bits, so their bytes add up
-            out += np.bincount((at[some] >> 3) + i, part[some], len(out)).astype(np.uint8)
-        return out[:-4], first, own
+        at = own + np.repeat(first[:-1] * 16, np.diff(starts))
+        # a code lies within two neighbouring 16-bit words; codes share no bits, so the words add up
+        both, word = self.codes[ids] << (32 - bits - (at & 15)), at >> 4
+        out = np.bincount(word, both >> 16, int(first[-1]) + 1) + np.bincount(word + 1, both & 0xFFFF, int(first[-1]) + 1)
+        return out[:-1].astype(">u2").view(np.uint8), first * 2, own
 
     def decode(self, data: np.ndarray, at: np.ndarray, counts: np.ndarray) -> np.ndarray:
         """Ids of stretches that begin at the bits ``at`` of ``data``, ``counts`` ids each, one id of all stretches at a time."""
