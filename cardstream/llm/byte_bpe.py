@@ -31,7 +31,7 @@ _WHITE = r"[^\S\x1c-\x1f]"
 _CUT = re.compile(f"(?<!{_WHITE})(?<!^) ")
 _OTHER_SPACE = r"[\t-\r \x85\xa0\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}] "
 #: Distinct pieces that a worker remembers, and how many it encodes at once.
-_REMEMBERED, _AT_ONCE = 800_000, 20_000
+_REMEMBERED, _AT_ONCE = 300_000, 20_000
 
 
 def vocabulary_file(folder: str | None = None) -> str:
@@ -77,12 +77,24 @@ class Encoder:
         self.bytes = np.zeros(max(names.values()) + 1, np.int64)
         for name, i in names.items():
             self.bytes[i] = len(name)  # one character a byte
-        self._forget()
-
-    def _forget(self) -> None:
         #: Numbers of pieces that follow a space, which they are kept without, and of all others.
         self.after_space, self.others = {}, {}
         self.ids = _Ragged(np.uint32)
+        #: By number, in how many calls a piece occurred.
+        self.calls = np.zeros(0, np.int64)
+
+    def _forget(self) -> None:
+        """Forgets pieces that occurred in one call only, or all if most recur."""
+        kept = np.flatnonzero(self.calls > 1)
+        kept = kept[: len(kept) if len(kept) < _REMEMBERED * 2 // 3 else 0]
+        number = np.full(len(self.calls), -1)
+        number[kept] = np.arange(len(kept))
+        number = number.tolist()
+        self.after_space = {p: number[n] for p, n in self.after_space.items() if number[n] >= 0}
+        self.others = {p: number[n] for p, n in self.others.items() if number[n] >= 0}
+        flat, ends = self.ids.take(kept)
+        self.ids, self.calls = _Ragged(np.uint32), np.ones(len(kept), np.int64)
+        self.ids.add(flat, np.diff(ends, prepend=0))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts, joined, and where each text's begin and the last ends."""
@@ -101,6 +113,8 @@ class Encoder:
         coded = flat.dictionary_encode()
         at = self._numbers(coded.dictionary)[coded.indices.to_numpy()]
         at[first] = self._alone(flat.take(pa.array(first)).to_pylist())
+        self.calls = np.concatenate((self.calls, np.zeros(len(self.after_space) + len(self.others) - len(self.calls), np.int64)))
+        self.calls[at] += 1  # once, however often a piece occurs
         ids, ends = self.ids.take(at)
         return ids, np.concatenate(([0], ends))[starts]
 

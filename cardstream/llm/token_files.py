@@ -113,7 +113,7 @@ def write_tokens(encoded: DataFrame, folder: str, id_column: str = "doc_id", ids
     spark = encoded.sparkSession
     end = b"" if end_id is None else end_id.to_bytes(4, "little")
     ids = F.coalesce(ids_column, F.lit(b""))
-    rows = saved(encoded.select(F.col(id_column).alias("doc_id"), F.concat(ids, F.lit(end)).alias("ids")), "ids")
+    rows = saved(encoded.select(F.col(id_column).alias("doc_id"), F.concat(ids, F.lit(end)).alias("ids")).withColumn("n", (F.octet_length("ids") / 4).cast("long")), "ids")
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(0, np.int64)
@@ -141,7 +141,7 @@ def write_tokens(encoded: DataFrame, folder: str, id_column: str = "doc_id", ids
     edges = [e for e in rows.approxQuantile("doc_id", [i / parts for i in range(1, parts)], 0.2 / parts)] if rows.take(1) else []
     part = F.coalesce(sum((F.col("doc_id") > e).cast("int") for e in map(int, sorted(set(edges)))) if edges else F.lit(0), F.lit(0))
     kind = rows.schema["doc_id"].dataType.simpleString()
-    totals = dict(rows.groupBy(part.alias("part")).agg(F.sum(F.octet_length("ids") / 4).cast("long")).toArrow().to_pandas().itertuples(index=False, name=None))
+    totals = dict(rows.groupBy(part.alias("part")).agg(F.sum("n")).toArrow().to_pandas().itertuples(index=False, name=None))
     bases = spark.sparkContext.broadcast(dict(zip(sorted(totals), accumulate([0, *[totals[p] for p in sorted(totals)]]), strict=False)))
 
     def place(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -153,7 +153,7 @@ def write_tokens(encoded: DataFrame, folder: str, id_column: str = "doc_id", ids
                 yield pa.RecordBatch.from_arrays([*[batch.column(c) for c in ("doc_id", "n_tokens", "checkpoints", "coded")], pa.array(at + np.cumsum(n) - n)], ["doc_id", "n_tokens", "checkpoints", "coded", "start"])
                 at += int(n.sum())
 
-    coded = rows.mapInArrow(encode, f"doc_id {kind}, n_tokens long, checkpoints array<long>, coded binary")
+    coded = rows.drop("n").mapInArrow(encode, f"doc_id {kind}, n_tokens long, checkpoints array<long>, coded binary")
     dealt = coded.withColumn("part", part).repartitionById(len(set(edges)) + 1, F.col("part")).sortWithinPartitions("part", "doc_id")
     dealt.mapInArrow(place, f"doc_id {kind}, n_tokens long, checkpoints array<long>, coded binary, start long").write.parquet(f"{folder}/tokens")
 
