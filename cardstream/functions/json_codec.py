@@ -2,18 +2,19 @@
 
 Decoding rules (lenient like the producers' consumers, strict about syntax):
 
-* a body must be one JSON object, optionally surrounded by white space;
-  arrays, single-quoted members, truncated text and empty text are errors;
+* a body must start with one complete JSON object, white space before it
+  allowed; what follows the object is ignored. Arrays, single-quoted members,
+  truncated text and empty text are errors;
 * each field takes the value of the *last* member named by one of its two
   declared spellings (``ClientPin`` / ``CLIENTPIN`` ...); other spellings and
   unknown members are ignored;
-* an amount may be a JSON number or numeric text; any other text is an error;
+* an amount may be a JSON number or a decimal number as text; any other text
+  is an error, also under a spelling that does not supply the amount;
 * strings keep their exact (unescaped) text.
 
-The body is parsed once into ``map<string,string>``; the member order (needed
-only when both spellings of a field occur) comes from ``json_object_keys``,
-evaluated only for those rows. :func:`cardstream.operators.transactions.decode`
-assembles these expressions so that each is computed once per row.
+The body is parsed once into ``map<string,string>``, which keeps repeated members
+in body order. :func:`cardstream.operators.transactions.decode` assembles these
+expressions so that each is computed once per row.
 """
 
 from __future__ import annotations
@@ -35,17 +36,12 @@ JSON_OPTIONS = {
     "allowUnquotedControlChars": "false",
 }
 
-_JSON_SPACE = " \t\r\n"
-
-
-def looks_like_object(value: Column) -> Column:
-    """True when the text, without surrounding JSON white space, is braced."""
-    body = F.btrim(value, F.lit(_JSON_SPACE))
-    return body.startswith("{") & body.endswith("}")
+# A decimal number, with white space around it.
+_NUMBER = r"\A\s*[-+]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][-+]?[0-9]+)?\s*\z"
 
 
 def parse_members(value: Column) -> Column:
-    """The object's members as ``map<string,string>``; null when not valid JSON."""
+    """The object's members as ``map<string,string>``; null when the text does not start with an object."""
     return F.from_json(value, "map<string,string>", JSON_OPTIONS)
 
 
@@ -66,55 +62,29 @@ def may_hold_string(value: Column, texts: list[str] | tuple[str, ...]) -> Column
     return test | value.contains("\\u")
 
 
-def _non_numeric(text: Column) -> Column:
-    return text.isNotNull() & text.try_cast("double").isNull()
+def _spellings(column: str) -> tuple[str, ...]:
+    return next(s for s in TRANSACTION_FIELDS if s[0] == column)[1:]
+
+
+def last_member(members: Column, column: str) -> Column:
+    """Key and value of the last member that names the field, or null."""
+    named = F.filter(F.map_entries(members), lambda m: m["key"].isin(*_spellings(column)))
+    return F.try_element_at(named, F.lit(-1))
 
 
 def status_column(value: Column, members: Column) -> Column:
     """``'null'``, ``'error'`` or ``'ok'`` for a body and its parsed members."""
-    amount_spellings = next(s for s in TRANSACTION_FIELDS if s[0] == "req_amt")[1:]
-    bad_amount = F.lit(False)
-    for spelling in amount_spellings:
-        bad_amount = bad_amount | _non_numeric(members.getItem(spelling))
+    bad_amount = F.exists(
+        F.map_entries(members),
+        lambda m: m["key"].isin(*_spellings("req_amt")) & m["value"].isNotNull() & ~m["value"].rlike(_NUMBER),
+    )
     return (
         F.when(value.isNull(), F.lit("null"))
-        .when(~looks_like_object(value) | members.isNull(), F.lit("error"))
-        .when(bad_amount, F.lit("error"))
+        .when(members.isNull() | bad_amount, F.lit("error"))
         .otherwise(F.lit("ok"))
     )
 
 
-def needs_member_order(members: Column) -> Column:
-    """True when some field is named by both of its spellings (order then matters)."""
-    both = F.lit(False)
-    for _, first, second in TRANSACTION_FIELDS:
-        both = both | (F.map_contains_key(members, first) & F.map_contains_key(members, second))
-    return both
-
-
-def member_order(value: Column, needed: Column) -> Column:
-    """Member names in body order, only where :func:`needs_member_order` holds."""
-    return F.when(needed, F.json_object_keys(value))
-
-
-def spelling_column(members: Column, order: Column, first: str, second: str) -> Column:
-    """Which spelling names the field last in the body, or null when neither occurs."""
-    has_first = F.map_contains_key(members, first)
-    has_second = F.map_contains_key(members, second)
-    last_of_both = F.element_at(F.filter(order, lambda k: k.isin(first, second)), -1)
-    return (
-        F.when(has_first & has_second, last_of_both)
-        .when(has_first, F.lit(first))
-        .when(has_second, F.lit(second))
-    )
-
-
-def field_column(members: Column, status: Column, spelling: Column, column: str) -> Column:
-    """The field's value from the chosen spelling; null unless the status is ok."""
-    text = F.when(status == "ok", members[spelling])
-    return text.try_cast("double") if column == "req_amt" else text
-
-
 def transaction_json(client_pin: Column, req_amt: Column, merchant: Column, utime: Column) -> Column:
     """Canonical transaction JSON; null fields are written as JSON null."""
     return F.to_json(

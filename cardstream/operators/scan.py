@@ -10,9 +10,9 @@ put that partition into one task; instead the scan has two levels:
    maximum over the blocks of the partition;
 3. the two are joined back on ``(partition, block)``.
 
-The row side is hash-partitioned once on ``(partition, block)``; the optional
-de-duplication, the window, the block aggregate and the join all reuse that
-partitioning, so the rows cross the network once.
+The rows are hash-partitioned once on ``(partition, block)``. The window, the
+optional de-duplication, the block maxima and the join all read that one shuffle,
+so the input is read and decoded once.
 """
 
 from __future__ import annotations
@@ -36,14 +36,18 @@ def running_max(
     """Add ``out``: max of ``value`` over rows of the same ``partition`` whose
     ``order`` is <= (``inclusive``) or < the row's own. Null when there is none.
 
-    Rows sharing an ``order`` value must be identical copies (as archive copies
-    of one message are); ``distinct=True`` keeps one of them.
+    Rows without a partition or ``order`` are left out. Rows sharing an ``order`` value must be identical copies (as archive copies
+    of one message are); ``distinct=True`` keeps one of them. Pass only columns that
+    are used later: the shuffle is shared as long as both of its readers need all of them.
     """
     blk = "__blk"
-    rows = df.withColumn(blk, F.floor(F.col(order) / F.lit(block_size))).repartition(partition, blk)
+    placed = df.where(F.col(partition).isNotNull() & F.col(order).isNotNull())
+    rows = placed.withColumn(blk, F.floor(F.col(order) / F.lit(block_size))).repartition(partition, blk)
+    # the maximum of whole rows: without the other columns Spark would plan a second, narrower shuffle
+    others = [c for c in rows.columns if c not in (partition, blk, value)]
+    blocks = rows.groupBy(partition, blk).agg(F.max(F.struct(value, *others))[value].alias("__bmax"))
     if distinct:
         rows = rows.dropDuplicates([partition, blk, order])
-    blocks = rows.groupBy(partition, blk).agg(F.max(value).alias("__bmax"))
     before = Window.partitionBy(partition).orderBy(blk).rowsBetween(Window.unboundedPreceding, -1)
     blocks = blocks.select(partition, blk, F.max("__bmax").over(before).alias("__prefix"))
 

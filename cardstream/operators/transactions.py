@@ -11,18 +11,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardstream.functions.json_codec import (
-    field_column,
-    member_order,
-    needs_member_order,
-    parse_members,
-    spelling_column,
-    status_column,
-)
+from cardstream.functions.json_codec import last_member, parse_members, status_column
 from cardstream.schemas import (
     CAFE,
     DECODED_COLUMNS,
-    TRANSACTION_FIELDS,
     ECOMMERCE,
     PIN_MASK,
     SUPERMARKETS,
@@ -38,9 +30,8 @@ def decode(feed: DataFrame, keep: Sequence[str] = ENVELOPE_KEEP, with_names: boo
 
     The body is parsed exactly once per row: the parsed map comes out of a
     one-row ``explode``, a generator that the optimizer cannot inline into
-    the expressions (and pushed-down filters) that read it. Member order is
-    read (a second, cheap pass) only for bodies that name a field twice.
-    Each derived value is its own column, so no expression is repeated.
+    the expressions (and pushed-down filters) that read it. The status and the
+    fields come out of a second one, for the same reason.
     """
     value, members = F.col("msg_value"), F.col("__members")
     parsed = feed.select(
@@ -48,24 +39,17 @@ def decode(feed: DataFrame, keep: Sequence[str] = ENVELOPE_KEEP, with_names: boo
         value,
         F.explode(F.array(parse_members(value))).alias("__members"),
     )
-    staged = parsed.withColumns(
-        {
-            "status": status_column(value, members),
-            "__order": member_order(value, needs_member_order(members)),
-        }
-    )
-    staged = staged.withColumns(
-        {
-            f"{col}__name": spelling_column(members, F.col("__order"), first, second)
-            for col, first, second in TRANSACTION_FIELDS
-        }
-    )
-    staged = staged.withColumns(
-        {col: field_column(members, F.col("status"), F.col(f"{col}__name"), col) for col in DECODED_COLUMNS}
-    )
-    out = [F.col(c) for c in keep] + [F.col("status")] + [F.col(c) for c in DECODED_COLUMNS]
+    read = F.struct(status_column(value, members).alias("status"), *[last_member(members, c).alias(c) for c in DECODED_COLUMNS])
+    staged = parsed.select(*[F.col(c) for c in keep], F.explode(F.array(read)).alias("__read"))
+    ok = F.col("__read.status") == "ok"
+
+    def field(column: str) -> Column:
+        text = F.when(ok, F.col(f"__read.{column}.value"))
+        return text.try_cast("double") if column == "req_amt" else text
+
+    out = [F.col(c) for c in keep] + [F.col("__read.status")] + [field(c).alias(c) for c in DECODED_COLUMNS]
     if with_names:
-        out += [F.when(F.col("status") == "ok", F.col(f"{c}__name")).alias(f"{c}__name") for c in DECODED_COLUMNS]
+        out += [F.when(ok, F.col(f"__read.{c}.key")).alias(f"{c}__name") for c in DECODED_COLUMNS]
     return staged.select(*out)
 
 

@@ -72,29 +72,38 @@ def late_marked_rows(
     time_source: str = "record",
     retention_seconds: int = WINDOW_RETENTION_SECONDS,
     block_size: int = DEFAULT_BLOCK_SIZE,
+    carry: tuple[str, ...] = ("pin_key", "req_amt"),
 ) -> DataFrame:
-    """One row per candidate message with ``stream_ts`` and ``is_late``."""
-    rows = window_rows(feed, time_source)
+    """One row per candidate message with ``stream_ts``, ``is_late`` and the columns ``carry``.
+
+    Name only columns that are used later, so that the lateness scan reads the feed once.
+    """
+    rows = window_rows(feed, time_source).select("msg_partition", "msg_offset", "event_ts", "window_start", *carry)
     return mark_late(rows, "event_ts", retention_seconds, block_size, distinct=True)
 
 
-def counted_rows(feed: DataFrame, time_source: str = "record", block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
+def counted_rows(
+    feed: DataFrame,
+    time_source: str = "record",
+    block_size: int = DEFAULT_BLOCK_SIZE,
+    carry: tuple[str, ...] = ("pin_key", "req_amt"),
+) -> DataFrame:
     """Rows the windowed average counts: candidates that were not late."""
-    return late_marked_rows(feed, time_source, block_size=block_size).where(~F.col("is_late"))
+    return late_marked_rows(feed, time_source, block_size=block_size, carry=carry).where(~F.col("is_late"))
 
 
 def window_average(feed: DataFrame, time_source: str = "record", block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
     """Final state of the windowed average, one row per ``(pin_key, window_start)``."""
-    kept = counted_rows(feed, time_source, block_size)
+    kept = counted_rows(feed, time_source, block_size, carry=("pin_key", "window_end", "req_amt"))
     return with_average(keyed_count_sum(kept)).select(*AVERAGE_COLUMNS)
 
 
 def late_rows(feed: DataFrame, block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
     """Candidate rows the windowed average drops as late."""
     return (
-        late_marked_rows(feed, block_size=block_size)
+        late_marked_rows(feed, block_size=block_size, carry=("pin_key",))
         .where(F.col("is_late"))
-        .select("msg_partition", "msg_offset", "pin_key", "msg_ts", "window_start", "stream_ts")
+        .select("msg_partition", "msg_offset", "pin_key", F.col("event_ts").alias("msg_ts"), "window_start", "stream_ts")
     )
 
 
@@ -119,4 +128,4 @@ def hopping_average(feed: DataFrame, size_seconds: int = WINDOW_SIZE_SECONDS, ad
 
 def changelog(feed: DataFrame, block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
     """Every revision of the windowed average, one per counted row."""
-    return running_revisions(counted_rows(feed, block_size=block_size))
+    return running_revisions(counted_rows(feed, block_size=block_size).withColumnRenamed("event_ts", "msg_ts"))

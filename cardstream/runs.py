@@ -60,16 +60,15 @@ def quarantine_or_fail(
     null or does not parse is also set aside, with reason ``bad_utime``.
     """
     decoded = decode(feed, ENVELOPE_COLUMNS)
-    _, rejected = enforce_valid(decoded, on_invalid, require_pin)
-    rejected = rejected.select(*ENVELOPE_COLUMNS, "reject_reason")
+    if on_invalid == "fail" or time_source != "payload":
+        _, rejected = enforce_valid(decoded, on_invalid, require_pin)
+    else:
+        rejected = with_reject_reason(decoded, require_pin)
     if time_source == "payload":
-        untimed = decoded.where(
-            (F.col("status") == "ok") & payload_timestamp(F.col("utime")).isNull()
-        ).select(*ENVELOPE_COLUMNS, F.lit("bad_utime").alias("reject_reason"))
-        tagged = with_reject_reason(decoded, require_pin).where(F.col("reject_reason").isNull())
-        untimed = untimed.join(tagged.select("msg_partition", "msg_offset"), ["msg_partition", "msg_offset"], "left_semi")
-        rejected = rejected.unionByName(untimed)
-    return distinct_messages(rejected)
+        untimed = (F.col("status") == "ok") & payload_timestamp(F.col("utime")).isNull()
+        reason = F.coalesce("reject_reason", F.when(untimed, F.lit("bad_utime")))
+        rejected = rejected.withColumn("reject_reason", reason).where(F.col("reject_reason").isNotNull())
+    return distinct_messages(rejected.select(*ENVELOPE_COLUMNS, "reject_reason"))
 
 
 def run_window_average(
@@ -137,14 +136,14 @@ def run_landing(spark: SparkSession, feed_path: str, out_dir: str) -> dict[str,
 
 
 def _commit_after_read(feed: DataFrame, commits: DataFrame, group: str, run_ts) -> DataFrame:
-    """New commit rows: per partition, the offset after the last message read,
-    where it differs from the commit in force."""
+    """New commit rows: per partition with a message at or after the commit in
+    force, the offset after the last one. Partitions without new messages keep their commit."""
     ends = feed.groupBy("msg_partition").agg((F.max("msg_offset") + 1).alias("next_offset"))
     current = resume_offsets(commits.where(F.col("group_id") == F.lit(group))).select(
         "msg_partition", F.col("next_offset").alias("__current")
     )
     fresh = ends.join(current, "msg_partition", "left").where(
-        F.col("__current").isNull() | (F.col("__current") != F.col("next_offset"))
+        F.col("__current").isNull() | (F.col("next_offset") > F.col("__current"))
     )
     return fresh.select(
         F.lit(group).alias("group_id"),

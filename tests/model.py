@@ -37,11 +37,9 @@ def decode(value):
     empty = {k: None for k in SPELLINGS}
     if value is None:
         return "null", empty, empty
-    body = value.strip(" \t\r\n")
-    if not (body.startswith("{") and body.endswith("}")):
-        return "error", empty, empty
     try:
-        members = json.loads(value, object_pairs_hook=_Obj, parse_constant=_raise)
+        # what follows the first value is ignored
+        members, _ = json.JSONDecoder(object_pairs_hook=_Obj, parse_constant=_raise).raw_decode(value.lstrip(" \t\r\n"))
     except ValueError:
         return "error", empty, empty
     if not isinstance(members, _Obj):

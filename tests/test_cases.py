@@ -132,6 +132,18 @@ def test_decoding_rules(spark):
         ('{"ReqAmt":NaN}', "error", None),
         ("", "error", None),
         (None, "null", None),
+        # repeated members: the last one counts, but every amount has to be a number
+        ('{"ReqAmt":-1,"ReqAmt":-2}', "ok", -2.0),
+        ('{"ReqAmt":-1,"REQAMT":-2,"ReqAmt":-3}', "ok", -3.0),
+        ('{"ReqAmt":-2,"ReqAmt":"x"}', "error", None),
+        ('{"ReqAmt":"x","ReqAmt":-2}', "error", None),
+        # what follows a complete object is ignored
+        ('{"ReqAmt":-1}{"ReqAmt":-2}', "ok", -1.0),
+        ('{"ReqAmt":-1} junk', "ok", -1.0),
+        ('{"ReqAmt":-1', "error", None),
+        # texts that only some number parsers accept
+        *[(f'{{"ReqAmt":"{text}"}}', "error", None) for text in ("NaN", "Infinity", "12f", "12.5d", "0x1p3", "")],
+        ('{"ReqAmt":" -1.5e1 "}', "ok", -15.0),
     ]
     data = [("k", v, 0, i, ts(i)) for i, (v, _, _) in enumerate(cases)]
     got = {r.msg_offset: r for r in tx.decode(spark.createDataFrame(data, ENVELOPE)).collect()}
@@ -166,6 +178,7 @@ def test_payload_time_forms(spark):
         ("2024-02-30 00:00:00", None),
         ("2024-01-01 25:00:00", None),
         (" 2024-01-01 10:00:00", None),
+        ("2024-01-01 10:00:00\n", None),
         (None, None),
     ]
     df = spark.createDataFrame([(c,) for c, _ in cases], "u string").select(payload_timestamp(F.col("u")).alias("p"))
