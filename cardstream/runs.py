@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -60,15 +61,12 @@ def quarantine_or_fail(
     null or does not parse is also set aside, with reason ``bad_utime``.
     """
     decoded = decode(feed, ENVELOPE_COLUMNS)
-    if on_invalid == "fail" or time_source != "payload":
-        _, rejected = enforce_valid(decoded, on_invalid, require_pin)
-    else:
-        rejected = with_reject_reason(decoded, require_pin)
+    enforce_valid(decoded, on_invalid, require_pin)
+    tagged = with_reject_reason(decoded, require_pin)
     if time_source == "payload":
         untimed = (F.col("status") == "ok") & payload_timestamp(F.col("utime")).isNull()
-        reason = F.coalesce("reject_reason", F.when(untimed, F.lit("bad_utime")))
-        rejected = rejected.withColumn("reject_reason", reason).where(F.col("reject_reason").isNotNull())
-    return distinct_messages(rejected.select(*ENVELOPE_COLUMNS, "reject_reason"))
+        tagged = tagged.withColumn("reject_reason", F.coalesce("reject_reason", F.when(untimed, F.lit("bad_utime"))))
+    return distinct_messages(tagged.where(F.col("reject_reason").isNotNull()).select(*ENVELOPE_COLUMNS, "reject_reason"))
 
 
 def run_window_average(
@@ -154,6 +152,34 @@ def _commit_after_read(feed: DataFrame, commits: DataFrame, group: str, run_ts)
     )
 
 
+def _append_missing(spark: SparkSession, rows: DataFrame, path: str, key: list[str]) -> None:
+    """Append those of ``rows`` that the table does not have yet."""
+    stored = spark.read.schema(rows.schema).parquet(path).select(*key)
+    rows.join(stored, key, "left_anti").write.mode("append").parquet(path)
+
+
+def _finish(spark: SparkSession, run: str, totals_path: str, commits_path: str) -> None:
+    """Bring a recorded run's revisions and commits into their tables, each once."""
+    for name, path, key in (
+        ("revisions", totals_path, ["client_pin", "window_start", "updated_ts"]),
+        ("commits", commits_path, ["group_id", "msg_partition", "commit_ts"]),
+    ):
+        _append_missing(spark, spark.read.parquet(f"{run}/{name}"), path, key)
+    spark.range(1).write.parquet(f"{run}/done")
+
+
+def _unfinished_runs(spark: SparkSession, journal: str) -> list[str]:
+    """Runs that were recorded completely but not finished, oldest first."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(journal)
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not files.exists(path):
+        return []
+    has = lambda run, name: files.exists(jvm.org.apache.hadoop.fs.Path(f"{run}/{name}/_SUCCESS"))
+    runs = sorted(f.getPath().toString() for f in files.listStatus(path))
+    return [r for r in runs if has(r, "commits") and not has(r, "done")]
+
+
 def run_resume_window_totals(
     spark: SparkSession,
     feed_path: str,
@@ -168,8 +194,15 @@ def run_resume_window_totals(
     rows are append-only histories). Only windows whose totals changed get a
     new revision, and only moved offsets get a commit, so a second run with no
     new messages appends nothing. Returns the merged totals.
+
+    The two tables have to change together, or messages would count twice. So a
+    run first records both changes in ``<totals_path>_runs``. If it stops before it
+    has applied them, the next run does so before it reads the tables; a run that
+    stops earlier has changed nothing.
     """
-    run_ts = run_ts or _now()
+    run_ts, journal = run_ts or _now(), totals_path.rstrip("/") + "_runs"
+    for run in _unfinished_runs(spark, journal):
+        _finish(spark, run, totals_path, commits_path)
     feed = read_feed(spark, feed_path)
     commits = read_commits(spark, commits_path)
     totals = read_window_totals(spark, totals_path)
@@ -190,11 +223,12 @@ def run_resume_window_totals(
         F.lit(run_ts).cast("timestamp").alias("updated_ts"),
     )
     new_commits = _commit_after_read(feed, commits, group, run_ts)
-    # compute both outputs before appending to the tables they are read from
-    revisions = _materialize(spark, revisions)
-    new_commits = _materialize(spark, new_commits)
-    revisions.write.mode("append").parquet(totals_path)
-    new_commits.write.mode("append").parquet(commits_path)
+    # the result is read from the tables that change below
+    merged = _materialize(spark, merged)
+    run = f"{journal}/{run_ts:%Y%m%dT%H%M%S.%f}-{uuid.uuid4().hex[:8]}"
+    revisions.write.parquet(f"{run}/revisions")
+    new_commits.write.parquet(f"{run}/commits")
+    _finish(spark, run, totals_path, commits_path)
     return merged
 
 

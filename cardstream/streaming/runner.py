@@ -22,12 +22,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and streamed tables.
 
     ``spark.checkpoint.dir`` of the session, else the SparkContext's
-    checkpoint folder, else a folder in the (shared) SQL warehouse.
+    checkpoint folder, else a folder in the SQL warehouse. The warehouse's
+    default is on the driver's machine, which only a local session can use.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         root = os.path.join(spark.conf.get("spark.sql.warehouse.dir"), "_checkpoints")
     return root
 
@@ -35,15 +38,28 @@ def checkpoint_root(spark: SparkSession) -> str:
 # Version of the streaming plans' state layout. A checkpoint can only be
 # resumed by the plan that wrote it, so a change to a stateful plan bumps this
 # and starts its checkpoints afresh.
-PLAN_VERSION = 1
+PLAN_VERSION = 2
 
 
 def job_folder(spark: SparkSession, job: str, source: str) -> str:
-    """A stable folder for ``job`` reading ``source``: reruns resume there."""
-    tag = hashlib.sha1(f"{PLAN_VERSION}:{source}".encode("utf-8")).hexdigest()[:16]
+    """A stable folder for ``job`` reading ``source``: reruns resume there.
+
+    A stream reads a file once. So a source that is a single file gets a new folder
+    when the file was written anew, and is then read from its start.
+    """
+    version = _file_version(spark, source)
+    tag = hashlib.sha1(f"{PLAN_VERSION}:{source}:{version}".encode("utf-8")).hexdigest()[:16]
     return os.path.join(checkpoint_root(spark), "cardstream", job, tag)
 
 
+def _file_version(spark: SparkSession, path: str) -> str:
+    """Length and time of a single file; empty for a folder, to which files are added."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    status = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(p)
+    return "" if status.isDirectory() else f"{status.getLen()}-{status.getModificationTime()}"
+
+
 def _is_directory(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)

@@ -5,12 +5,13 @@ All pins, amounts and bodies below are made up for the tests.
 
 from __future__ import annotations
 
+import contextlib
 import datetime as dt
 import json
 import os
 
 import pytest
-from pyspark.sql import Window
+from pyspark.sql import DataFrameWriter, Window
 from pyspark.sql import functions as F
 
 from cardstream import runs
@@ -280,6 +281,40 @@ def test_resume_runs_are_idempotent(spark, scratch):
     assert spark.read.parquet(commits_path).count() == n_commits
 
 
+@pytest.mark.parametrize("writes_done", range(7))
+def test_resume_run_stopped_between_writes(spark, scratch, monkeypatch, writes_done):
+    """Wherever a run stops, the next one leaves the totals of an undisturbed run."""
+    feed_path, commits_path, totals_path = (os.path.join(scratch, n) for n in ("feed", "commits", "totals"))
+    feed_of(spark, [(0, "A", -10, "E-Commerce"), (1000, "A", -20, "E-Commerce"), (2000, "B", -5, "E-Commerce")]).write.parquet(feed_path)
+    # partition 3 has a commit ahead of the stored feed, which must stay
+    spark.createDataFrame(
+        [("window-avg-app", 0, 1, ts(5000), None), ("window-avg-app", 3, 10, ts(5000), None)],
+        "group_id string, msg_partition int, next_offset long, commit_ts timestamp, commit_meta string",
+    ).write.parquet(commits_path)
+    spark.createDataFrame(
+        [("A", ts(0), ts(20000), 1, -10.0, "xxxxxx", ts(4000))],
+        "client_pin string, window_start timestamp, window_end timestamp, txn_count long, amt_sum double, "
+        "masked_pin string, updated_ts timestamp",
+    ).write.parquet(totals_path)
+    write, left = DataFrameWriter.parquet, [writes_done]
+
+    def stopping(self, path, *args, **kwargs):
+        if not left[0]:
+            raise KeyboardInterrupt
+        left[0] -= 1
+        return write(self, path, *args, **kwargs)
+
+    with monkeypatch.context() as m:
+        m.setattr(DataFrameWriter, "parquet", stopping)
+        with contextlib.suppress(KeyboardInterrupt):
+            runs.run_resume_window_totals(spark, feed_path, commits_path, totals_path, run_ts=ts(10000))
+    got = runs.run_resume_window_totals(spark, feed_path, commits_path, totals_path, run_ts=ts(20000)).collect()
+    assert {(r.pin_key, r.txn_count, r.amt_sum) for r in got} == {("A", 2, -30.0), ("B", 1, -5.0)}
+    commits = spark.read.parquet(commits_path).where("commit_ts > timestamp_millis(1704067205000)").collect()
+    assert [(c.msg_partition, c.next_offset) for c in commits] == [(0, 3)]
+    assert spark.read.parquet(totals_path).count() == 3
+
+
 def test_payload_time_run_quarantines_bad_time_text(spark, scratch):
     rows = [
         ("A", body("A", -1, "E-Commerce", "2024-01-01 00:00:01"), 0, 0, ts(0)),
