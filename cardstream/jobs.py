@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from cardstream.functions.event_time import payload_timestamp
 from cardstream.functions.json_codec import may_hold_string
 from cardstream.operators import transactions as tx
-from cardstream.plans import coupons, feed_quality, offsets, state, window_average
+from cardstream.plans import coupons, feed_quality, offsets, state, trips, window_average
 from cardstream.schemas import CAFE, COUPON_GROUP, ECOMMERCE, ENVELOPE_COLUMNS, SUPERMARKETS, WINDOW_GROUP
 from cardstream.sinks import topics
 from cardstream.sources.feed import (
@@ -293,6 +293,11 @@ def coupon_counts_per_client(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def shopping_trips(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each client's debits grouped into trips that end after 45 minutes without a purchase."""
+    return trips.shopping_trips(feed(spark, base_dir))
+
+
 # --- publishing ------------------------------------------------------------
 
 

@@ -33,41 +33,13 @@ def reject_summary(feed: DataFrame) -> DataFrame:
 
 
 def retried_messages(feed: DataFrame) -> DataFrame:
-    """Producer retries: one body delivered at several offsets of a partition.
+    """Messages delivered at several offsets of one partition: equal key, body and record time.
 
-    Groups are (partition, key, body, record time). Bodies can be large, so a
-    first pass groups on a 64-bit hash of the body and keeps only hash groups
-    with several offsets; the exact grouping then runs on those candidates
-    only. The result is exact: hash collisions are resolved by the second pass.
+    Groups on the exact text; archive copies share an offset and count once.
     """
-    msgs = feed.where(F.col("msg_value").isNotNull())
-    hashed = msgs.select(
-        "msg_partition",
-        "msg_key",
-        "msg_ts",
-        "msg_offset",
-        F.xxhash64("msg_value").alias("__h"),
-    )
-    group = ["msg_partition", "msg_key", "msg_ts", "__h"]
-    # several distinct offsets <=> smallest offset < largest: a plain partial
-    # aggregate, no distinct count on the full feed
-    candidates = (
-        hashed.groupBy(*group)
-        .agg(F.min("msg_offset").alias("__lo"), F.max("msg_offset").alias("__hi"))
-        .where(F.col("__lo") < F.col("__hi"))
-        .drop("__lo", "__hi")
-    )
-    m = msgs.withColumn("__h", F.xxhash64("msg_value")).alias("m")
-    c = candidates.alias("c")
-    same = (
-        (F.col("m.msg_partition") == F.col("c.msg_partition"))
-        & F.col("m.msg_key").eqNullSafe(F.col("c.msg_key"))
-        & (F.col("m.msg_ts") == F.col("c.msg_ts"))
-        & (F.col("m.__h") == F.col("c.__h"))
-    )
-    cand_rows = m.join(c, same, "left_semi")
     return (
-        cand_rows.groupBy("msg_partition", "msg_key", "msg_value", "msg_ts")
+        feed.where(F.col("msg_value").isNotNull())
+        .groupBy("msg_partition", "msg_key", "msg_value", "msg_ts")
         .agg(
             F.countDistinct("msg_offset").alias("copies"),
             F.min("msg_offset").alias("first_offset"),
