@@ -397,10 +397,14 @@ def ledger_unmatched_coupons(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def ecommerce_window_average_stream(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The windowed average run as a stream to the end of the feed; its current state."""
+    """The windowed average run as a stream to the end of the feed, late rows dropped; its current state."""
     from cardstream.streaming import jobs as streaming
+    from cardstream.streaming.runner import job_folder, replay_in_arrival_order
 
-    _, changelog = streaming.run_window_average_stream(spark, table_path(base_dir, "txn_feed"))
+    path = table_path(base_dir, "txn_feed")
+    folder = job_folder(spark, "window_average", path)
+    replayed = replay_in_arrival_order(spark, path, f"{folder}/replay")
+    _, changelog = streaming.run_window_average_stream(spark, replayed, folder)
     return streaming.latest_revisions(spark, changelog)
 
 
@@ -409,7 +413,7 @@ def coupon_correlation_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     from cardstream.streaming import jobs as streaming
 
     _, table = streaming.run_coupon_stream(spark, table_path(base_dir, "txn_feed"))
-    return spark.read.parquet(table)
+    return spark.read.parquet(table).drop("batch_id")
 
 
 def land_transactions_stream(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@
   each micro-batch's revised windows are appended to a changelog table keyed
   by batch id, so a retried batch overwrites its own output;
 * coupons: stream-stream interval join, both sides buffered for a day less the
-  gap (watermark of 1395 minutes), ``append`` output to a Parquet table;
+  gap (watermark of 1395 minutes), ``append`` output, a table folder per batch;
 * landing: every decodable message into a typed table, written per batch with
   an anti-join against what is already landed, so copies and retries never
   produce a second row.
@@ -27,6 +27,8 @@ from cardstream.plans.coupons import SIDE_VALUES, project_pair, routed_debits
 from cardstream.plans.offsets import broadcast_if_small
 from cardstream.plans.window_average import category_debits
 from cardstream.schemas import (
+    ANALYTICS_TOPIC,
+    COUPONS_TOPIC,
     ECOMMERCE,
     JOIN_RETENTION_SECONDS,
     PAIR_GAP_SECONDS,
@@ -34,7 +36,8 @@ from cardstream.schemas import (
     WINDOW_RETENTION_SECONDS,
     WINDOW_SIZE_SECONDS,
 )
-from cardstream.streaming.runner import feed_stream, job_folder
+from cardstream.sinks import topics
+from cardstream.streaming.runner import _exists, job_folder, stream_source
 
 LANDED_COLUMNS = ["msg_partition", "msg_offset", "msg_key", "msg_ts", "client_pin", "req_amt", "merchant", "utime"]
 
@@ -71,23 +74,34 @@ def window_average_updates(
     )
 
 
+def _publish(messages: DataFrame, lines: DataFrame, folder: str, topic: str, batch_id: int) -> None:
+    topics.write_topic(messages, os.path.join(folder, topic, f"batch_id={batch_id}"), topic)
+    topics.write_log(lines, os.path.join(folder, "log", f"batch_id={batch_id}"))
+
+
 def run_window_average_stream(
     spark: SparkSession,
-    feed_path: str,
+    source: str | DataFrame,
     folder: str | None = None,
     available_now: bool = True,
     processing_time: str | None = None,
     max_files_per_trigger: int | None = None,
 ):
-    """Start the windowed average stream; returns the query and the changelog path."""
-    folder = folder or job_folder(spark, "window_average", feed_path)
+    """Start the windowed average stream; returns the query and the changelog path.
+
+    Each batch also publishes its revised averages as topic messages and log lines, in
+    ``analytics`` and ``log`` beside the changelog. A repeated batch replaces its own output.
+    """
+    folder = folder or job_folder(spark, "window_average", source)
     changelog = os.path.join(folder, "changelog")
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         out = os.path.join(changelog, f"batch_id={batch_id}")
         batch.write.mode("overwrite").parquet(out)
+        written = spark.read.parquet(out)
+        _publish(topics.average_messages(written), topics.average_log(written), folder, ANALYTICS_TOPIC, batch_id)
 
-    updates = window_average_updates(feed_stream(spark, feed_path, max_files_per_trigger))
+    updates = window_average_updates(stream_source(spark, source, max_files_per_trigger))
     writer = (
         updates.writeStream.outputMode("update")
         .option("checkpointLocation", os.path.join(folder, "checkpoint"))
@@ -137,27 +151,33 @@ def coupon_pairs_stream(
 
 def run_coupon_stream(
     spark: SparkSession,
-    feed_path: str,
+    source: str | DataFrame,
     folder: str | None = None,
     available_now: bool = True,
     processing_time: str | None = None,
     max_files_per_trigger: int | None = None,
 ):
-    folder = folder or job_folder(spark, "coupons", feed_path)
+    folder = folder or job_folder(spark, "coupons", source)
     table = os.path.join(folder, "coupons")
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        out = os.path.join(table, f"batch_id={batch_id}")
+        batch.write.mode("overwrite").parquet(out)
+        written = spark.read.parquet(out)
+        _publish(topics.coupon_messages(written), topics.coupon_log(written), folder, f"{COUPONS_TOPIC}_topic", batch_id)
+
     writer = (
-        coupon_pairs_stream(feed_stream(spark, feed_path, max_files_per_trigger))
+        coupon_pairs_stream(stream_source(spark, source, max_files_per_trigger))
         .writeStream.outputMode("append")
-        .format("parquet")
-        .option("path", table)
         .option("checkpointLocation", os.path.join(folder, "checkpoint"))
+        .foreachBatch(publish)
     )
     return _run(writer, available_now, processing_time), table
 
 
 def run_landing_stream(
     spark: SparkSession,
-    feed_path: str,
+    source: str | DataFrame,
     folder: str | None = None,
     available_now: bool = True,
     processing_time: str | None = None,
@@ -170,7 +190,7 @@ def run_landing_stream(
     table holds each message once whatever the batch boundaries, restarts or
     retries (a retried batch finds its own rows already landed).
     """
-    folder = folder or job_folder(spark, "landing", feed_path)
+    folder = folder or job_folder(spark, "landing", source)
     landed = os.path.join(folder, "transactions")
     quarantine = os.path.join(folder, "quarantine")
 
@@ -196,18 +216,12 @@ def run_landing_stream(
             rows.write.mode("append").partitionBy("msg_partition").parquet(path)
 
     writer = (
-        feed_stream(spark, feed_path, max_files_per_trigger)
+        stream_source(spark, source, max_files_per_trigger)
         .writeStream.option("checkpointLocation", os.path.join(folder, "checkpoint"))
         .foreachBatch(land)
     )
     return _run(writer, available_now, processing_time), landed, quarantine
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def landed_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).select(*LANDED_COLUMNS)

@@ -13,6 +13,7 @@ import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cardstream.schemas import ENVELOPE
 from cardstream.sources.feed import from_kafka
@@ -42,11 +43,13 @@ PLAN_VERSION = 2
 
 
 def job_folder(spark: SparkSession, job: str, source: str) -> str:
-    """A stable folder for ``job`` reading ``source``: reruns resume there.
+    """A stable folder for ``job`` reading the path ``source``: reruns resume there.
 
     A stream reads a file once. So a source that is a single file gets a new folder
     when the file was written anew, and is then read from its start.
     """
+    if not isinstance(source, str):
+        raise ValueError("name the folder of a job that reads a stream")
     version = _file_version(spark, source)
     tag = hashlib.sha1(f"{PLAN_VERSION}:{source}:{version}".encode("utf-8")).hexdigest()[:16]
     return os.path.join(checkpoint_root(spark), "cardstream", job, tag)
@@ -82,6 +85,37 @@ def feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int | Non
     return reader.option("pathGlobFilter", name).parquet(folder)
 
 
+def replay_in_arrival_order(spark: SparkSession, path: str, folder: str, slices: int = 12, files: int | None = None) -> DataFrame:
+    """A stored archive as a stream that reads it in as many batches as ``slices``.
+
+    Every partition's offsets are cut into slices of equal length, so that a batch holds
+    what arrived together and late rows arrive after the watermark has moved on, as they
+    did in the topic. The slices are written to ``folder`` one after the other, since a
+    stream reads the oldest file first; those of an earlier call stay. A slice has
+    ``files`` files, by default as many as the session has cores.
+    """
+    feed = spark.read.schema(ENVELOPE).parquet(path)
+    ends = feed.groupBy("msg_partition").agg(F.min("msg_offset").alias("first"), (F.max("msg_offset") + 1).alias("end"))
+    share = (F.col("msg_offset") - F.col("first")) / (F.col("end") - F.col("first"))
+    rows = feed.join(ends, "msg_partition").withColumn("slice", F.floor(share * slices))
+    files = files or spark.sparkContext.defaultParallelism
+    for i in range(slices):
+        if not _exists(spark, f"{folder}/slice-{i:03}/_SUCCESS"):
+            part = rows.where(F.col("slice") == i).select(*[f.name for f in ENVELOPE.fields])
+            part.repartition(files).write.mode("overwrite").parquet(f"{folder}/slice-{i:03}")
+    return spark.readStream.schema(ENVELOPE).option("maxFilesPerTrigger", files).parquet(f"{folder}/slice-*")
+
+
+def stream_source(spark: SparkSession, source: str | DataFrame, max_files_per_trigger: int | None = None) -> DataFrame:
+    """``source`` as a stream of envelope rows: a path, or a stream such as :func:`kafka_stream`'s."""
+    return source if isinstance(source, DataFrame) else feed_stream(spark, source, max_files_per_trigger)
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
 def kafka_stream(spark: SparkSession, servers: str, topic: str, **options: str) -> DataFrame:
     """The topic read from Kafka from its earliest offsets, as envelope rows.
 

@@ -2,13 +2,21 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
+import pyarrow as pa
+import pyarrow.parquet as pq
+
 from cardstream import jobs
+from cardstream.schemas import ENVELOPE
 from cardstream.sources.feed import read_feed, table_path
 from cardstream.streaming import jobs as streaming
+from cardstream.streaming.runner import replay_in_arrival_order
 from conftest import data_dir
 
+T0 = dt.datetime(2026, 3, 2, 10, tzinfo=dt.timezone.utc)
+
 
 def _split_feed(spark, base, folder, parts):
     """Write the whole feed as ``parts`` files by offset range, with some rows in two files."""
@@ -48,12 +56,32 @@ def test_coupon_stream_equals_batch(spark):
     assert sorted(map(tuple, stream.select(*batch.columns).collect())) == sorted(map(tuple, batch.collect()))
 
 
-def test_window_stream_matches_batch_without_late_rows(spark):
+def test_window_stream_drops_late_rows_and_publishes(spark, scratch):
+    # made-up messages: the last one arrives hours after its window closed
+    times = [0, 10, 7200, 7210, 14400, 5]
+    rows = [("k", f'{{"ClientPin":"A","ReqAmt":-{i + 1},"Merchant":"E-Commerce"}}', 0, i, T0 + dt.timedelta(seconds=s)) for i, s in enumerate(times)]
+    spark.createDataFrame(rows, ENVELOPE).write.parquet(f"{scratch}/feed")
+    stream = replay_in_arrival_order(spark, f"{scratch}/feed", f"{scratch}/replay", slices=6, files=1)
+    _, changelog = streaming.run_window_average_stream(spark, stream, f"{scratch}/out")
+    got = {(r.txn_count, r.amt_sum) for r in streaming.latest_revisions(spark, changelog).collect()}
+    assert got == {(2, -3.0), (2, -7.0), (1, -5.0)}
+    assert spark.read.json(f"{scratch}/out/analytics").count() == spark.read.text(f"{scratch}/out/log").count() == spark.read.parquet(changelog).count()
+
+
+def test_registered_window_stream_drops_late_rows(spark):
     base = data_dir("sf0.001")
     stream = {(r.pin_key, r.window_start): r.txn_count for r in jobs.ecommerce_window_average_stream(spark, base).collect()}
     counts = {(r.pin_key, r.window_start): r.txn_count for r in jobs.keyed_count_sum(spark, base).collect()}
-    # a single micro-batch drops nothing, so the stream counts every candidate row
-    assert stream == counts
+    assert all(n <= counts[k] for k, n in stream.items())
+    assert 0 < sum(stream.values()) < sum(counts.values())
+
+
+def test_rewritten_file_is_read_again(spark, scratch):
+    path = f"{scratch}/txn_feed.parquet"
+    row = lambda i: pa.table({"msg_key": ["k"] * i, "msg_value": ['{"ReqAmt":-1}'] * i, "msg_partition": pa.array([0] * i, pa.int32()), "msg_offset": list(range(i)), "msg_ts": pa.array([T0] * i, pa.timestamp("us", "UTC"))})
+    for n in (3, 5):
+        pq.write_table(row(n), path)
+        assert jobs.land_transactions_stream(spark, scratch).count() == n
 
 
 def test_window_stream_over_many_batches_equals_batch_when_nothing_is_late(spark, scratch):
