@@ -32,6 +32,8 @@ _CUT = re.compile(f"(?<!{_WHITE})(?<!^) ")
 _OTHER_SPACE = r"[\t-\r \x85\xa0\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}] "
 #: Distinct pieces that a worker remembers, and how many it encodes at once.
 _REMEMBERED, _AT_ONCE = 300_000, 20_000
+#: Bytes of text in a call. The more, the fewer times a common piece is looked up.
+_SLICE = 8 << 20
 
 
 def vocabulary_file(folder: str | None = None) -> str:
@@ -171,7 +173,7 @@ def encode(docs: DataFrame, file: str, text_column: str = "text", ids_column: st
 
     def each(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(file)
-        for batch in slices(batches, text_column):
+        for batch in slices(batches, text_column, _SLICE):
             ids = packed(*encoder.encode(batch.column(text_column)))
             yield pa.RecordBatch.from_arrays([*[batch.column(c) for c in kept], ids], [*kept, ids_column])
 
