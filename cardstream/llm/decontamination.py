@@ -89,14 +89,14 @@ class Benchmark:
     def __init__(self, ids: list, texts: pa.Array, n: int):
         self.n, self.ids, self.template = n, ids, template(texts)
         at, hashes = self.template.windows(n)
-        order = np.argsort(hashes, kind="stable")
-        self.hashes, self.at = hashes[order], at[order]
-        self.item = np.searchsorted(self.template.starts, self.at, "right") - 1
+        item = np.searchsorted(self.template.starts, at, "right") - 1
+        # a window that an item repeats counts once, where it first occurs
+        once = np.unique(mix(item.astype(np.uint64) + np.uint64(1)) + hashes, return_index=True)[1]
+        once = once[np.argsort(hashes[once], kind="stable")]
+        self.hashes, self.at, self.item = hashes[once], at[once], item[once]
         self.maybe = np.zeros(1 << 22, bool)
         self.maybe[(self.hashes & np.uint64((1 << 22) - 1)).astype(np.int64)] = True
-        # repeated windows of an item count once
-        pairs = np.unique(np.stack((self.item.astype(np.uint64), self.hashes)), axis=1)
-        self.size = np.bincount(pairs[0].astype(np.int64), minlength=len(ids))
+        self.size = np.bincount(self.item, minlength=len(ids))
 
     def leaks(self, texts: pa.Array, min_share: float) -> list[list[dict]]:
         """For each text, the items found in it."""

@@ -127,6 +127,12 @@ def _ranked(spans: Column, rank: int, kind: str) -> Column:
     return F.transform(spans, lambda s: F.struct(s["start"].alias("start"), F.lit(rank).alias("rank"), F.lit(kind).alias("kind"), s["end"].alias("end")))
 
 
+def _once(rows: DataFrame, *columns: Column) -> DataFrame:
+    """``id`` and ``columns``, each computed once a row: Spark doesn't copy what comes out of
+    ``explode`` into the later expressions that use it, such as those run for every token."""
+    return rows.select("id", F.explode(F.array(F.struct(*columns))).alias("row")).select("id", "row.*")
+
+
 def find_secrets(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """(id, spans) per row of ``docs``; spans is an array of (start, rank, kind, end) in that order.
 
@@ -136,9 +142,9 @@ def find_secrets(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     text = F.coalesce(F.col("text"), F.lit(""))
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     base = [_ranked(matches(text, f), i, f.kind) for i, f in enumerate(FORMATS)]
-    found = rows.select("id", F.array_sort(F.concat(*base)).alias("base"), matches(text, TOKENS).alias("tokens"))
+    found = _once(rows, F.array_sort(F.concat(*base)).alias("base"), matches(text, TOKENS).alias("tokens"))
     free = F.filter("tokens", lambda t: ~F.exists("base", lambda b: (b["start"] < t["end"]) & (t["start"] < b["end"])))
-    found = found.select("id", "base", free.alias("tokens"))
+    found = _once(found, F.col("base"), free.alias("tokens"))
     tested = F.transform("tokens", lambda t: F.struct(t["start"].alias("start"), t["end"].alias("end"), randomness(t["value"]).alias("chance")))
     found = saved(found.select("id", "base", F.when(F.size("tokens") > 0, tested).alias("tokens")), "secrets")
     each = found.select(F.explode("tokens").alias("t")).select((F.col("t.end") - F.col("t.start")).alias("length"), "t.chance")
