@@ -47,6 +47,26 @@ def test_changed_questions_are_found(spark):
     assert {i: [(x.item_id, x.changed_slots) for x in leaks] for i, leaks in got.items()} == {1: [(7, 0)], 2: [(7, 3)], 3: [], 4: [], 5: []}
 
 
+APPLES = "Tom has 5 apples. Anna gives Tom 3 more apples. How many apples does Tom have now?"
+
+
+def _leaks(spark, item, docs):
+    items = spark.createDataFrame([(7, item)], "item_id long, text string")
+    got = decontamination.find_leaks(spark.createDataFrame(list(enumerate(docs)), "doc_id long, text string"), items).collect()
+    return [[x.changed_slots for x in r.leaks] for r in sorted(got, key=lambda r: r.doc_id)]
+
+
+def test_names_are_slots_at_any_place_and_in_any_case(spark):
+    renamed = APPLES.replace("Tom", "Omar").replace("Anna", "Ines")
+    docs = [renamed, renamed.lower(), APPLES.upper(), f"river stone {renamed} light", APPLES.replace("Tom has", "Omar has")]
+    assert _leaks(spark, APPLES, docs) == [[2], [2], [0], [2], []]
+    assert _leaks(spark, "Name the longest river that crosses Norway", ["quiz name the longest river that crosses norway", "we like the longest river"]) == [[0], []]
+
+
+def test_names_are_not_pronouns(spark):
+    assert _leaks(spark, "Did Tom beat Anna twice?", ["did you beat him twice", "did omar beat ines twice"]) == [[], [2]]
+
+
 def test_blocks_of_items_find_the_same(spark, monkeypatch):
     rng = random.Random(6)
     texts = [_text(rng, 30) for _ in range(7)]
