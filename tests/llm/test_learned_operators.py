@@ -67,6 +67,12 @@ def test_names_are_not_pronouns(spark):
     assert _leaks(spark, "Did Tom beat Anna twice?", ["did you beat him twice", "did omar beat ines twice"]) == [[], [2]]
 
 
+def test_versions_of_a_question_in_a_row_are_found(spark):
+    other = APPLES.replace("Tom", "Omar").replace("5", "8")
+    third = APPLES.replace("Anna", "Ines").replace("3", "6")
+    assert _leaks(spark, APPLES, [f"{APPLES} {other}", f"{other} {third}", f"{other} {APPLES} {third}"]) == [[0], [2], [0]]
+
+
 def test_blocks_of_items_find_the_same(spark, monkeypatch):
     rng = random.Random(6)
     texts = [_text(rng, 30) for _ in range(7)]
