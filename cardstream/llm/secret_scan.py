@@ -4,9 +4,11 @@ Assignments to secret-sounding names, access keys and long hexadecimal strings h
 of their own. Other keys are found by their randomness: a token's encoding is inferred from
 its characters, and if it was drawn at random from that alphabet, its character counts are
 even (chi-squared), it changes often between the alphabet's halves (runs), and neighbours
-don't depend on each other (serial correlation). Tokens that the combined tests reject are
+don't depend on each other (serial correlation). Letters alone must also lack the pairs that
+words are made of. Tokens that the combined tests reject are
 ordinary names. The Benjamini-Hochberg procedure sets the level of rejection from all tokens
-of similar length, and rejects more readily where short tokens give the tests little to see.
+of similar length, and rejects more readily where short tokens give the tests little to see. Tokens without digits,
+most of them words, have levels of their own.
 """
 
 from __future__ import annotations
@@ -35,20 +37,30 @@ FORMATS = (
     Format("access", r"AKIA[A-Z0-9]{14,}", 0, 18),
     Format("hex", r"[0-9a-f]{16,}", 0, 16),
 )
-#: A token of 16 characters or more with a digit among them.
-TOKENS = Format("random", r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])[A-Za-z0-9+/_-]{16,}", 0, 16)
-
+#: A token of 16 characters or more.
+TOKENS = Format("random", r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}", 0, 16)
+
+#: Letters by how common they are in words. In this order the runs and the serial correlation tell
+#: words, which keep to its first half, from random letters.
+_COMMON_FIRST = "etaoinsrhldcumfpgwybvkxjqz"
+#: Pairs of letters that words are mostly made of.
+_PAIRS = """th he in er an re nd at on nt ha es st en ed to it ou ea hi is or ti as te et ng of al de se le sa si ar ve ra ld ur me ne ic ri ro
+io co ma ce li ch ll be ec om el ns ca ta la ho us il tr pe di no na ac ul so un lo ge em id ut ss ee po pr ly wi wh we ct ad ot im ir
+ai ie ke ts ay ow mo tu ni ol am ev ig""".split()
 #: Encodings by what their tokens look like, the narrowest first.
 ALPHABETS = (
     ("^[0-9a-f]+$", "0123456789abcdef"),
     ("^[0-9A-F]+$", "0123456789ABCDEF"),
+    ("^[a-z]+$", _COMMON_FIRST),
+    ("^[A-Z]+$", _COMMON_FIRST.upper()),
+    ("^[A-Za-z]+$", "".join(c + c.upper() for c in _COMMON_FIRST)),
     ("^[A-Z2-7]+$", "234567ABCDEFGHIJKLMNOPQRSTUVWXYZ"),
     ("^[0-9a-z]+$", "0123456789abcdefghijklmnopqrstuvwxyz"),
     ("^[0-9A-Za-z]+$", "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz"),
     ("", "+-/0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZ_abcdefghijklmnopqrstuvwxyz"),
 )
-#: Share of truly random tokens that may be among the rejected, by least length.
-LEVELS = ((16, 0.3), (24, 0.1), (40, 0.01))
+#: Share of truly random tokens that may be among the rejected, by least length; first for tokens with a digit, then for those without.
+LEVELS = ((16, 0.3), (24, 0.1), (40, 0.01), (16, 0.05), (24, 0.03), (40, 0.01))
 _BINS = 1000
 
 
@@ -90,7 +102,12 @@ def randomness(token: Column) -> Column:
         places = F.transform(characters, lambda c: F.instr(F.lit(alphabet), c) - (k + 1) / 2)
         following = F.zip_with(F.slice(places, F.lit(1), n - 1), F.slice(places, F.lit(2), n - 1), lambda a, b: a * b)
         serial = F.abs(F.aggregate(following, F.lit(0.0), lambda total, x: total + x)) / ((k * k - 1) / 12) / F.sqrt(n - 1)
-        return _normal_tail((even + runs + serial) / 3**0.5)
+        if not alphabet.isalpha():
+            return _normal_tail((even + runs + serial) / 3**0.5)
+        share = len(_PAIRS) / len(_COMMON_FIRST) ** 2
+        common = n - F.length(F.regexp_replace(F.lower(token), f"(?={'|'.join(_PAIRS)})[a-z]", ""))
+        pairs = (common - (n - 1) * share) / F.sqrt((n - 1) * share * (1 - share))
+        return _normal_tail((even + runs + serial + pairs) / 2)
 
     out = under(ALPHABETS[-1][1])
     for looks, alphabet in reversed(ALPHABETS[:-1]):
@@ -98,17 +115,19 @@ def randomness(token: Column) -> Column:
     return out
 
 
-def _length_class(length: Column) -> Column:
-    return sum((length >= least).cast("int") for least, _ in LEVELS[1:])
+def _class(token: Column) -> Column:
+    """The token's place in LEVELS."""
+    half = len(LEVELS) // 2
+    return sum((F.length(token) >= least).cast("int") for least, _ in LEVELS[1:half]) + F.when(token.rlike("[0-9]"), 0).otherwise(half)
 
 
 def rejection_levels(chances: DataFrame) -> list[float]:
-    """For each length class of LEVELS, the chance up to which tokens are rejected as not random (Benjamini-Hochberg).
+    """For each class of LEVELS, the chance up to which tokens are rejected as not random (Benjamini-Hochberg).
 
-    ``chances(length, chance)`` has one row per token. Only counts per class and
+    ``chances(class, chance)`` has one row per token. Only counts per class and
     thousandth leave the executors.
     """
-    binned = chances.groupBy(_length_class(F.col("length")).alias("class"), F.least(F.floor(F.col("chance") * _BINS), F.lit(_BINS - 1)).alias("bin")).count()
+    binned = chances.groupBy("class", F.least(F.floor(F.col("chance") * _BINS), F.lit(_BINS - 1)).alias("bin")).count()
     counts: list[dict[int, int]] = [{} for _ in LEVELS]
     for row in binned.collect():
         counts[row["class"]][row["bin"]] = row["count"]
@@ -145,10 +164,10 @@ def find_secrets(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     found = _once(rows, F.array_sort(F.concat(*base)).alias("base"), matches(text, TOKENS).alias("tokens"))
     free = F.filter("tokens", lambda t: ~F.exists("base", lambda b: (b["start"] < t["end"]) & (t["start"] < b["end"])))
     found = _once(found, F.col("base"), free.alias("tokens"))
-    tested = F.transform("tokens", lambda t: F.struct(t["start"].alias("start"), t["end"].alias("end"), randomness(t["value"]).alias("chance")))
+    tested = F.transform("tokens", lambda t: F.struct(t["start"].alias("start"), t["end"].alias("end"), _class(t["value"]).alias("class"), randomness(t["value"]).alias("chance")))
     found = saved(found.select("id", "base", F.when(F.size("tokens") > 0, tested).alias("tokens")), "secrets")
-    each = found.select(F.explode("tokens").alias("t")).select((F.col("t.end") - F.col("t.start")).alias("length"), "t.chance")
+    each = found.select(F.explode("tokens").alias("t")).select("t.class", "t.chance")
     levels = F.array(*[F.lit(x) for x in rejection_levels(each)])
-    random = F.filter("tokens", lambda t: t["chance"] > F.element_at(levels, _length_class(t["end"] - t["start"]) + 1))
+    random = F.filter("tokens", lambda t: t["chance"] > F.element_at(levels, t["class"] + 1))
     more = _ranked(random, len(FORMATS), TOKENS.kind)
     return found.select("id", F.when(F.col("tokens").isNull(), F.col("base")).otherwise(F.array_sort(F.concat("base", more))).alias("spans"))
