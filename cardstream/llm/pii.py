@@ -1,15 +1,17 @@
 """Personal data in texts: fixed formats, and identifiers that their contexts give away.
 
 E-mail addresses, IP addresses, card and phone numbers have formats of their own. They
-are also the seeds for the rest: the words around them become patterns, patterns are
-scored by how many of the identifiers that they point at are known, identifiers by the
-patterns that point at them, and both again for a few rounds. Identifiers of unknown
-format that trusted patterns point at are then personal data too.
+are also the seeds for the rest: the words around them become patterns, and patterns are
+scored by how much of what stands in their place anywhere in the texts is known. Whatever
+else stands where trusted patterns point is then personal data too, of any form. Its other
+contexts become patterns in turn, for a few rounds.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
+from collections import Counter
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
@@ -32,7 +34,10 @@ _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _EMAIL_HERE = re.compile(r"[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+")
 _EMAIL = re.compile(r"(?<![A-Za-z0-9._%+-])" + _EMAIL_HERE.pattern)
 _DIGIT = re.compile("[0-9]")
-_TOKEN = re.compile(r"\S+")
+_WORD = re.compile(r"\S*\w\S*")
+_GROUP = r"[A-Z]{0,4}[0-9][A-Z0-9]{0,5}"
+#: A token, or an identifier written in groups with digits, between which one of four capitals may stand.
+_UNIT = re.compile(rf"""["'(\[{{<]*{_GROUP}(?:\x20(?:[A-Z]{{4}}\x20)?{_GROUP})+(?=["')\]}}>.,;:!?]*(?:\s|$))|\S+""")
 #: Longest identifier, and how far around it its context is read.
 _LONGEST, _AROUND = 64, 200
 
@@ -73,31 +78,72 @@ def formats(text: str) -> tuple[list[tuple[str, int, int]], list[tuple[int, int]
 
 def _patterns(text: str, start: int, end: int) -> list[str]:
     """Lexical contexts of a span: the word before, the two before, and the word after; ``*`` is the span."""
-    before = [t[0] for t in _TOKEN.finditer(text, max(0, start - _AROUND), start)][-2:]
-    after = _TOKEN.search(text, end, end + _AROUND)
+    before = text[max(0, start - _AROUND) : start].split()
+    before = [t for t in before[-6:] if _WORD.match(t)][-2:]
+    after = _WORD.search(text, end, end + _AROUND)
     clean = lambda words: " ".join(words).lower()
     return [*([f"{clean(before[-1:])} *"] if before else []), *([f"{clean(before)} *"] if len(before) == 2 else []), *([f"* {clean([after[0]])}"] if after else [])]
 
 
+def units(text: str, known: list[tuple[int, int]], start: int = 0, end: int | None = None) -> Iterator[tuple[int, int]]:
+    """What can be an identifier, in order: the spans ``known``, and tokens and groups of tokens between them, without punctuation around."""
+    at, end = start, len(text) if end is None else end
+    for s, e in [*known, (end, end)]:
+        for m in _UNIT.finditer(text, at, min(s, end)):
+            bare = m[0].rstrip("\"')]}>.,;:!?")
+            left = len(bare) - len(bare.lstrip("\"'([{<"))
+            if _WORD.match(bare):
+                yield m.start() + left, m.start() + len(bare)
+        if s < e:
+            yield s, e
+        at = max(at, e)
+
+
 def scan_text(text: str) -> tuple[list[dict], list[dict]]:
-    """Spans of known formats, each also among the others with its contexts, and further identifiers: tokens with five digits or more."""
+    """Spans of known formats, each also among the others with its contexts, and further identifiers with five digits or more."""
     base, numbers = formats(text)
-    others = {(s, e) for _, s, e in base}
-    taken = sorted(others)
-    i = 0
+    taken = sorted({(s, e) for _, s, e in base})
+    others = set(taken)
     for start, end in numbers:
-        while i < len(taken) and taken[i][1] <= start:
-            i += 1
-        if i < len(taken) and taken[i][0] < end:
-            continue
-        left = max(0, start - _LONGEST)
-        for m in _TOKEN.finditer(text, left, end + _LONGEST):
-            s, e = m.start() + len(m[0]) - len(m[0].lstrip("\"'([{<")), m.start() + len(m[0].rstrip("\"')]}>.,;:!?"))
-            if m.end() > start and m.start() < end and 5 <= e - s <= _LONGEST and len(_DIGIT.findall(text, s, e)) >= 5:
+        left, right = max(0, start - _LONGEST), end + _LONGEST
+        near = taken[bisect_left(taken, (left - _AROUND, 0)) : bisect_left(taken, (right, 0))]
+        for s, e in units(text, near, left, min(right, len(text))):
+            if e > start and s < end and 5 <= e - s <= _LONGEST and len(_DIGIT.findall(text, s, e)) >= 5:
                 others.add((s, e))
     return [{"kind": k, "start": s, "end": e} for k, s, e in base], [{"start": s, "end": e, "value": text[s:e], "patterns": _patterns(text, s, e)} for s, e in sorted(others)]
 
 
+class Slots:
+    """Finds what stands where patterns point."""
+
+    def __init__(self, patterns: Iterable[str]):
+        self.patterns = set(patterns)
+        self.near = Counter(map(self._next_word, self.patterns))
+
+    @staticmethod
+    def _next_word(pattern: str) -> str:
+        return pattern[2:] if pattern.startswith("* ") else pattern[:-2].rsplit(" ", 1)[-1]
+
+    def drop(self, pattern: str) -> None:
+        self.patterns.discard(pattern)
+        word = self._next_word(pattern)
+        self.near[word] -= 1
+        if not self.near[word]:
+            del self.near[word]
+
+    def find(self, text: str) -> Iterator[tuple[int, int, list[str], list[str]]]:
+        """Start, end, the patterns that point there, and all contexts."""
+        if self.near.keys().isdisjoint(text.lower().split()):
+            return
+        found = list(units(text, sorted({(s, e) for _, s, e in formats(text)[0]})))
+        for i, (s, e) in enumerate(found):
+            around = text[max(0, s - _LONGEST) : s].split()[-3:] + text[e : e + _LONGEST].split()[:3]
+            if any(w.lower() in self.near for w in around):
+                contexts = _patterns(text, s, e)
+                if pointing := [p for p in contexts if p in self.patterns]:
+                    yield s, e, pointing, contexts
+
+
 def scan(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """(id, text_hash, base, others) per row; positions count characters, ends are exclusive."""
 
@@ -113,43 +159,85 @@ def scan(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text")
     return rows.mapInArrow(each, f"id {rows.schema['id'].dataType.simpleString()}, text_hash long, {SCAN}")
 
 
-def trusted_patterns(scanned: DataFrame, rounds: int = ROUNDS, min_confidence: float = MIN_CONFIDENCE, min_known: int = MIN_KNOWN) -> DataFrame:
-    """(pattern, confidence) learned from ``scan``'s rows.
+def _fillers(texts: DataFrame, known: dict[str, float], min_confidence: float) -> DataFrame:
+    """(pattern, value, contexts) for the different values where the patterns point; a pattern with too many
+    for ``min_confidence``, given the summed score of those ``known``, has a null among them."""
+    sent = texts.sparkSession.sparkContext.broadcast(known)
+    schema = pa.schema([("pattern", pa.string()), ("value", pa.string()), ("contexts", pa.list_(pa.string()))])
+
+    def each(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        slots, values = Slots(sent.value), {p: {} for p in sent.value}
+        for batch in batches:
+            for text in batch.column("text").to_pylist():
+                for s, e, pointing, contexts in slots.find(text or ""):
+                    for p in pointing:
+                        if p in slots.patterns:
+                            values[p].setdefault(text[s:e], set()).update(contexts)
+                            if len(values[p]) * min_confidence > sent.value[p] + 1e-6:
+                                slots.drop(p)
+                                values[p] = {None: ()}
+        rows = [{"pattern": p, "value": v, "contexts": sorted(c)} for p, found in values.items() for v, c in found.items()]
+        yield pa.RecordBatch.from_pylist(rows, schema)
+
+    return texts.mapInArrow(each, "pattern string, value string, contexts array<string>")
+
+
+def trusted_patterns(texts: DataFrame, scanned: DataFrame, rounds: int = ROUNDS, min_confidence: float = MIN_CONFIDENCE, min_known: int = MIN_KNOWN) -> list[str]:
+    """Patterns learned from ``texts`` and ``scan``'s rows of them.
 
     The graph joins patterns with the different values they point at, so a value
     repeated in many copies counts once. A round scores each pattern by the mean
-    score of its values and each value by the mean of its trusted patterns, of
-    which it needs two; seeds keep the score 1.
+    score of all that stands in its place and each value by the mean of its trusted
+    patterns, of which it needs two; seeds keep the score 1.
     """
-    known = F.exists("base", lambda b: (b["start"] == F.col("other.start")) & (b["end"] == F.col("other.end")))
-    mentions = scanned.select("base", F.explode("others").alias("other")).select(F.explode("other.patterns").alias("pattern"), F.col("other.value").alias("value"), known.cast("int").alias("seed"))
-    edges = saved(mentions.groupBy("pattern", "value").agg(F.max("seed").alias("seed")), "contexts")
-    scored = edges.withColumn("score", F.col("seed").cast("double"))
+    seed = F.exists("base", lambda b: (b["start"] == F.col("other.start")) & (b["end"] == F.col("other.end")))
+    mentions = scanned.select("base", F.explode("others").alias("other")).select(F.explode("other.patterns").alias("pattern"), F.col("other.value").alias("value"), seed.cast("double").alias("score"))
+    edges = saved(mentions.groupBy("pattern", "value").agg(F.max("score").alias("score")), "contexts")
+    scored, trusted = edges, []
     for i in range(rounds):
-        patterns = scored.groupBy("pattern").agg(F.sum("score").alias("known"), F.avg("score").alias("confidence"))
-        patterns = saved(patterns.filter((F.col("confidence") >= min_confidence) & (F.col("known") >= min_known)).select("pattern", "confidence"), "patterns")
+        # what the scan came across alone rules most patterns out
+        likely = scored.groupBy("pattern").agg(F.sum("score").alias("known"), F.avg("score").alias("share")).filter((F.col("share") >= min_confidence) & (F.col("known") >= min_known))
+        known = {r["pattern"]: r["known"] for r in likely.collect()}
+        if not known:
+            return []
+        fillers = saved(_fillers(texts, known, min_confidence), "fillers")
+        score = fillers.join(scored, ["pattern", "value"], "left").groupBy("pattern", "value").agg(F.max(F.coalesce("score", F.lit(0.0))).alias("score"))
+        patterns = score.groupBy("pattern").agg(F.avg("score").alias("confidence"), F.sum("score").alias("known"), F.max(F.col("value").isNull()).alias("many"))
+        patterns = saved(patterns.filter((F.col("confidence") >= min_confidence) & (F.col("known") >= min_known) & ~F.col("many")).select("pattern", "confidence"), "patterns")
+        trusted = [r["pattern"] for r in patterns.collect()]
         if i < rounds - 1:
-            values = edges.filter("seed = 0").join(patterns, "pattern").groupBy("value").agg(F.avg("confidence").alias("found"), F.count("*").alias("n")).filter("n > 1").select("value", "found")
-            scored = edges.join(values, "value", "left").withColumn("score", F.when(F.col("seed") == 1, 1.0).otherwise(F.coalesce("found", F.lit(0.0))))
-    return patterns
+            seeds = edges.filter("score = 1")
+            pointed = fillers.select("pattern", "value").distinct().join(patterns, "pattern").join(seeds.select("value").distinct(), "value", "left_anti")
+            found = pointed.groupBy("value").agg(F.avg("confidence").alias("found"), F.count("*").alias("n")).filter("n > 1").select("value", "found")
+            contexts = fillers.select(F.explode("contexts").alias("pattern"), "value").union(edges.select("pattern", "value")).distinct()
+            every = contexts.join(found, "value", "left").join(seeds, ["pattern", "value"], "left")
+            scored = saved(every.select("pattern", "value", F.coalesce("score", "found", F.lit(0.0)).alias("score")), "scores")
+    return trusted
 
 
 def find_personal_data(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """(id, text_hash, spans) per row of ``docs``, spans as an array of (kind, start, end) by kind and start.
 
-    Kinds are email, ip, card and phone, then ``context`` for identifiers that
+    Kinds are email, ip, card and phone, then ``context`` for whatever else
     at least two trusted patterns point at. Null and empty texts have no spans.
     Repeated rows each get theirs.
     """
-    scanned = saved(scan(docs, id_column, text_column), "scanned")
-    patterns = trusted_patterns(scanned)
-    others = scanned.select("id", "text_hash", F.explode(F.expr("filter(others, o -> not exists(base, b -> b.start < o.end and o.start < b.end))")).alias("o"))
-    pointed = others.distinct().select("id", "text_hash", "o.start", "o.end", F.explode("o.patterns").alias("pattern")).join(patterns, "pattern")
-    spans = pointed.groupBy("id", "text_hash", "start", "end").agg(F.count("*").alias("n")).filter("n > 1")
-    found = spans.groupBy(F.col("id").alias("of"), F.col("text_hash").alias("of_hash")).agg(F.sort_array(F.collect_list(F.struct(F.lit("context").alias("kind"), "start", "end"))).alias("found"))
-    rows = scanned.join(found, F.col("id").eqNullSafe(F.col("of")) & F.col("text_hash").eqNullSafe(F.col("of_hash")), "left")
-    none = F.expr("cast(array() as array<struct<kind: string, start: int, end: int>>)")
-    return rows.select("id", "text_hash", F.concat("base", F.coalesce("found", none)).alias("spans"))
+    rows = docs.select(F.col(id_column).alias("id"), F.xxhash64(text_column).alias("text_hash"), F.col(text_column).alias("text"))
+    trusted = docs.sparkSession.sparkContext.broadcast(trusted_patterns(rows.select("text"), saved(scan(docs, id_column, text_column), "scanned")))
+    kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
+
+    def each(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        slots = Slots(trusted.value)
+        for batch in slices(batches):
+            spans = []
+            for text in batch.column("text").to_pylist():
+                base = formats(text or "")[0]
+                taken = {(s, e) for _, s, e in base}
+                more = [("context", s, e) for s, e, pointing, _ in slots.find(text or "") if len(pointing) > 1 and (s, e) not in taken]
+                spans.append([{"kind": k, "start": s, "end": e} for k, s, e in base + more])
+            yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("text_hash"), pa.array(spans, kind)], ["id", "text_hash", "spans"])
+
+    return rows.mapInArrow(each, f"id {rows.schema['id'].dataType.simpleString()}, text_hash long, spans array<struct<kind: string, start: int, end: int>>")
 
 
 def redact(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:

@@ -92,6 +92,24 @@ def test_contexts_reveal_unknown_identifiers(spark):
     assert got[101] == []
 
 
+def test_contexts_reveal_identifiers_of_any_form(spark):
+    rng = random.Random(9)
+    # all identifiers are made up; 192.0.2.x is reserved for examples
+    unknown = ["123 45 6789", "GB00 TEST 0000 1111 2222 33", "AB1234", "jdoe"]
+    rows = [(i, f"{_text(rng, 5)} reach member at 192.0.2.{i} since {_text(rng, 5)}") for i in range(60)]
+    rows += [(100 + i, f"{_text(rng, 5)} reach member at {x} since {_text(rng, 5)}") for i, x in enumerate(unknown)]
+    # many other things stand after this address's words, so they reveal nothing
+    rows += [(200 + i, f"we live near 192.0.2.{i} now") for i in range(9)] + [(300 + i, f"we live near {w} now") for i, w in enumerate(WORDS)]
+    got = {r.id: r.spans for r in pii.find_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    texts = dict(rows)
+    assert [[texts[100 + i][s.start : s.end] for s in got[100 + i]] for i in range(4)] == [[x] for x in unknown]
+    assert not any(got[300 + i] for i in range(len(WORDS)))
+
+
+def test_numbers_next_to_an_address_are_candidates():
+    assert [o["value"] for o in pii.scan_text("at 10.0.0.7 8841907 since")[1]] == ["10.0.0.7", "8841907"]
+
+
 PLAIN = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
     "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
