@@ -79,11 +79,7 @@ def _fit(rows: pa.Table, how: Training) -> tuple[np.ndarray, np.ndarray, float]:
         found.append(feature)
         n += batch.num_rows
     label, text = np.concatenate(labels), np.concatenate(texts)
-    names, at, counts = np.unique(np.concatenate(found), return_inverse=True, return_counts=True)
-    often = counts > 2  # rarer features could not pass the L1 threshold
-    number = np.cumsum(often) - 1
-    keep = often[at]
-    names, at, text = names[often], number[at[keep]], text[keep]
+    names, at = np.unique(np.concatenate(found), return_inverse=True)
     starts = np.searchsorted(text, np.arange(n + 1))
     z, g2, bias, bias_g2 = np.zeros(len(names)), np.zeros(len(names)), 0.0, 0.0
     order = np.random.default_rng(0)

@@ -5,6 +5,8 @@ from __future__ import annotations
 import random
 import re
 
+import pyarrow as pa
+
 from cardstream.llm import decontamination, pii, toxicity
 
 WORDS = "river stone light garden window paper music table summer winter bread water green house road".split()
@@ -29,6 +31,14 @@ def test_toxicity_on_held_out_texts(spark):
     assert all((r.score >= 0.5) == bool(r.toxic) for r in got)
 
 
+def test_a_word_of_two_toxic_texts_has_a_weight(spark):
+    rng = random.Random(10)
+    rows = [(i, _text(rng, 8) + (" snarkfish" if i < 2 else ""), int(i < 2)) for i in range(200)]
+    model = toxicity.train(spark.createDataFrame(rows, "doc_id long, text string, toxic int"))
+    plain, toxic = toxicity.score_texts(pa.array(["river", "river snarkfish"]), model)
+    assert toxic > 2 * plain
+
+
 QUESTION = "Suppose that Alice buys 12 apples for 30 dollars and then Alice sells 5 of them to Robert. How many apples are left for the market on the next morning?"
 
 
