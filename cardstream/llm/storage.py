@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import shutil
 import tempfile
 import uuid
@@ -37,9 +38,14 @@ def saved(df: DataFrame, name: str = "rows") -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def _file_system(path: str) -> tuple[FileSystem, str]:
+    """Arrow's file system for a path as Spark writes it, and the path there."""
+    return FileSystem.from_uri(re.sub(r"^s3[an]://", "s3://", path))
+
+
 def put_file(path: str, data: bytes) -> None:
     """Writes a whole file of the shared folder from a task; a repeated task replaces it with the same."""
-    files, at = FileSystem.from_uri(path)
+    files, at = _file_system(path)
     files.create_dir(os.path.dirname(at), recursive=True)
     part = f"{at}.{uuid.uuid4().hex}"
     with files.open_output_stream(part) as out:
@@ -53,7 +59,7 @@ def mapped_file(path: str) -> np.ndarray:
     A store that the machine can't map is read through a local copy, which the
     system drops when the mapping ends.
     """
-    files, at = FileSystem.from_uri(path)
+    files, at = _file_system(path)
     if isinstance(files, LocalFileSystem):
         return np.memmap(at, np.uint8, "r") if os.path.getsize(at) else np.zeros(0, np.uint8)
     with tempfile.TemporaryFile() as copy, files.open_input_stream(at) as stored:

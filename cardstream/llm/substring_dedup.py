@@ -6,6 +6,8 @@ so the stretches of text around an anchor can be compared apart from all other t
 anchors that occur in one document only need no comparison. The rest is dealt into shards by
 anchor. A shard indexes its distinct stretches, streams them through backward search, and
 writes down the earliest document that has each window. Documents then look their stretches up.
+A line that much of the corpus has would bring all that surrounds it into one shard; the
+stretches of such an anchor are cut into single windows, each dealt by its own words.
 
 Lists of anchors and of results lie in the shared folder as sorted arrays, which tasks memory-map.
 """
@@ -13,7 +15,7 @@ Lists of anchors and of results lie in the shared folder as sorted arrays, which
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
-from functools import cache
+from functools import lru_cache
 from itertools import compress
 
 import numpy as np
@@ -31,6 +33,10 @@ ANCHOR = 4
 SHARD_BYTES = 16 << 20
 #: Stretches that a task gathers before it passes on the distinct ones.
 _GATHERED = 500_000
+#: Stretches of one anchor from which they are dealt by single windows.
+FREQUENT = 100_000
+#: Files that a worker keeps mapped, far below what systems allow.
+_OPEN_FILES = 20_000
 #: Bytes that tell words apart within the stretches of one anchor.
 _WORD = 5
 _LAST = np.iinfo(np.int64).max
@@ -41,6 +47,7 @@ class Stretches:
 
     ``anchor`` and ``key`` (a hash of the words) tell them apart; ``text`` is the
     text they are in, ``first`` their first window and word, ``size`` their number of windows.
+    ``route`` says which shard compares them.
     """
 
     def __init__(self, texts: pa.Array):
@@ -57,6 +64,20 @@ class Stretches:
         self.anchor, self.text, self.first, self.size = anchors[heads], text[heads], at[heads], np.diff(np.append(heads, len(at)))
         place = np.arange(len(at)) - np.repeat(heads, self.size)
         self.key = np.add.reduceat(mix(whole + place.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)), heads) if len(at) else whole
+        self.route = self.anchor
+
+    def split(self, frequent: np.ndarray) -> None:
+        """Cuts the stretches at these places into single windows, which go by their own words."""
+        if not len(frequent):
+            return
+        at = _ranges(self.first[frequent], self.size[frequent])
+        key = mix(windows(self.words, WINDOW)[at])
+        rest = np.ones(len(self.key), bool)
+        rest[frequent] = False
+        joined = lambda old, new: np.concatenate((old[rest], new))
+        self.route, self.key = joined(self.route, key), joined(self.key, key)
+        self.anchor, self.text = [joined(c, np.repeat(c[frequent], self.size[frequent])) for c in (self.anchor, self.text)]
+        self.first, self.size = joined(self.first, at), joined(self.size, np.ones(len(at), np.int64))
 
 
 def _shard(anchors: np.ndarray, shards: int) -> np.ndarray:
@@ -73,7 +94,7 @@ def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.arange(int(sizes.sum())) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes)
 
 
-@cache
+@lru_cache(_OPEN_FILES)
 def _mapped(path: str) -> tuple[np.ndarray, np.ndarray]:
     """A file's sorted keys, and the numbers that follow them."""
     try:
@@ -142,7 +163,7 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
     rows = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
     shards = (rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // SHARD_BYTES + 1
     folder = shared_folder(spark, "passages")
-    anchors_file, found_file = (lambda s: f"{folder}/anchors-{s}"), (lambda s: f"{folder}/found-{s}")
+    anchors_file, frequent_file, found_file = [lambda s, name=name: f"{folder}/{name}-{s}" for name in ("anchors", "frequent", "found")]
 
     def anchors(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         gathered, total, done = [], 0, 0
@@ -161,29 +182,47 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
         anchor, text = anchor[order], text[order]
         heads = np.flatnonzero(np.concatenate(([True], anchor[1:] != anchor[:-1])))
         several = np.maximum.reduceat(text, heads) > np.minimum.reduceat(text, heads)
+        # a byte tells how many stretches there are, rounded up to a power of two, and whether several documents have them
+        size = np.ceil(np.log2(np.diff(np.append(heads, len(order))))).astype(np.uint8) | several.astype(np.uint8) << 7
         anchor = anchor[heads]
         shard = _shard(anchor, shards)
         order = np.argsort(shard, kind="stable")
         cuts = np.searchsorted(shard[order], np.arange(shards + 1)).tolist()
-        # an anchor of several documents is written twice, so that it counts as repeated
-        lists = [np.concatenate((anchor[o], anchor[o][several[o]])).tobytes() for o in (order[i:j] for i, j in zip(cuts, cuts[1:], strict=False))]
-        return pa.RecordBatch.from_arrays([pa.array(range(shards), pa.int32()), pa.array(lists, pa.binary())], ["shard", "anchors"])
+        lists = [[c[order[i:j]].tobytes() for i, j in zip(cuts, cuts[1:], strict=False)] for c in (anchor, size)]
+        return pa.RecordBatch.from_arrays([pa.array(range(shards), pa.int32()), *[pa.array(c, pa.binary()) for c in lists]], ["shard", "anchors", "sizes"])
 
     def repeated(table: pa.Table) -> pa.Table:
-        keys, counts = np.unique(np.concatenate([np.frombuffer(x, "<u8") for x in table["anchors"].to_pylist()]), return_counts=True)
-        _write_keys(anchors_file(table["shard"][0].as_py()), np.sort(keys[counts > 1]))
-        return pa.table({"n": [int((counts > 1).sum())]})
-
-    rows.select("text").mapInArrow(anchors, "shard int, anchors binary").groupBy("shard").applyInArrow(repeated, "n long").agg(F.sum("n")).collect()
+        read = lambda name, kind: np.concatenate([np.frombuffer(x, kind) for x in table[name].to_pylist()])
+        anchor, size = read("anchors", "<u8"), read("sizes", np.uint8)
+        order = np.argsort(anchor)
+        anchor, size = anchor[order], size[order]
+        heads = np.flatnonzero(np.concatenate(([True], anchor[1:] != anchor[:-1]))) if len(anchor) else order
+        documents = np.add.reduceat(1 + (size >> 7).astype(np.int64), heads) if len(heads) else heads
+        stretches = np.add.reduceat(np.int64(1) << (size & 127).astype(np.int64), heads) if len(heads) else heads
+        shard, keys = table["shard"][0].as_py(), anchor[heads]
+        _write_keys(anchors_file(shard), keys[documents > 1])
+        if (frequent := (documents > 1) & (stretches >= FREQUENT)).any():
+            _write_keys(frequent_file(shard), keys[frequent])
+        return pa.table({"frequent": [int(frequent.sum())]})
+
+    listed = rows.select("text").mapInArrow(anchors, "shard int, anchors binary, sizes binary").groupBy("shard").applyInArrow(repeated, "frequent long")
+    any_frequent = bool(listed.agg(F.sum("frequent")).first()[0])
+
+    def dealt_stretches(texts: pa.Array) -> Stretches:
+        s = Stretches(texts)
+        if any_frequent:
+            found = [own for own, *_ in _found(frequent_file, s.anchor, _shard(s.anchor, shards), shards)]
+            s.split(np.concatenate(found) if found else np.zeros(0, np.int64))
+        return s
 
     def stretches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            s = Stretches(batch.column("text"))
-            shard = _shard(s.anchor, shards)
-            shared = [own for own, *_ in _found(anchors_file, s.anchor, shard, shards)]
-            if not shared:
+            s = dealt_stretches(batch.column("text"))
+            shared = [own for own, *_ in _found(anchors_file, s.anchor, _shard(s.anchor, shards), shards)]
+            own = np.concatenate(shared) if shared else np.zeros(0, np.int64)
+            if not len(own):
                 continue
-            own, ids = np.concatenate(shared), _ids(batch, _LAST)
+            ids, shard = _ids(batch, _LAST), _shard(s.route, shards)
             own = own[np.lexsort((ids[s.text[own]], s.key[own], shard[own]))]
             own = own[np.concatenate(([True], s.key[own][1:] != s.key[own][:-1]))]
             cuts = np.flatnonzero(np.concatenate(([True], shard[own][1:] != shard[own][:-1], [True])))
@@ -207,9 +246,9 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
 
     def remove(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            s, ids = Stretches(batch.column("text")), _ids(batch, -_LAST)
+            s, ids = dealt_stretches(batch.column("text")), _ids(batch, -_LAST)
             change = np.zeros(len(s.words) + 1, np.int64)
-            for own, at, known, rest in _found(found_file, s.key, _shard(s.anchor, shards), shards):
+            for own, at, known, rest in _found(found_file, s.key, _shard(s.route, shards), shards):
                 offsets, least = rest[: len(known) + 1], rest[len(known) + 1 :]
                 size = s.size[own]
                 window = _ranges(s.first[own], size)[least[_ranges(offsets[at], size)] < np.repeat(ids[s.text[own]], size)]

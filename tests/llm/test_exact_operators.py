@@ -110,8 +110,29 @@ def test_language_model_equals_its_formula(spark):
         assert score == pytest.approx(sum(math.log10(chance(a, b)) for a, b in zip(["<s>", *tokens], tokens, strict=False)))
 
 
-def test_passages_equal_brute_force(spark, monkeypatch):
+def test_passages_of_documents_in_tasks_of_their_own(spark):
+    passage = " ".join(f"w{i}" for i in range(20))
+    other = " ".join(f"v{i}" for i in range(20))
+    docs = spark.createDataFrame([(1, passage), (2, other), (3, passage)], "doc_id long, text string").repartitionByRange(3, "doc_id")
+    assert docs.rdd.glom().map(len).collect() == [1, 1, 1]
+    assert {r.id: r.n_removed for r in substring_dedup.remove_repeats(docs).collect()} == {1: 0, 2: 0, 3: 20}
+
+
+def test_a_frequent_line_is_dealt_to_many_shards():
+    line = " ".join(f"same{i}" for i in range(8))
+    texts = pa.array([f"{line} " + " ".join(f"w{d}x{i}" for i in range(12)) for d in range(100)])
+    s = substring_dedup.Stretches(texts)
+    anchors, counts = np.unique(s.anchor, return_counts=True)
+    before = s.size.sum()
+    s.split(np.flatnonzero(np.isin(s.anchor, anchors[counts >= 15])))
+    assert s.size.sum() == before
+    assert np.unique(substring_dedup._shard(s.route, 64), return_counts=True)[1].max() < 0.1 * len(s.route)
+
+
+@pytest.mark.parametrize("frequent", [substring_dedup.FREQUENT, 20])
+def test_passages_equal_brute_force(spark, monkeypatch, frequent):
     monkeypatch.setattr(substring_dedup, "SHARD_BYTES", 20_000)
+    monkeypatch.setattr(substring_dedup, "FREQUENT", frequent)
     rng = random.Random(12)
     passages = [rng.choices("abcdefgh", k=rng.randint(10, 40)) for _ in range(12)]
     docs = {}
