@@ -21,6 +21,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cardstream.operators.transactions import decode
 from cardstream.plans.coupons import SIDE_VALUES, project_pair, routed_debits
@@ -29,8 +30,11 @@ from cardstream.plans.window_average import category_debits
 from cardstream.schemas import (
     ANALYTICS_TOPIC,
     COUPONS_TOPIC,
+    DECODED_COLUMNS,
     ECOMMERCE,
+    ENVELOPE,
     JOIN_RETENTION_SECONDS,
+    MESSAGE_ID,
     PAIR_GAP_SECONDS,
     PIN_MASK,
     WINDOW_RETENTION_SECONDS,
@@ -39,7 +43,11 @@ from cardstream.schemas import (
 from cardstream.sinks import topics
 from cardstream.streaming.runner import _exists, job_folder, stream_source
 
-LANDED_COLUMNS = ["msg_partition", "msg_offset", "msg_key", "msg_ts", "client_pin", "req_amt", "merchant", "utime"]
+LANDED_COLUMNS = [*MESSAGE_ID, "msg_key", "msg_ts", *DECODED_COLUMNS]
+LANDED = T.StructType(
+    [f for f in ENVELOPE.fields if f.name in LANDED_COLUMNS]
+    + [T.StructField(c, T.DoubleType() if c == "req_amt" else T.StringType()) for c in DECODED_COLUMNS]
+)
 
 
 def _run(writer, available_now: bool, processing_time: str | None):
@@ -193,10 +201,12 @@ def run_landing_stream(
     folder = folder or job_folder(spark, "landing", source)
     landed = os.path.join(folder, "transactions")
     quarantine = os.path.join(folder, "quarantine")
+    coordinates = T.StructType([f for f in ENVELOPE.fields if f.name in MESSAGE_ID])
 
     def land(batch: DataFrame, batch_id: int) -> None:
         keep = ["msg_partition", "msg_offset", "msg_key", "msg_ts", "msg_value"]
-        decoded = decode(batch.dropDuplicates(["msg_partition", "msg_offset"]), keep)
+        # both tables and their offset bounds are made from one decode of the batch
+        decoded = decode(batch.dropDuplicates(MESSAGE_ID), keep).persist()
         ok = decoded.where(F.col("status") == "ok").select(*LANDED_COLUMNS)
         bad = decoded.where(F.col("status") != "ok").select(
             "msg_key", "msg_value", "msg_partition", "msg_offset", "msg_ts",
@@ -206,14 +216,14 @@ def run_landing_stream(
             if _exists(spark, path):
                 bounds = rows.groupBy("msg_partition").agg(F.min("msg_offset").alias("__lo"))
                 have = (
-                    spark.read.parquet(path)
-                    .select("msg_partition", "msg_offset")
+                    spark.read.schema(coordinates).parquet(path)
                     .join(broadcast_if_small(bounds), "msg_partition")
                     .where(F.col("msg_offset") >= F.col("__lo"))
                     .drop("__lo")
                 )
                 rows = rows.join(have, ["msg_partition", "msg_offset"], "left_anti")
             rows.write.mode("append").partitionBy("msg_partition").parquet(path)
+        decoded.unpersist()
 
     writer = (
         stream_source(spark, source, max_files_per_trigger)
@@ -224,4 +234,5 @@ def run_landing_stream(
 
 
 def landed_table(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*LANDED_COLUMNS)
+    """The landed transactions; none if every message so far was bad."""
+    return spark.read.schema(LANDED).parquet(path).select(*LANDED_COLUMNS)

@@ -7,6 +7,7 @@ import os
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 from cardstream import jobs
 from cardstream.schemas import ENVELOPE
@@ -49,6 +50,15 @@ def test_landing_stream_survives_restarts(spark, scratch):
     assert sorted(map(tuple, landed.collect())) == sorted(map(tuple, want.select(*landed.columns).collect()))
 
 
+@pytest.mark.parametrize("bodies", [['{"ReqAmt":-1}', "[]"], ["[]", '{"ReqAmt":-1}']], ids=["good_first", "bad_first"])
+def test_landing_stream_with_one_kind_of_message_in_its_first_batch(spark, scratch, bodies):
+    for i, body in enumerate(bodies):
+        spark.createDataFrame([("k", body, 0, i, T0)], ENVELOPE).coalesce(1).write.mode("append").parquet(f"{scratch}/feed")
+        _, landed, quarantine = streaming.run_landing_stream(spark, f"{scratch}/feed", folder=f"{scratch}/out")
+        assert streaming.landed_table(spark, landed).count() == sum(b != "[]" for b in bodies[: i + 1])
+    assert [r.reject_reason for r in spark.read.parquet(quarantine).collect()] == ["malformed"]
+
+
 def test_coupon_stream_equals_batch(spark):
     base = data_dir("sf0.001")
     stream = jobs.coupon_correlation_stream(spark, base)
