@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardstream.llm import byte_bpe, decontamination, kneser_ney, pii, secret_scan, simhash, substring_dedup, token_files, top_k, toxicity
+from cardstream.llm import byte_bpe, centroids, decontamination, kneser_ney, line_rules, pii, secret_scan, simhash, substring_dedup, token_files, top_k, toxicity
 from cardstream.llm.storage import shared_folder
 from cardstream.sources.feed import table_path
 
@@ -106,3 +106,16 @@ def documents_without_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
     """What is left of each document without the passages that earlier ones already have."""
     kept = substring_dedup.remove_repeats(_table(spark, base_dir, "documents"))
     return kept.select(F.col("id").alias("doc_id"), "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def vector_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each vector's cluster and squared distance to its centroid, and the centroid's digest."""
+    found = centroids.cluster(_table(spark, base_dir, "embeddings"))
+    digest = F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256)
+    return found.select(F.col("id").alias("vec_id"), "cluster", "distance", "cluster_inertia", "inertia", digest.alias("centroid_sha256"))
+
+
+def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What the rules count in each document, and whether it stays."""
+    judged = line_rules.clean(_table(spark, base_dir, "documents"))
+    return judged.select(F.col("id").alias("doc_id"), *line_rules.COUNTS, "base_failed", "kept", "lost")
