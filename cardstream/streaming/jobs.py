@@ -41,7 +41,7 @@ from cardstream.schemas import (
     WINDOW_SIZE_SECONDS,
 )
 from cardstream.sinks import topics
-from cardstream.streaming.runner import _exists, job_folder, stream_source
+from cardstream.streaming.runner import _exists, job_folder, stream_source, trigger
 
 LANDED_COLUMNS = [*MESSAGE_ID, "msg_key", "msg_ts", *DECODED_COLUMNS]
 LANDED = T.StructType(
@@ -50,14 +50,6 @@ LANDED = T.StructType(
 )
 
 
-def _run(writer, available_now: bool, processing_time: str | None):
-    if available_now:
-        q = writer.trigger(availableNow=True).start()
-        q.awaitTermination()
-        return q
-    return writer.trigger(processingTime=processing_time or "30 seconds").start()
-
-
 def window_average_updates(
     stream: DataFrame,
     category: str = ECOMMERCE,
@@ -115,7 +107,7 @@ def run_window_average_stream(
         .option("checkpointLocation", os.path.join(folder, "checkpoint"))
         .foreachBatch(publish)
     )
-    return _run(writer, available_now, processing_time), changelog
+    return trigger(writer, available_now, processing_time), changelog
 
 
 def latest_revisions(spark: SparkSession, changelog: str) -> DataFrame:
@@ -180,7 +172,7 @@ def run_coupon_stream(
         .option("checkpointLocation", os.path.join(folder, "checkpoint"))
         .foreachBatch(publish)
     )
-    return _run(writer, available_now, processing_time), table
+    return trigger(writer, available_now, processing_time), table
 
 
 def run_landing_stream(
@@ -230,7 +222,7 @@ def run_landing_stream(
         .writeStream.option("checkpointLocation", os.path.join(folder, "checkpoint"))
         .foreachBatch(land)
     )
-    return _run(writer, available_now, processing_time), landed, quarantine
+    return trigger(writer, available_now, processing_time), landed, quarantine
 
 
 def landed_table(spark: SparkSession, path: str) -> DataFrame:

@@ -130,3 +130,12 @@ def kafka_stream(spark: SparkSession, servers: str, topic: str, **options: str)
     for k, v in options.items():
         reader = reader.option(k, v)
     return from_kafka(reader.load())
+
+
+def trigger(writer, available_now: bool, processing_time: str | None):
+    """Start the query: up to the end of what is there, or for good, a batch every ``processing_time``."""
+    if available_now:
+        q = writer.trigger(availableNow=True).start()
+        q.awaitTermination()
+        return q
+    return writer.trigger(processingTime=processing_time or "30 seconds").start()
