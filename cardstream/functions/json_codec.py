@@ -36,6 +36,9 @@ JSON_OPTIONS = {
     "allowUnquotedControlChars": "false",
 }
 
+# What a second reading of a rejected body allows besides.
+LENIENT_OPTIONS = JSON_OPTIONS | {"allowSingleQuotes": "true"}
+
 # A decimal number, with white space around it.
 _NUMBER = r"\A\s*[-+]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][-+]?[0-9]+)?\s*\z"
 
@@ -45,6 +48,18 @@ def parse_members(value: Column) -> Column:
     return F.from_json(value, "map<string,string>", JSON_OPTIONS)
 
 
+def parse_members_leniently(value: Column) -> Column:
+    """As :func:`parse_members`, also for single quotes and for an object that is alone in a list.
+
+    Member names are in lower case, so that any case names a field.
+    """
+    alone = F.from_json(value, "array<map<string,string>>", LENIENT_OPTIONS)
+    listed = F.when(F.size(alone) == 1, alone[0])
+    members = F.when(F.regexp_like(value, F.lit(r"\A\s*\[")), listed).otherwise(F.from_json(value, "map<string,string>", LENIENT_OPTIONS))
+    # a map may hold a name twice here, the last one counting, which map functions would refuse
+    return F.transform(F.map_entries(members), lambda m: F.struct(F.lower(m["key"]).alias("key"), m["value"].alias("value")))
+
+
 def may_hold_string(value: Column, texts: list[str] | tuple[str, ...]) -> Column:
     """Exact pre-test on the raw body: could one of its strings equal one of ``texts``?
 
@@ -62,21 +77,23 @@ def may_hold_string(value: Column, texts: list[str] | tuple[str, ...]) -> Column
     return test | value.contains("\\u")
 
 
-def _spellings(column: str) -> tuple[str, ...]:
-    return next(s for s in TRANSACTION_FIELDS if s[0] == column)[1:]
+def _spellings(column: str, lenient: bool = False) -> tuple[str, ...]:
+    names = next(s for s in TRANSACTION_FIELDS if s[0] == column)[1:]
+    return tuple({n.lower() for n in names}) if lenient else names
 
 
-def last_member(members: Column, column: str) -> Column:
+def last_member(members: Column, column: str, lenient: bool = False) -> Column:
     """Key and value of the last member that names the field, or null."""
-    named = F.filter(F.map_entries(members), lambda m: m["key"].isin(*_spellings(column)))
+    entries = members if lenient else F.map_entries(members)
+    named = F.filter(entries, lambda m: m["key"].isin(*_spellings(column, lenient)))
     return F.try_element_at(named, F.lit(-1))
 
 
-def status_column(value: Column, members: Column) -> Column:
+def status_column(value: Column, members: Column, lenient: bool = False) -> Column:
     """``'null'``, ``'error'`` or ``'ok'`` for a body and its parsed members."""
     bad_amount = F.exists(
-        F.map_entries(members),
-        lambda m: m["key"].isin(*_spellings("req_amt")) & m["value"].isNotNull() & ~m["value"].rlike(_NUMBER),
+        members if lenient else F.map_entries(members),
+        lambda m: m["key"].isin(*_spellings("req_amt", lenient)) & m["value"].isNotNull() & ~m["value"].rlike(_NUMBER),
     )
     return (
         F.when(value.isNull(), F.lit("null"))

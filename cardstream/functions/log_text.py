@@ -2,8 +2,8 @@
 
 The text looks like JSON but is not: names are upper-cased, values are
 inserted without escaping, a null string prints as ``null`` inside its quotes
-and numbers print in Java's shortest round-trip form (``-20.0``, ``1.0E7``),
-which is what Spark's double-to-string cast produces.
+and numbers print as the shortest decimal that reads back as the same double
+(``-20.0``, ``1.0E7``).
 """
 
 from __future__ import annotations
@@ -13,8 +13,24 @@ from pyspark.sql import functions as F
 
 
 def number_text(x: Column) -> Column:
-    """Shortest round-trip decimal of a double; ``null`` for null."""
-    return F.coalesce(x.cast("string"), F.lit("null"))
+    """Shortest decimal that reads back as the same number; ``null`` for null.
+
+    The cast to string finds it but for some numbers with an exponent, which older Java
+    versions write with 16 digits or more (``2.0000000000000003E23``). Their digits are rounded
+    to 15 places, then to 16 and 17, until the number is the same.
+    """
+    text = x.cast("string")
+    digits = F.substring_index(text, "E", 1)
+    power = F.concat(F.lit("E"), F.substring_index(text, "E", -1))
+    # digits such as 9.999999999999999 round up to the next power of ten
+    ten = F.concat(F.when(x < 0, "-1.0E").otherwise("1.0E"), (F.substring_index(text, "E", -1).try_cast("int") + 1).cast("string"))
+    shorter = [F.when(ten.try_cast("double") == x, ten)]
+    for places in (15, 16, 17):
+        rounded = F.round(digits.try_cast("decimal(20,18)"), places - 1).cast("string")
+        tried = F.concat(F.regexp_replace(rounded, r"(\.[0-9]+?)0*$", "$1"), power)
+        shorter.append(F.when((tried.try_cast("double") == x) & (F.abs(rounded.try_cast("double")) < 10), tried))
+    long = text.contains("E") & (F.length(F.regexp_replace(digits, "[-.]", "")) >= 16)
+    return F.coalesce(F.when(long, F.coalesce(*shorter)), text, F.lit("null"))
 
 
 def string_text(s: Column) -> Column:

@@ -1,6 +1,6 @@
 """Named jobs over a folder of tables, each ``(spark, base_dir) -> DataFrame``.
 
-``base_dir`` holds ``txn_feed.parquet``, ``feed_commits.parquet``,
+``base_dir`` holds ``txn_feed.parquet``, ``feed_commits.parquet``, ``feed_batches.parquet``,
 ``window_totals.parquet`` and ``coupon_ledger.parquet``. Every job reads the
 whole tables it needs and returns a lazy DataFrame; nothing is collected.
 """
@@ -15,11 +15,12 @@ from pyspark.sql import functions as F
 from cardstream.functions.event_time import payload_timestamp
 from cardstream.functions.json_codec import may_hold_string
 from cardstream.operators import transactions as tx
-from cardstream.plans import coupons, feed_quality, offsets, state, trips, window_average
+from cardstream.plans import affinity, batches, coupons, feed_quality, offsets, quarantine, state, trips, window_average
 from cardstream.schemas import CAFE, COUPON_GROUP, ECOMMERCE, ENVELOPE_COLUMNS, SUPERMARKETS, WINDOW_GROUP
 from cardstream.sinks import topics
 from cardstream.sources.feed import (
     distinct_messages,
+    read_batches,
     read_commits,
     read_coupon_ledger,
     read_feed,
@@ -39,6 +40,10 @@ def commits(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_commits(spark, table_path(base_dir, "feed_commits"))
 
 
+def read_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    return read_batches(spark, table_path(base_dir, "feed_batches"))
+
+
 def totals(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_window_totals(spark, table_path(base_dir, "window_totals"))
 
@@ -298,6 +303,11 @@ def shopping_trips(spark: SparkSession, base_dir: str) -> DataFrame:
     return trips.shopping_trips(feed(spark, base_dir))
 
 
+def merchant_affinity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Matches and clients of every two merchant categories visited within 45 minutes."""
+    return affinity.merchant_affinity(feed(spark, base_dir))
+
+
 # --- publishing ------------------------------------------------------------
 
 
@@ -340,6 +350,11 @@ def client_skew_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     return feed_quality.client_skew_profile(feed(spark, base_dir))
 
 
+def recover_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rejected messages that pass when they are read more leniently."""
+    return quarantine.recover(quarantine.rejected(feed(spark, base_dir)))
+
+
 # --- consumer progress -----------------------------------------------------
 
 
@@ -393,6 +408,24 @@ def ledger_unmatched_coupons(spark: SparkSession, base_dir: str) -> DataFrame:
     return state.ledger_unmatched_coupons(feed(spark, base_dir), ledger(spark, base_dir))
 
 
+def backfill_missed_coupons(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Coupons earned before the coupon job's last stop that were never issued."""
+    return state.missed_coupons(feed(spark, base_dir), commits(spark, base_dir), ledger(spark, base_dir))
+
+
+# --- what continuous runs knew ----------------------------------------------
+
+
+def window_average_watermark_gap(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Windows whose average depends on how lateness is judged: per partition, or by one watermark."""
+    return batches.window_average_watermark_gap(feed(spark, base_dir), read_history(spark, base_dir))
+
+
+def coupon_state_size(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Debits that the continuous coupon job holds per client and hour."""
+    return batches.coupon_state_size(feed(spark, base_dir), read_history(spark, base_dir))
+
+
 # --- streaming -------------------------------------------------------------
 
 

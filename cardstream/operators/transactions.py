@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardstream.functions.json_codec import last_member, parse_members, status_column
+from cardstream.functions.json_codec import last_member, parse_members, parse_members_leniently, status_column
 from cardstream.schemas import (
     CAFE,
     DECODED_COLUMNS,
@@ -23,10 +23,11 @@ from cardstream.schemas import (
 ENVELOPE_KEEP = ["msg_partition", "msg_offset", "msg_key", "msg_ts"]
 
 
-def decode(feed: DataFrame, keep: Sequence[str] = ENVELOPE_KEEP, with_names: bool = False) -> DataFrame:
+def decode(feed: DataFrame, keep: Sequence[str] = ENVELOPE_KEEP, with_names: bool = False, lenient: bool = False) -> DataFrame:
     """Decode each message body: ``status`` plus the four transaction fields.
 
     ``with_names`` adds ``<field>__name``, the spelling that supplied each field.
+    ``lenient`` also reads single quotes, an object alone in a list, and member names in any case.
 
     The body is parsed exactly once per row: the parsed map comes out of a
     one-row ``explode``, a generator that the optimizer cannot inline into
@@ -37,9 +38,10 @@ def decode(feed: DataFrame, keep: Sequence[str] = ENVELOPE_KEEP, with_names: boo
     parsed = feed.select(
         *[F.col(c) for c in keep if c != "msg_value"],
         value,
-        F.explode(F.array(parse_members(value))).alias("__members"),
+        F.explode(F.array(parse_members_leniently(value) if lenient else parse_members(value))).alias("__members"),
     )
-    read = F.struct(status_column(value, members).alias("status"), *[last_member(members, c).alias(c) for c in DECODED_COLUMNS])
+    fields = [last_member(members, c, lenient).alias(c) for c in DECODED_COLUMNS]
+    read = F.struct(status_column(value, members, lenient).alias("status"), *fields)
     staged = parsed.select(*[F.col(c) for c in keep], F.explode(F.array(read)).alias("__read"))
     ok = F.col("__read.status") == "ok"
 

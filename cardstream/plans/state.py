@@ -113,8 +113,15 @@ def resume_window_totals(
 
 
 def new_coupons_since_commit(feed: DataFrame, commits: DataFrame, group: str = COUPON_GROUP) -> DataFrame:
-    """Coupon pairs in which at least one message lies at or after its resume point."""
-    pairs = coupons.coupon_correlation(feed)
+    """Coupon pairs in which at least one message lies at or after its resume point.
+
+    Only messages within the gap of the new ones' record times are read again, so the cost
+    does not grow with the history.
+    """
+    new = after_resume_point(feed.select("msg_partition", "msg_offset", "msg_ts"), commits, group)
+    gap = F.expr(f"INTERVAL {PAIR_GAP_SECONDS} SECONDS")
+    first, last = new.agg(F.min("msg_ts") - gap, F.max("msg_ts") + gap).first()
+    pairs = coupons.coupon_correlation(feed.where(F.col("msg_ts").between(F.lit(first).cast("timestamp"), F.lit(last).cast("timestamp"))))
     points = resume_points(commits, group)
     s = points.select(F.col("msg_partition").alias("supermarket_partition"), F.col("resume_offset").alias("__s"))
     c = points.select(F.col("msg_partition").alias("cafe_partition"), F.col("resume_offset").alias("__c"))
@@ -136,6 +143,17 @@ def fresh_coupons(feed: DataFrame, commits: DataFrame, ledger: DataFrame, issued
     )
 
 
+def missed_coupons(feed: DataFrame, commits: DataFrame, ledger: DataFrame, group: str = COUPON_GROUP) -> DataFrame:
+    """Pairs of messages that the group had processed before it stopped, but that the ledger lacks.
+
+    In a partition without a commit nothing was processed. Only processed messages are decoded and paired.
+    """
+    points = broadcast_if_small(resume_points(commits, group))
+    processed = feed.join(points, "msg_partition").where(F.col("msg_offset") < F.col("resume_offset")).drop("resume_offset")
+    pairs = coupons.coupon_correlation(processed).join(ledger.select(*PAIR_ID).distinct(), PAIR_ID, "left_anti")
+    return pairs.select(F.col("pin_key").alias("msg_key"), *[c for c in LEDGER_COLUMNS if c not in ("msg_key", "issued_ts")])
+
+
 def coupon_ledger_upsert(feed: DataFrame, commits: DataFrame, ledger: DataFrame, issued_ts, group: str = COUPON_GROUP) -> DataFrame:
     """The reduced ledger plus new coupons not yet issued (ledger rows win)."""
     current = compact_coupon_ledger(ledger).drop("issues")
@@ -147,10 +165,12 @@ def ledger_unmatched_coupons(feed: DataFrame, ledger: DataFrame, gap_seconds: in
 
     Each coupon's two source messages are looked up by their coordinates and
     the pairing rule is re-checked on them, instead of re-running the whole
-    pairing over the feed.
+    pairing over the feed. Only messages that the ledger names are decoded.
     """
     book = compact_coupon_ledger(ledger).select("msg_key", *PAIR_ID, "issued_ts")
-    msgs = distinct_messages(decode(feed, ["msg_partition", "msg_offset", "msg_ts"]))
+    source = lambda side: ledger.select(F.col(f"{side}_partition").alias("msg_partition"), F.col(f"{side}_offset").alias("msg_offset"))
+    named = feed.join(source("supermarket").union(source("cafe")), ["msg_partition", "msg_offset"], "left_semi")
+    msgs = distinct_messages(decode(named, ["msg_partition", "msg_offset", "msg_ts"]))
 
     def side(prefix: str) -> DataFrame:
         return msgs.select(

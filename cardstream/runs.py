@@ -19,13 +19,15 @@ from pyspark.sql import functions as F
 
 from cardstream.functions.event_time import payload_timestamp
 from cardstream.operators.transactions import decode, enforce_valid, with_reject_reason
-from cardstream.plans import coupons, state, window_average
+from cardstream.plans import coupons, quarantine, state, window_average
 from cardstream.plans.offsets import resume_offsets
 from cardstream.schemas import (
     ANALYTICS_TOPIC,
     COUPON_GROUP,
     COUPONS_TOPIC,
+    DECODED_COLUMNS,
     ENVELOPE_COLUMNS,
+    MESSAGE_ID,
     PIN_MASK,
     WINDOW_GROUP,
 )
@@ -258,3 +260,43 @@ def run_coupon_ledger_upsert(
     fresh.write.mode("append").parquet(ledger_path)
     new_commits.write.mode("append").parquet(commits_path)
     return upserted
+
+
+def run_quarantine_recovery(spark: SparkSession, quarantine_path: str, transactions_path: str, rest_path: str) -> DataFrame:
+    """Read a quarantine more leniently: what passes now goes to the typed transactions, the rest to ``rest_path``.
+
+    A message that the transactions already have is not added again, so a repeated run changes
+    nothing. Returns the recovered messages.
+    """
+    held = spark.read.parquet(quarantine_path)
+    found = _materialize(spark, quarantine.recover(held))
+    rows = found.select(*MESSAGE_ID, "msg_key", "msg_ts", *DECODED_COLUMNS)
+    stored = spark.read.schema(rows.select(*MESSAGE_ID).schema).parquet(transactions_path)
+    rows.join(stored, MESSAGE_ID, "left_anti").write.mode("append").partitionBy("msg_partition").parquet(transactions_path)
+    topics.write_table(held.join(found.select(*MESSAGE_ID), MESSAGE_ID, "left_anti"), rest_path)
+    return found
+
+
+def run_coupon_backfill(
+    spark: SparkSession,
+    feed_path: str,
+    commits_path: str,
+    ledger_path: str,
+    out_dir: str,
+    group: str = COUPON_GROUP,
+    run_ts=None,
+) -> DataFrame:
+    """Publish the coupons that were earned but never issued, then enter them in the ledger.
+
+    A run that stops in between publishes them again; once they are in the ledger, later runs find none.
+    Returns the coupons issued.
+    """
+    run_ts = run_ts or _now()
+    ledger = read_coupon_ledger(spark, ledger_path)
+    # the ledger that they are sought in changes below
+    missed = _materialize(spark, state.missed_coupons(read_feed(spark, feed_path), read_commits(spark, commits_path), ledger, group))
+    messages = topics.coupon_messages(missed.withColumnRenamed("msg_key", "pin_key"))
+    topics.write_topic(messages, os.path.join(out_dir, COUPONS_TOPIC, f"run={run_ts:%Y%m%dT%H%M%S}"), COUPONS_TOPIC)
+    entries = missed.withColumn("issued_ts", F.lit(run_ts).cast("timestamp"))
+    entries.select(*[f.name for f in ledger.schema.fields]).write.mode("append").parquet(ledger_path)
+    return missed

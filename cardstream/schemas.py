@@ -34,6 +34,15 @@ COMMITS = T.StructType(
     ]
 )
 
+# How far each batch of a continuous run had read.
+BATCHES = T.StructType(
+    [
+        T.StructField("batch_ts", T.TimestampType()),
+        T.StructField("msg_partition", T.IntegerType()),
+        T.StructField("next_offset", T.LongType()),
+    ]
+)
+
 # Appended revisions of per-client window totals (state of the windowed job).
 WINDOW_TOTALS = T.StructType(
     [

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardstream.schemas import (
+    BATCHES,
     COMMITS,
     COUPON_LEDGER,
     ENVELOPE,
@@ -44,6 +45,10 @@ def read_commits(spark: SparkSession, path: str) -> DataFrame:
     return _read(spark, path, COMMITS)
 
 
+def read_batches(spark: SparkSession, path: str) -> DataFrame:
+    return _read(spark, path, BATCHES)
+
+
 def read_window_totals(spark: SparkSession, path: str) -> DataFrame:
     return _read(spark, path, WINDOW_TOTALS)
 

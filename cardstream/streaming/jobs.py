@@ -122,7 +122,12 @@ def coupon_pairs_stream(
     gap_seconds: int = PAIR_GAP_SECONDS,
     retention_seconds: int = JOIN_RETENTION_SECONDS,
 ) -> DataFrame:
-    """Stream-stream interval join of supermarket and cafe debits (append mode)."""
+    """Stream-stream interval join of supermarket and cafe debits (append mode).
+
+    Debits meet by client and by stretches of time as long as the gap, the supermarket
+    ones in the neighbouring stretches too. So what is held of a busy client's day is
+    spread over tasks.
+    """
     delay = int(retention_seconds) - int(gap_seconds)
     routed = routed_debits(stream).withWatermark("msg_ts", f"{delay} seconds")
     routed = routed.dropDuplicatesWithinWatermark(["msg_partition", "msg_offset"])
@@ -139,13 +144,17 @@ def coupon_pairs_stream(
         )
 
     l, r = side(s, "supermarket_"), side(c, "cafe_")
+    stretch = lambda ts: F.floor(F.unix_micros(ts) / (int(gap_seconds) * 1_000_000))
+    l = l.withColumn("stretch", F.explode(F.sequence(stretch("supermarket_ts") - 1, stretch("supermarket_ts") + 1)))
+    r = r.withColumn("cafe_stretch", stretch("cafe_ts"))
     gap = F.expr(f"INTERVAL {int(gap_seconds)} SECONDS")
     cond = (
         (F.col("supermarket_pin") == F.col("cafe_pin"))
+        & (F.col("stretch") == F.col("cafe_stretch"))
         & (F.col("cafe_ts") >= F.col("supermarket_ts") - gap)
         & (F.col("cafe_ts") <= F.col("supermarket_ts") + gap)
     )
-    joined = l.join(r, cond, "inner").withColumnRenamed("supermarket_pin", "pin_key").drop("cafe_pin")
+    joined = l.join(r, cond, "inner").withColumnRenamed("supermarket_pin", "pin_key").drop("cafe_pin", "stretch", "cafe_stretch")
     return project_pair(joined)
 
 

@@ -20,7 +20,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardstream.operators.interval_join import interval_join
@@ -64,7 +64,7 @@ class _Tables:
         path, writer = os.path.join(self.folder, name, f"batch_id={self.batch_id}"), rows
         if by_day_of:
             # a day's rows of a batch in few files
-            writer = rows.withColumn("day", F.to_date(by_day_of)).repartition("day", F.pmod(F.xxhash64("pin_key"), F.lit(8)))
+            writer = rows.withColumn("day", _day(by_day_of)).repartition("day", F.pmod(F.xxhash64("pin_key"), F.lit(8)))
         out = writer.write.mode("overwrite")
         (out.partitionBy("day") if by_day_of else out).parquet(path)
         return self.spark.read.schema(schema).parquet(path)
@@ -75,7 +75,12 @@ class _Tables:
         if not _exists(self.spark, path):
             return self.spark.createDataFrame([], f"{schema}, batch_id int, day date")
         rows = self.spark.read.schema(f"{schema}, batch_id int, day date").parquet(path).where(F.col("batch_id") < self.batch_id)
-        return rows if first_ts is None else rows.where(F.col("day").between(F.to_date(F.lit(first_ts)), F.to_date(F.lit(last_ts))))
+        return rows if first_ts is None else rows.where(F.col("day").between(_day(F.lit(first_ts)), _day(F.lit(last_ts))))
+
+
+def _day(ts) -> Column:
+    """The day in UTC, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / 86400).cast("int"))
 
 
 def _bounds(rows: DataFrame, ts: str, margin_seconds: int = 0) -> tuple:

@@ -39,7 +39,7 @@ def checkpoint_root(spark: SparkSession) -> str:
 # Version of the streaming plans' state layout. A checkpoint can only be
 # resumed by the plan that wrote it, so a change to a stateful plan bumps this
 # and starts its checkpoints afresh.
-PLAN_VERSION = 2
+PLAN_VERSION = 3
 
 
 def job_folder(spark: SparkSession, job: str, source: str) -> str:
