@@ -12,7 +12,7 @@ from __future__ import annotations
 import re
 from bisect import bisect_left
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -41,7 +41,7 @@ _UNIT = re.compile(rf"""["'(\[{{<]*{_GROUP}(?:\x20(?:[A-Z]{{4}}\x20)?{_GROUP})+(
 #: Longest identifier, and how far around it its context is read.
 _LONGEST, _AROUND = 64, 200
 
-SCAN = "base array<struct<kind: string, start: int, end: int>>, others array<struct<start: int, end: int, value: string, patterns: array<string>>>"
+SCAN = "base array<struct<kind: string, start: int, end: int>>, others array<struct<value: string, patterns: array<string>, known: boolean>>"
 
 
 def luhn(digits: str) -> bool:
@@ -110,7 +110,8 @@ def scan_text(text: str) -> tuple[list[dict], list[dict]]:
         for s, e in units(text, near, left, min(right, len(text))):
             if e > start and s < end and 5 <= e - s <= _LONGEST and len(_DIGIT.findall(text, s, e)) >= 5:
                 others.add((s, e))
-    return [{"kind": k, "start": s, "end": e} for k, s, e in base], [{"start": s, "end": e, "value": text[s:e], "patterns": _patterns(text, s, e)} for s, e in sorted(others)]
+    known = set(taken)
+    return [{"kind": k, "start": s, "end": e} for k, s, e in base], [{"value": text[s:e], "patterns": _patterns(text, s, e), "known": (s, e) in known} for s, e in sorted(others)]
 
 
 class Slots:
@@ -145,18 +146,18 @@ class Slots:
 
 
 def scan(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """(id, text_hash, base, others) per row; positions count characters, ends are exclusive."""
+    """(id, base, others) per row; positions count characters, ends are exclusive."""
 
     def each(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             rows = [scan_text(t or "") for t in batch.column("text").to_pylist()]
             found = [pa.array([r[i] for r in rows], kind) for i, kind in enumerate(kinds)]
-            yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("text_hash"), *found], ["id", "text_hash", "base", "others"])
+            yield pa.RecordBatch.from_arrays([batch.column("id"), *found], ["id", "base", "others"])
 
     span = [("start", pa.int32()), ("end", pa.int32())]
-    kinds = pa.list_(pa.struct([("kind", pa.string()), *span])), pa.list_(pa.struct([*span, ("value", pa.string()), ("patterns", pa.list_(pa.string()))]))
-    rows = docs.select(F.col(id_column).alias("id"), F.xxhash64(text_column).alias("text_hash"), F.col(text_column).alias("text"))
-    return rows.mapInArrow(each, f"id {rows.schema['id'].dataType.simpleString()}, text_hash long, {SCAN}")
+    kinds = pa.list_(pa.struct([("kind", pa.string()), *span])), pa.list_(pa.struct([("value", pa.string()), ("patterns", pa.list_(pa.string())), ("known", pa.bool_())]))
+    rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
+    return rows.mapInArrow(each, f"id {rows.schema['id'].dataType.simpleString()}, {SCAN}")
 
 
 def _fillers(texts: DataFrame, known: dict[str, float], min_confidence: float) -> DataFrame:
@@ -190,8 +191,7 @@ def trusted_patterns(texts: DataFrame, scanned: DataFrame, rounds: int = ROUNDS,
     score of all that stands in its place and each value by the mean of its trusted
     patterns, of which it needs two; seeds keep the score 1.
     """
-    seed = F.exists("base", lambda b: (b["start"] == F.col("other.start")) & (b["end"] == F.col("other.end")))
-    mentions = scanned.select("base", F.explode("others").alias("other")).select(F.explode("other.patterns").alias("pattern"), F.col("other.value").alias("value"), seed.cast("double").alias("score"))
+    mentions = scanned.select(F.explode("others").alias("other")).select(F.explode("other.patterns").alias("pattern"), F.col("other.value").alias("value"), F.col("other.known").cast("double").alias("score"))
     edges = saved(mentions.groupBy("pattern", "value").agg(F.max("score").alias("score")), "contexts")
     scored, trusted = edges, []
     for i in range(rounds):
@@ -215,43 +215,62 @@ def trusted_patterns(texts: DataFrame, scanned: DataFrame, rounds: int = ROUNDS,
     return trusted
 
 
+def _finder(docs: DataFrame, id_column: str, text_column: str) -> Callable[[], Callable[[str | None], list[tuple[str, int, int]]]]:
+    """Learns the patterns of ``docs``; what it returns makes, in a task, a function from texts to spans by kind and start."""
+    learned = trusted_patterns(docs.select(F.col(text_column).alias("text")), saved(scan(docs, id_column, text_column), "scanned"))
+    trusted = docs.sparkSession.sparkContext.broadcast(learned)
+
+    def finder() -> Callable[[str | None], list[tuple[str, int, int]]]:
+        slots = Slots(trusted.value)
+
+        def spans(text: str | None) -> list[tuple[str, int, int]]:
+            base = formats(text or "")[0]
+            taken = {(s, e) for _, s, e in base}
+            return base + [("context", s, e) for s, e, pointing, _ in slots.find(text or "") if len(pointing) > 1 and (s, e) not in taken]
+
+        return spans
+
+    return finder
+
+
 def find_personal_data(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """(id, text_hash, spans) per row of ``docs``, spans as an array of (kind, start, end) by kind and start.
+    """(id, spans) per row of ``docs``, spans as an array of (kind, start, end) by kind and start.
 
     Kinds are email, ip, card and phone, then ``context`` for whatever else
     at least two trusted patterns point at. Null and empty texts have no spans.
     Repeated rows each get theirs.
     """
-    rows = docs.select(F.col(id_column).alias("id"), F.xxhash64(text_column).alias("text_hash"), F.col(text_column).alias("text"))
-    trusted = docs.sparkSession.sparkContext.broadcast(trusted_patterns(rows.select("text"), saved(scan(docs, id_column, text_column), "scanned")))
+    finder = _finder(docs, id_column, text_column)
     kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
 
     def each(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        slots = Slots(trusted.value)
+        spans = finder()
         for batch in slices(batches):
-            spans = []
-            for text in batch.column("text").to_pylist():
-                base = formats(text or "")[0]
-                taken = {(s, e) for _, s, e in base}
-                more = [("context", s, e) for s, e, pointing, _ in slots.find(text or "") if len(pointing) > 1 and (s, e) not in taken]
-                spans.append([{"kind": k, "start": s, "end": e} for k, s, e in base + more])
-            yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("text_hash"), pa.array(spans, kind)], ["id", "text_hash", "spans"])
+            found = [[{"kind": k, "start": s, "end": e} for k, s, e in spans(text)] for text in batch.column("text").to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(found, kind)], ["id", "spans"])
+
+    rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
+    return rows.mapInArrow(each, f"id {rows.schema['id'].dataType.simpleString()}, spans array<struct<kind: string, start: int, end: int>>")
+
 
-    return rows.mapInArrow(each, f"id {rows.schema['id'].dataType.simpleString()}, text_hash long, spans array<struct<kind: string, start: int, end: int>>")
+def masked(text: str, spans: list[tuple[str, int, int]]) -> str:
+    """The text with each span replaced by its kind in angle brackets; overlapping spans become one, named after the first."""
+    out, at = [], 0
+    for kind, start, end in sorted(spans, key=lambda s: (s[1], -s[2])):
+        if start >= at:
+            out += [text[at:start], f"<{kind}>"]
+        at = max(at, end)
+    return "".join([*out, text[at:]])
 
 
 def redact(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """``docs`` with each span of personal data in the texts replaced by its kind in angle brackets; overlapping spans become one."""
-    found = find_personal_data(docs, id_column, text_column).filter(F.size("spans") > 0).distinct()
-    found = found.select(F.col("id").alias("_id"), F.col("text_hash").alias("_hash"), F.col("spans").alias("_spans"))
-    rows = docs.join(found, docs[id_column].eqNullSafe(found["_id"]) & (F.xxhash64(docs[text_column]) == found["_hash"]), "left")
-
-    # spans in order of start; the state is the text so far and the next position to copy
-    ordered = "array_sort(_spans, (a, b) -> case when a.start < b.start then -1 when a.start > b.start then 1 else b.end - a.end end)"
-    step = (
-        "case when s.end <= done.at then done when s.start < done.at then named_struct('at', s.end, 'out', done.out)"
-        f" else named_struct('at', s.end, 'out', concat(done.out, substring(`{text_column}`, done.at + 1, s.start - done.at), '<', s.kind, '>')) end"
-    )
-    text = F.expr(f"aggregate({ordered}, named_struct('at', 0, 'out', ''), (done, s) -> {step}, done -> concat(done.out, substring(`{text_column}`, done.at + 1)))")
-    clean = F.when(F.col("_spans").isNull(), F.col(text_column)).otherwise(text)
-    return rows.select(*[clean.alias(c) if c == text_column else docs[c] for c in docs.columns])
+    """``docs`` with the personal data in the texts masked, in the pass that finds it. All else stays."""
+    finder, place = _finder(docs, id_column, text_column), docs.columns.index(text_column)
+
+    def each(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        spans = finder()
+        for batch in slices(batches, text_column):
+            texts = [text and masked(text, spans(text)) for text in batch.column(place).to_pylist()]
+            yield batch.set_column(place, batch.schema.field(place), pa.array(texts, batch.schema.field(place).type))
+
+    return docs.mapInArrow(each, docs.schema)

@@ -185,6 +185,8 @@ def one_of_each_group(docs: DataFrame, id_column: str = "doc_id", text_column: s
     groups = saved(near_duplicates(docs, id_column, text_column, shingle_words, max_bits), "groups")
     kept = groups.filter(F.col("id").eqNullSafe(F.col("component_id"))).select(F.col("id").alias("_kept"), F.col("text_hash").alias("_hash"), F.col("root").alias("_root"))
     kept = kept.withColumn("_rows", F.count("*").over(Window.partitionBy("_kept", "_root"))).distinct()
-    rows = docs.join(kept, docs[id_column].eqNullSafe(kept["_kept"]) & (F.xxhash64(docs[text_column]) == kept["_hash"]))
+    # the rows travel whole, so that their columns may have any names
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.col(id_column).alias("_id"), F.xxhash64(text_column).alias("_text"))
+    rows = rows.join(kept, F.col("_id").eqNullSafe(F.col("_kept")) & (F.col("_text") == F.col("_hash")))
     alone = F.col("_kept").isNull() | (F.col("_rows") == 1)
-    return rows.filter(alone).union(rows.filter(~alone).dropDuplicates(["_kept", "_root"])).drop("_kept", "_hash", "_root", "_rows")
+    return rows.filter(alone).union(rows.filter(~alone).dropDuplicates(["_kept", "_root"])).select("row.*")

@@ -146,3 +146,12 @@ def test_formats_equal_plain_search():
         text = "".join(rng.choices(parts, k=rng.randint(1, 8)))
         want = [(kind, *m.span()) for kind, p in PLAIN.items() for m in re.finditer(p, text) if _valid(kind, m[0])]
         assert pii.formats(text)[0] == want, text
+
+
+def test_a_text_with_many_addresses(spark):
+    # the addresses are made up for the test
+    text = " ".join(f"user{i}@example.org" for i in range(100_000))
+    df = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    found = pii.redact(df)
+    assert found.first().text == " ".join(["<email>"] * 100_000)
+    assert "Join" not in found._jdf.queryExecution().executedPlan().toString()

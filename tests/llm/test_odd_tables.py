@@ -26,7 +26,7 @@ SCHEMA = "doc_id long, text string, score double, ids string, label int"
 @pytest.fixture(params=["odd", "empty"])
 def docs(spark, request):
     df = spark.createDataFrame(ROWS if request.param == "odd" else [], SCHEMA)
-    for name in ("spans", "start", "fingerprint", "component_id", "n_tokens", "leaks", "value", "kept", "id", "key", "a", "b"):
+    for name in ("spans", "start", "fingerprint", "component_id", "n_tokens", "leaks", "value", "kept", "id", "key", "a", "b", "_hash", "_spans", "_kept", "_root", "_rows"):
         df = df.withColumn(name, F.lit("taken"))
     return df
 
