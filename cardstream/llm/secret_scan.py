@@ -6,8 +6,9 @@ its characters, and if it was drawn at random from that alphabet, its character
 even (chi-squared), it changes often between the alphabet's halves (runs), and neighbours
 don't depend on each other (serial correlation). Letters alone must also lack the pairs that
 words are made of. Tokens that the combined tests reject are
-ordinary names. The Benjamini-Hochberg procedure sets the level of rejection from all tokens
-of similar length, and rejects more readily where short tokens give the tests little to see. Tokens without digits,
+ordinary names. How much is rejected follows from all tokens of similar length: at least what the
+Benjamini-Hochberg procedure rejects, more readily where short tokens give the tests little to see, and
+as much more as it takes until few of the reported tokens can be ordinary ones. Tokens without digits,
 most of them words, have levels of their own.
 """
 
@@ -15,6 +16,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -37,8 +39,10 @@ FORMATS = (
     Format("access", r"AKIA[A-Z0-9]{14,}", 0, 18),
     Format("hex", r"[0-9a-f]{16,}", 0, 16),
 )
-#: A token of 16 characters or more.
-TOKENS = Format("random", r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}", 0, 16)
+#: Takes the place of characters that a format covers. It is no character of Unicode.
+_COVERED = "\uffff"
+#: A token of 16 characters or more that no format touches.
+TOKENS = Format("random", rf"(?<![A-Za-z0-9+/_{_COVERED}-])[A-Za-z0-9+/_-]{{16,}}+(?!{_COVERED})", 0, 16)
 
 #: Letters by how common they are in words. In this order the runs and the serial correlation tell
 #: words, which keep to its first half, from random letters.
@@ -61,26 +65,57 @@ ALPHABETS = (
 )
 #: Share of truly random tokens that may be among the rejected, by least length; first for tokens with a digit, then for those without.
 LEVELS = ((16, 0.3), (24, 0.1), (40, 0.01), (16, 0.05), (24, 0.03), (40, 0.01))
-_BINS = 1000
+#: Share of ordinary tokens among the reported ones up to which no more are rejected.
+ORDINARY = 0.05
+#: Chances that random tokens stay below, and the share of them that does, as measured for all alphabets and lengths.
+_CHANCES, _SHARES = (0, 0.001, 0.016, 0.045, 0.16, 0.37, 0.58, 0.725, 1), (0, 0.01, 0.05, 0.1, 0.25, 0.5, 0.75, 0.9, 1)
+_MEDIAN = 0.37
+#: Bins of chances per factor of ten, and matches that are placed together.
+_BINS, _TOGETHER = 50, 200
 
 
-def matches(text: Column, form: Format) -> Column:
-    """Leftmost, non-overlapping matches as an array of (start, end, value), counted in characters; matches too short are dropped."""
+_SPANS = "array<struct<start: int, end: int, value: string>>"
+
+
+def _found(text: Column, form: Format) -> Column:
+    """All matches in order: what lies before each, the match, and what its group holds."""
     pattern = F.lit(form.pattern)
-    found = F.arrays_zip(F.split(text, form.pattern, -1).alias("between"), F.regexp_extract_all(text, pattern, 0).alias("hit"), F.regexp_extract_all(text, pattern, form.group).alias("value"))
+    return F.arrays_zip(F.split(text, form.pattern, -1).alias("between"), F.regexp_extract_all(text, pattern, 0).alias("hit"), F.regexp_extract_all(text, pattern, form.group).alias("value"))
+
+
+def matches(text: Column, form: Format) -> Column:
+    """Leftmost, non-overlapping matches as an array of (start, end, value), counted in characters; matches too short are dropped.
+
+    Positions add up the lengths before them. A list grows by copying, so matches are placed some hundred
+    at a time and these lists joined at the end.
+    """
     # the last piece between matches has no match after it
-    hits = F.filter(found, lambda m: m["hit"].isNotNull())
-    spans = F.aggregate(
-        hits,
-        F.expr("named_struct('at', 0, 'spans', cast(array() as array<struct<start: int, end: int, value: string>>))"),
-        lambda done, m: F.struct(
-            (done["at"] + F.length(m["between"]) + F.length(m["hit"])).alias("at"),
-            F.concat(done["spans"], F.array(F.struct((done["at"] + F.length(m["between"])).alias("start"), (done["at"] + F.length(m["between"]) + F.length(m["hit"])).alias("end"), m["value"].alias("value")))).alias("spans"),
-        ),
-        lambda done: done["spans"],
-    )
-    none = F.expr("cast(array() as array<struct<start: int, end: int, value: string>>)")
-    return F.when(text.rlike(form.pattern), F.filter(spans, lambda s: F.length(s["value"]) >= form.least)).otherwise(none)
+    hits = F.filter(_found(text, form), lambda m: m["hit"].isNotNull())
+
+    def place(done: Column, m: Column) -> Column:
+        start = done["at"] + F.length(m["between"])
+        end = start + F.length(m["hit"])
+        return F.struct(end.alias("at"), F.concat(done["spans"], F.array(F.struct(start.alias("start"), end.alias("end"), m["value"].alias("value")))).alias("spans"))
+
+    def place_some(hits: Column) -> Column:
+        def some(done: Column, i: Column) -> Column:
+            start = F.struct(done["at"].alias("at"), F.expr(f"cast(array() as {_SPANS})").alias("spans"))
+            join = lambda placed: F.struct(placed["at"].alias("at"), F.concat(done["spans"], F.array(placed["spans"])).alias("spans"))
+            return F.aggregate(F.slice(hits, i * _TOGETHER + 1, F.lit(_TOGETHER)), start, place, join)
+
+        none = F.expr(f"named_struct('at', 0, 'spans', cast(array() as array<{_SPANS}>))")
+        return F.aggregate(F.sequence(F.lit(0), F.floor((F.size(hits) - 1) / _TOGETHER).cast("int")), none, some, lambda done: F.flatten(done["spans"]))
+
+    # a list of one, so that the matches are computed once
+    spans = F.flatten(F.transform(F.array(hits), place_some))
+    return F.when(text.rlike(form.pattern), F.filter(spans, lambda s: F.length(s["value"]) >= form.least)).otherwise(F.expr(f"cast(array() as {_SPANS})"))
+
+
+def uncovered(text: Column, form: Format) -> Column:
+    """The text with each match covered, all else in its place."""
+    cover = lambda m: F.when(F.length(m["value"]) >= form.least, F.repeat(F.lit(_COVERED), F.length(m["hit"]))).otherwise(m["hit"])
+    pieces = F.transform(_found(text, form), lambda m: F.concat(m["between"], F.coalesce(cover(m), F.lit(""))))
+    return F.when(text.rlike(form.pattern), F.array_join(pieces, "")).otherwise(text)
 
 
 def _normal_tail(z: Column) -> Column:
@@ -121,25 +156,36 @@ def _class(token: Column) -> Column:
     return sum((F.length(token) >= least).cast("int") for least, _ in LEVELS[1:half]) + F.when(token.rlike("[0-9]"), 0).otherwise(half)
 
 
+def _cut(counts: dict[int, int], level: float) -> float:
+    """The chance up to which tokens are rejected, from how many there are in each bin."""
+    upper = lambda b: 10 ** ((b + 1) / _BINS)
+    total, seen, cut, after = sum(counts.values()), 0, 0.0, {}
+    for b in sorted(counts):
+        seen += counts[b]
+        after[upper(b)] = total - seen
+        if upper(b) <= level * seen / total:
+            cut = upper(b)
+    # half of all random tokens lie above the median, where hardly any others do
+    random = 2 * sum(n for b, n in counts.items() if upper(b) > _MEDIAN)
+    for edge, reported in after.items():
+        # beyond what may be chance
+        ordinary = reported - random * (1 - float(np.interp(edge, _CHANCES, _SHARES))) - 3 * random**0.5
+        if edge > cut and edge <= _MEDIAN and ordinary > ORDINARY * reported:
+            cut = edge
+    return cut
+
+
 def rejection_levels(chances: DataFrame) -> list[float]:
-    """For each class of LEVELS, the chance up to which tokens are rejected as not random (Benjamini-Hochberg).
+    """For each class of LEVELS, the chance up to which tokens are rejected as not random.
 
-    ``chances(class, chance)`` has one row per token. Only counts per class and
-    thousandth leave the executors.
+    ``chances(class, chance)`` has one row per token. Only counts per class and bin leave the executors.
     """
-    binned = chances.groupBy("class", F.least(F.floor(F.col("chance") * _BINS), F.lit(_BINS - 1)).alias("bin")).count()
+    # far below any level all chances are alike
+    bin_of = F.floor(_BINS * F.log10(F.greatest("chance", F.lit(1e-20)))).cast("int")
     counts: list[dict[int, int]] = [{} for _ in LEVELS]
-    for row in binned.collect():
+    for row in chances.groupBy("class", bin_of.alias("bin")).count().collect():
         counts[row["class"]][row["bin"]] = row["count"]
-    levels = []
-    for (_, level), own in zip(LEVELS, counts, strict=True):
-        total, seen, cut = sum(own.values()), 0, 0.0
-        for b in sorted(own):
-            seen += own[b]
-            if (b + 1) / _BINS <= level * seen / total:
-                cut = (b + 1) / _BINS
-        levels.append(cut)
-    return levels
+    return [_cut(own, level) for (_, level), own in zip(LEVELS, counts, strict=True)]
 
 
 def _ranked(spans: Column, rank: int, kind: str) -> Column:
@@ -161,9 +207,10 @@ def find_secrets(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     text = F.coalesce(F.col("text"), F.lit(""))
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     base = [_ranked(matches(text, f), i, f.kind) for i, f in enumerate(FORMATS)]
-    found = _once(rows, F.array_sort(F.concat(*base)).alias("base"), matches(text, TOKENS).alias("tokens"))
-    free = F.filter("tokens", lambda t: ~F.exists("base", lambda b: (b["start"] < t["end"]) & (t["start"] < b["end"])))
-    found = _once(found, F.col("base"), free.alias("tokens"))
+    found = _once(rows, F.array_sort(F.concat(*base)).alias("base"), text.alias("text"))
+    for form in FORMATS:
+        found = _once(found, F.col("base"), uncovered(F.col("text"), form).alias("text"))
+    found = _once(found, F.col("base"), matches(F.col("text"), TOKENS).alias("tokens"))
     tested = F.transform("tokens", lambda t: F.struct(t["start"].alias("start"), t["end"].alias("end"), _class(t["value"]).alias("class"), randomness(t["value"]).alias("chance")))
     found = saved(found.select("id", "base", F.when(F.size("tokens") > 0, tested).alias("tokens")), "secrets")
     each = found.select(F.explode("tokens").alias("t")).select("t.class", "t.chance")
