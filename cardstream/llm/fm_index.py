@@ -53,11 +53,17 @@ class Index:
         self.smaller = np.concatenate(([0], np.cumsum(np.bincount(text, minlength=largest + 1))))
         self.preceding = WaveletMatrix(text[self.suffixes - 1], largest)
 
-    def search(self, text: np.ndarray, starts: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-        """Backward search for ``text[s : s + length]`` for each start: the first suffix that begins with it, and the one after the last."""
-        low, high = np.zeros(len(starts), np.int64), np.full(len(starts), len(self.suffixes))
+    def search(self, text: np.ndarray, starts: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Backward search for ``text[s : s + length]`` for each start, all of which the index has.
+
+        Returns which of them occur more than once, the first suffix that begins with each, and the
+        one after the last. A search ends as soon as a single suffix is left.
+        """
+        at, low, high = np.arange(len(starts)), np.zeros(len(starts), np.int64), np.full(len(starts), len(self.suffixes))
         for i in range(length - 1, -1, -1):
-            symbols = text[starts + i]
+            symbols = text[starts[at] + i]
             low = self.smaller[symbols] + self.preceding.rank(symbols, low)
             high = self.smaller[symbols] + self.preceding.rank(symbols, high)
-        return low, high
+            several = high - low > 1
+            at, low, high = at[several], low[several], high[several]
+        return at, low, high

@@ -139,15 +139,17 @@ def _earliest(table: pa.Table, path: str) -> int:
     text = np.insert(symbols, ends, 0)  # a separator after each stretch
     starts = ends - lengths + np.arange(len(ends))
     index = Index(text, WINDOW)
-    low, high = index.search(text, _ranges(starts, sizes), WINDOW)
+    repeated, low, high = index.search(text, _ranges(starts, sizes), WINDOW)
     owner = np.repeat(ids, lengths + 1)[index.suffixes]
     # suffixes of equal windows are neighbours, so the intervals are disjoint or equal
     heads, which = np.unique(low, return_inverse=True)
     tails = np.zeros(len(heads), np.int64)
     tails[which] = high
-    least = np.minimum.reduceat(np.append(owner, _LAST), np.stack((heads, tails), axis=1).ravel())[::2]
+    least = np.repeat(ids, sizes)
+    if len(heads):
+        least[repeated] = np.minimum.reduceat(np.append(owner, _LAST), np.stack((heads, tails), axis=1).ravel())[::2][which]
     offsets = np.concatenate(([0], np.cumsum(sizes)))
-    _write_keys(path, keys, offsets.astype("<i8").tobytes() + least[which].astype("<i8").tobytes())
+    _write_keys(path, keys, offsets.astype("<i8").tobytes() + least.astype("<i8").tobytes())
     return len(keys)
 
 
