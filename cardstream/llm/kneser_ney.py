@@ -2,7 +2,8 @@
 
 Spark counts the word pairs of a corpus. A task packs the distinct pairs of its texts by
 shards of the second word, so that hundreds of millions of pairs travel as a few thousand
-rows; the task of a shard adds them up, writes them as a sorted array of hashes to the shared
+rows. Frequent second words are counted beforehand and their pairs spread over several shards
+by the first word. The task of a shard adds the pairs up, writes them as a sorted array of hashes to the shared
 folder and passes on what each first word needs to know about its followers. Scoring tasks
 memory-map these arrays and look up whole batches of sorted hashes.
 """
@@ -11,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import cache
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -19,12 +20,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardstream.llm.storage import mapped_file, put_file, shared_folder
-from cardstream.llm.text import Words, join_hashes, slices
+from cardstream.llm.text import Words, join_hashes, mix, slices
 
 #: Text per shard of the counts, which bounds a task's memory.
 SHARD_BYTES = 16 << 20
+#: Occurrences from which on a second word's pairs are spread over several shards.
+SHARD_TOKENS = 1 << 21
 #: Words that a task gathers before it packs their pairs.
 _GATHERED = 4_000_000
+#: Files that a worker keeps mapped.
+_FILES = 8_192
 #: Bytes kept of a word's hash.
 _KEY = 7
 _MASK = np.uint64((1 << 8 * _KEY) - 1)
@@ -63,32 +68,52 @@ def _shard(keys: np.ndarray, shards: int) -> np.ndarray:
     return _spread(keys) * np.uint64(shards) >> np.uint64(32)
 
 
-def _distinct_pairs(first: np.ndarray, second: np.ndarray, counts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct pairs in order of the second word's shard, that word together, and the sum of each one's counts."""
-    order = np.argsort(_spread(second) << np.uint64(32) | first & np.uint64(0xFFFFFFFF))
-    first, second = first[order], second[order]
-    new = np.flatnonzero(np.concatenate(([True], (first[1:] != first[:-1]) | (second[1:] != second[:-1]))))
-    times = np.diff(np.append(new, len(first))) if counts is None else np.add.reduceat(counts[order], new)
-    return first[new], second[new], times
+def _small(values: np.ndarray) -> bytes:
+    """Whole numbers from 0 on, each in as many bytes as the largest needs."""
+    return values.astype(np.min_scalar_type(int(values.max(initial=0)))).tobytes()
+
+
+def _from_small(data: np.ndarray | bytes, n: int) -> np.ndarray:
+    """The ``n`` numbers that ``_small`` wrote."""
+    return np.frombuffer(data, f"<u{len(data) // n if n else 1}")
+
+
+def _heads(ordered: np.ndarray) -> np.ndarray:
+    """Where each run of equal values begins."""
+    return np.flatnonzero(np.concatenate(([True], ordered[1:] != ordered[:-1]))[: len(ordered)])
+
 
+def _place(first: np.ndarray, second: np.ndarray, folder: str) -> np.ndarray:
+    """Key that decides a pair's shard: the second word, or for a frequent one a part of it that the first word chooses."""
+    frequent, parts = _mapped(folder, "frequent", 1)
+    if not len(frequent):
+        return second
+    at = np.minimum(np.searchsorted(frequent, second), len(frequent) - 1)
+    parts = np.where(frequent[at] == second, parts[0, at], 1).astype(np.uint64)
+    return second ^ mix(mix(first) % parts)
 
-def _packed_pairs(first: np.ndarray, second: np.ndarray, shards: int) -> Iterator[dict]:
-    """Distinct pairs and their counts, one row per shard; a second word is written once for its pairs."""
-    first, second, counts = _distinct_pairs(first, second)
-    cuts = np.searchsorted(_shard(second, shards), np.arange(shards + 1))
+
+def _packed_pairs(first: np.ndarray, second: np.ndarray, shards: int, folder: str) -> Iterator[dict]:
+    """Distinct pairs and their counts, one row per shard; a second word is written once for its pairs there."""
+    place = _spread(_place(first, second, folder))
+    order = np.argsort(place << np.uint64(32) | first & np.uint64(0xFFFFFFFF))
+    first, second, place = first[order], second[order], place[order]
+    new = np.flatnonzero(np.concatenate(([True], (first[1:] != first[:-1]) | (second[1:] != second[:-1]))))
+    counts = np.diff(np.append(new, len(first)))
+    first, second = first[new], second[new]
+    cuts = np.searchsorted(place[new] * np.uint64(shards) >> np.uint64(32), np.arange(shards + 1))
     for shard, (i, j) in enumerate(zip(cuts, cuts[1:], strict=False)):
         if j > i:
-            own = second[i:j]
-            heads = np.flatnonzero(np.concatenate(([True], own[1:] != own[:-1])))
+            heads = _heads(second[i:j])
             runs = np.diff(np.append(heads, j - i))
-            yield {"shard": shard, "second": _narrow(own[heads]), "runs": runs.astype("<u4").tobytes(), "first": _narrow(first[i:j]), "counts": counts[i:j].astype("<u4").tobytes()}
+            yield {"shard": shard, "second": _narrow(second[i:j][heads]), "runs": _small(runs), "first": _narrow(first[i:j]), "counts": _small(counts[i:j])}
 
 
 def _sums(keys: np.ndarray, *values: np.ndarray) -> tuple[np.ndarray, ...]:
     """Distinct keys in order, and the sum of each value over a key's rows."""
     order = np.argsort(keys, kind="stable")
     keys = keys[order]
-    new = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1]))) if len(keys) else np.zeros(0, np.int64)
+    new = _heads(keys)
     return keys[new], *[np.add.reduceat(v[order].astype(np.int64), new) if len(new) else np.zeros(0, np.int64) for v in values]
 
 
@@ -129,20 +154,33 @@ def train(docs: DataFrame, text_column: str = "text") -> Model:
     size, folder = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0, shared_folder(spark, "ngrams")
     shards = size // SHARD_BYTES + 1
 
-    def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        gathered, total = [], 0
+    def gathered(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
+        parts, total = [], 0
         for batch in slices(batches):
-            gathered.append(tokens(batch.column("text"))[0])
-            total += len(gathered[-1])
+            parts.append(tokens(batch.column("text"))[0])
+            total += len(parts[-1])
             if total > _GATHERED:
-                keys, gathered, total = np.concatenate(gathered), [], 0
-                yield from rows(keys)
-        if gathered:
-            yield from rows(np.concatenate(gathered))
+                yield np.concatenate(parts)
+                parts, total = [], 0
+        if parts:
+            yield np.concatenate(parts)
+
+    def frequent_here(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # a word left out everywhere occurs less often than a shard has tokens
+        for keys in gathered(batches):
+            words, times = np.unique(keys, return_counts=True)
+            often = times * shards >= len(keys)
+            yield pa.RecordBatch.from_arrays([pa.array(words[often].view(np.int64)), pa.array(times[often])], ["word", "times"])
+
+    counted = texts.mapInArrow(frequent_here, "word long, times long").groupBy("word").agg(F.sum("times").alias("times"))
+    # one word at most for each SHARD_TOKENS tokens of the corpus
+    frequent = np.array(sorted((r["word"], r["times"] // SHARD_TOKENS + 1) for r in counted.filter(F.col("times") >= SHARD_TOKENS).collect()), np.int64).reshape(-1, 2)
+    _put_columns(f"{folder}/frequent", frequent[:, 0].view(np.uint64), frequent[:, 1:].T)
 
-    def rows(keys: np.ndarray) -> Iterator[pa.RecordBatch]:
-        for row in _packed_pairs(before(keys), keys, shards):
-            yield pa.RecordBatch.from_pylist([row], pair_schema)
+    def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for keys in gathered(batches):
+            for row in _packed_pairs(before(keys), keys, shards, folder):
+                yield pa.RecordBatch.from_pylist([row], pair_schema)
 
     pair_schema = pa.schema([("shard", pa.int32()), *[(c, pa.binary()) for c in ("second", "runs", "first", "counts")]])
     packed = texts.mapInArrow(pack, "shard int, second binary, runs binary, first binary, counts binary")
@@ -153,13 +191,16 @@ def train(docs: DataFrame, text_column: str = "text") -> Model:
         for row in table.select(["second", "runs", "first", "counts"]).to_batches():
             for s, r, f, c in zip(*[column.to_pylist() for column in row.columns], strict=True):
                 first.append(_wide(f))
-                second.append(np.repeat(_wide(s), np.frombuffer(r, "<u4")))
-                counts.append(np.frombuffer(c, "<u4"))
-        first, second, counts = _distinct_pairs(np.concatenate(first), np.concatenate(second), np.concatenate(counts))
+                second.append(np.repeat(_wide(s), _from_small(r, len(s) // _KEY)))
+                counts.append(_from_small(c, len(first[-1])).astype(np.int64))
+        first, second, counts = map(np.concatenate, (first, second, counts))
         pair = join_hashes(first, second)
         order = np.argsort(pair)
-        put_file(f"{folder}/pairs-{shard}", pair[order].astype("<u8").tobytes() + counts[order].astype("<u4").tobytes())
-        # second words are complete here: how often each occurs, and after how many different words
+        new = _heads(pair[order])
+        counts, order = np.add.reduceat(counts[order], new), order[new]
+        first, second = first[order], second[order]
+        _put_columns(f"{folder}/pairs-{shard}", pair[order], counts[None])
+        # how often each second word occurs here, and after how many different words
         words, times, contexts = _sums(second, counts, np.ones(len(counts), np.int64))
         followers = _sums(first, counts == 1, counts == 2, counts > 2)
         zero = lambda like: np.zeros(len(like), np.int64)
@@ -172,7 +213,7 @@ def train(docs: DataFrame, text_column: str = "text") -> Model:
         for i, j in zip(cuts, cuts[1:], strict=False):
             if j > i:
                 own = order[i:j]
-                out.append({"shard": int(part[own[0]]), "keys": _narrow(keys[own]), "values": np.stack([c[own] for c in columns]).astype("<u4").tobytes()})
+                out.append({"shard": int(part[own[0]]), "keys": _narrow(keys[own]), "values": _small(np.stack([c[own] for c in columns]))})
         return pa.Table.from_pylist(out, pa.schema([("shard", pa.int32()), ("keys", pa.binary()), ("values", pa.binary())]))
 
     def finish(table: pa.Table) -> pa.Table:
@@ -180,9 +221,9 @@ def train(docs: DataFrame, text_column: str = "text") -> Model:
         if shard < 0:
             ones, twos, threes, fours, pairs = np.sum([np.frombuffer(v, "<i8") for v in values], axis=0).tolist()
             return pa.table({"kind": ["pairs"], "ones": [ones], "twos": [twos], "threes": [threes], "fours": [fours], "n": [pairs], "tokens": [0]})
-        columns = np.concatenate([np.frombuffer(v, "<u4").reshape(5, -1) for v in values], axis=1)
+        columns = np.concatenate([_from_small(v, 5 * len(k) // _KEY).reshape(5, -1).astype(np.int64) for k, v in zip(keys, values, strict=True)], axis=1)
         words, *columns = _sums(np.concatenate([_wide(k) for k in keys]), *columns)
-        put_file(f"{folder}/words-{shard}", words.astype("<u8").tobytes() + np.stack(columns).astype("<i8").tobytes())
+        _put_columns(f"{folder}/words-{shard}", words, np.stack(columns))
         ones, twos, threes, fours = _count_of_counts(columns[1])
         return pa.table({"kind": ["words"], "ones": [ones], "twos": [twos], "threes": [threes], "fours": [fours], "n": [int((columns[0] > 0).sum())], "tokens": [int(columns[0].sum())]})
 
@@ -198,25 +239,30 @@ def train(docs: DataFrame, text_column: str = "text") -> Model:
     return Model(folder, shards, words["tokens"], words["n"], pairs["n"], fit(pairs), taken, float(freed))
 
 
-@cache
-def _mapped(folder: str, name: str, columns: int, width: str) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted keys of a file and the columns that follow them."""
+def _put_columns(path: str, keys: np.ndarray, columns: np.ndarray) -> None:
+    """Writes the number of ascending keys, the keys, and each one's numbers by column."""
+    put_file(path, np.array([len(keys)], "<u8").tobytes() + keys.astype("<u8").tobytes() + _small(columns))
+
+
+@lru_cache(_FILES)
+def _mapped(folder: str, name: str, columns: int) -> tuple[np.ndarray, np.ndarray]:
+    """Keys and columns of a file that ``_put_columns`` wrote."""
     try:
         data = mapped_file(f"{folder}/{name}")
     except FileNotFoundError:  # a shard without words
-        data = np.zeros(0, np.uint8)
-    n = len(data) // (8 + columns * np.dtype(width).itemsize)
-    return data[: 8 * n].view("<u8"), data[8 * n :].view(width).reshape(columns, n)
+        data = np.zeros(8, np.uint8)
+    n = int(data[:8].view("<u8")[0])
+    return data[8 : 8 * n + 8].view("<u8"), _from_small(data[8 * n + 8 :], n * columns).reshape(columns, n)
 
 
-def _look_up(model: Model, kind: str, keys: np.ndarray, shard: np.ndarray, columns: int, width: str) -> np.ndarray:
+def _look_up(model: Model, kind: str, keys: np.ndarray, shard: np.ndarray, columns: int) -> np.ndarray:
     """The columns of each of the ascending ``keys``, zeros for unknown ones."""
     out = np.zeros((columns, len(keys)), np.int64)
     order = np.argsort(shard.astype(np.min_scalar_type(model.shards)), kind="stable")  # the keys are sorted already
     cuts = np.searchsorted(shard[order], np.arange(model.shards + 1))
     for s, (i, j) in enumerate(zip(cuts, cuts[1:], strict=False)):
         if j > i:
-            known, values = _mapped(model.folder, f"{kind}-{s}", columns, width)
+            known, values = _mapped(model.folder, f"{kind}-{s}", columns)
             if len(known):
                 own = order[i:j]
                 at = np.minimum(np.searchsorted(known, keys[own]), len(known) - 1)
@@ -229,7 +275,7 @@ def score_texts(texts: pa.Array, model: Model) -> tuple[np.ndarray, ...]:
     keys, starts = tokens(texts)
     first = before(keys)
     words, at = np.unique(np.concatenate((keys, first, [END])), return_inverse=True)
-    times, contexts, *followers = _look_up(model, "words", words, _shard(words, max(1, model.shards)), 5, "<i8")
+    times, contexts, *followers = _look_up(model, "words", words, _shard(words, max(1, model.shards)), 5)
     total = times.copy()
     total[words == BEGIN] = times[words == END]  # as many texts begin as end
     word_chance = np.full(len(words), model.freed / (model.words + 1))
@@ -238,8 +284,8 @@ def score_texts(texts: pa.Array, model: Model) -> tuple[np.ndarray, ...]:
     second, first = at[: len(keys)], at[len(keys) : -1]
     pairs, of = np.unique(join_hashes(words[first], words[second]), return_inverse=True)
     shard = np.zeros(len(pairs), np.uint64)
-    shard[of] = _shard(words, max(1, model.shards))[second]
-    count = _look_up(model, "pairs", pairs, shard, 1, "<u4")[0][of]
+    shard[of] = _shard(_place(words[first], words[second], model.folder), max(1, model.shards))
+    count = _look_up(model, "pairs", pairs, shard, 1)[0][of]
     freed = sum(d * n for d, n in zip(model.pair_discounts[1:], followers, strict=True))
     seen = np.maximum(total, 1)
     chance = np.where(total[first] > 0, (count - model.pair_discounts[np.minimum(count, 3)]) / seen[first] + (freed / seen)[first] * word_chance[second], word_chance[second])

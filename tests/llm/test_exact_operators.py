@@ -78,7 +78,11 @@ def test_token_files_keep_ids_and_order(spark):
         start += len(ids)
 
 
-def test_language_model_equals_its_formula(spark):
+@pytest.mark.parametrize(("shard_bytes", "shard_tokens"), [(kneser_ney.SHARD_BYTES, kneser_ney.SHARD_TOKENS), (100, 20)])
+def test_language_model_equals_its_formula(spark, monkeypatch, shard_bytes, shard_tokens):
+    # the second case has many shards, and most words are frequent enough for several
+    monkeypatch.setattr(kneser_ney, "SHARD_BYTES", shard_bytes)
+    monkeypatch.setattr(kneser_ney, "SHARD_TOKENS", shard_tokens)
     rng = random.Random(11)
     texts = [" ".join(rng.choices("abcdefghij", weights=range(1, 11), k=rng.randint(0, 30))) for _ in range(60)]
     model = kneser_ney.train(spark.createDataFrame([(t,) for t in texts], "text string"))
@@ -104,12 +108,22 @@ def test_language_model_equals_its_formula(spark):
     for a in ["<s>", "a", "j", "unknown"]:
         assert sum(chance(a, b) for b in [*words, "unseen"]) == pytest.approx(1)
     new = ["", "a b c", "j j new j", None]
-    got = kneser_ney.score_texts(pa.array(new), model)[3]
-    for text, score in zip(new, got, strict=True):
+    for text, size, known, base, score in zip(new, *kneser_ney.score_texts(pa.array(new), model), strict=True):
         tokens = [*(text or "").split(), "</s>"]
+        assert (size, known) == (len(tokens), sum(t in words for t in tokens))
+        assert base == pytest.approx(sum(math.log10((words[t] + 0.1) / (words.total() + 0.1 * (len(words) + 1))) for t in tokens))
         assert score == pytest.approx(sum(math.log10(chance(a, b)) for a, b in zip(["<s>", *tokens], tokens, strict=False)))
 
 
+def test_pairs_of_a_frequent_word_are_dealt_to_many_shards(spark):
+    folder = shared_folder(spark, "test-pairs")
+    first, second = np.arange(100, 10_100, dtype=np.uint64), np.full(10_000, 7, np.uint64)
+    kneser_ney._put_columns(f"{folder}/frequent", np.array([7], np.uint64), np.array([[50]]))
+    rows = list(kneser_ney._packed_pairs(first, second, 64, folder))
+    assert sum(len(r["first"]) for r in rows) == 7 * 10_000
+    assert max(len(r["first"]) for r in rows) < 7 * 1_500
+
+
 def test_passages_of_documents_in_tasks_of_their_own(spark):
     passage = " ".join(f"w{i}" for i in range(20))
     other = " ".join(f"v{i}" for i in range(20))
