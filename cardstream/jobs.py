@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from cardstream.functions.event_time import payload_timestamp
 from cardstream.functions.json_codec import may_hold_string
 from cardstream.operators import transactions as tx
-from cardstream.plans import affinity, batches, coupons, feed_quality, offsets, quarantine, state, trips, window_average
+from cardstream.plans import affinity, batches, coupons, feed_quality, offsets, quarantine, state, trips, visits, window_average
 from cardstream.schemas import CAFE, COUPON_GROUP, ECOMMERCE, ENVELOPE_COLUMNS, SUPERMARKETS, WINDOW_GROUP
 from cardstream.sinks import topics
 from cardstream.sources.feed import (
@@ -355,6 +355,21 @@ def recover_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
     return quarantine.recover(quarantine.rejected(feed(spark, base_dir)))
 
 
+def compare_with_average(spark: SparkSession, base_dir: str) -> DataFrame:
+    """E-Commerce debits beside the client's average known at that moment."""
+    return visits.compare_with_average(feed(spark, base_dir), totals(spark, base_dir))
+
+
+def coupon_return_visits(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The client's next supermarket and cafe visits after each issued coupon."""
+    return visits.coupon_return_visits(feed(spark, base_dir), ledger(spark, base_dir))
+
+
+def match_refunds(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Refunds and the purchases that they reverse."""
+    return visits.match_refunds(feed(spark, base_dir))
+
+
 # --- consumer progress -----------------------------------------------------
 
 
@@ -426,6 +441,11 @@ def coupon_state_size(spark: SparkSession, base_dir: str) -> DataFrame:
     return batches.coupon_state_size(feed(spark, base_dir), read_history(spark, base_dir))
 
 
+def late_after_restart(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows that the continuous windowed average drops only because it had stopped."""
+    return batches.late_after_restart(feed(spark, base_dir), read_history(spark, base_dir))
+
+
 # --- streaming -------------------------------------------------------------
 
 

@@ -58,18 +58,23 @@ def topic_watermarks(rows: DataFrame, batches: DataFrame, delay_seconds: int) ->
     return calendar.join(earlier, "day").select("batch_ts", F.timestamp_micros(highest - int(delay_seconds) * 1_000_000).alias("watermark"))
 
 
+def _judged_rows(feed: DataFrame, batches: DataFrame, block_size: int) -> DataFrame:
+    """Candidate rows that a batch read, with its ``watermark`` and whether lateness by partition and by topic keeps them."""
+    marked = late_marked_rows(feed, block_size=block_size, carry=("pin_key", "window_end", "req_amt"))
+    rows = with_batch(marked, batches, block_size).where(F.col("batch_ts").isNotNull())
+    watermarks = topic_watermarks(rows, batches, WINDOW_RETENTION_SECONDS - WINDOW_SIZE_SECONDS)
+    seen = rows.join(broadcast_if_small(watermarks), "batch_ts")
+    by_topic = F.coalesce(F.col("window_end") > F.col("watermark"), F.lit(True))
+    return seen.select("*", (~F.col("is_late")).alias("by_partition"), by_topic.alias("by_topic"))
+
+
 def window_average_watermark_gap(feed: DataFrame, batches: DataFrame, block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
     """Windows whose rows differ between lateness per partition and one watermark for the topic.
 
     ``batch_*`` is the average with lateness per partition, ``stream_*`` that of a continuous run.
     Messages that no batch read count in neither.
     """
-    marked = late_marked_rows(feed, block_size=block_size, carry=("pin_key", "window_end", "req_amt"))
-    rows = with_batch(marked, batches, block_size).where(F.col("batch_ts").isNotNull())
-    watermarks = topic_watermarks(rows, batches, WINDOW_RETENTION_SECONDS - WINDOW_SIZE_SECONDS)
-    seen = rows.join(broadcast_if_small(watermarks), "batch_ts")
-    by_partition = ~F.col("is_late")
-    by_topic = F.coalesce(F.col("window_end") > F.col("watermark"), F.lit(True))
+    seen, by_partition, by_topic = _judged_rows(feed, batches, block_size), F.col("by_partition"), F.col("by_topic")
     compared = seen.groupBy("pin_key", "window_start").agg(
         F.count_if(by_partition).alias("batch_count"),
         F.count_if(by_topic).alias("stream_count"),
@@ -80,6 +85,23 @@ def window_average_watermark_gap(feed: DataFrame, batches: DataFrame, block_size
     return compared.where("__differs").drop("__differs")
 
 
+def late_after_restart(feed: DataFrame, batches: DataFrame, stop_seconds: int = 300, block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
+    """Rows that a continuous run drops after a stop of more than ``stop_seconds``, although they are in time in their partition.
+
+    ``late_ms`` is how far the latest record time known was past the end of the row's window:
+    a longer watermark delay would have kept the row. A partition without news counts as stopped.
+    """
+    reads = batches.select("msg_partition", "batch_ts", F.unix_micros("batch_ts").alias("__at")).distinct()
+    reads = running_max(reads, "batch_ts", "previous_batch_ts", order="__at", inclusive=False, block_size=24 * _HOUR)
+    stops = reads.where(F.col("__at") - F.unix_micros("previous_batch_ts") > int(stop_seconds) * 1_000_000).drop("__at")
+    dropped = _judged_rows(feed, batches, block_size).where(F.col("by_partition") & ~F.col("by_topic"))
+    behind = F.unix_micros("watermark") - F.unix_micros("window_end")
+    late = F.floor(behind / 1000).cast("long") + 1000 * (WINDOW_RETENTION_SECONDS - WINDOW_SIZE_SECONDS)
+    return dropped.join(broadcast_if_small(stops), ["msg_partition", "batch_ts"]).select(
+        *MESSAGE_ID, "pin_key", F.col("event_ts").alias("msg_ts"), "window_start", "batch_ts", "previous_batch_ts", late.alias("late_ms")
+    )
+
+
 def _leaving(read: DataFrame, last_hour: int, retention_micros: int) -> DataFrame:
     """(bucket, from, to, leaves): a debit with a record time ``at`` in [from, to) is dropped at the hour ``leaves``.
 
