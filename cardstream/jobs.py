@@ -8,12 +8,15 @@ whole tables it needs and returns a lazy DataFrame; nothing is collected.
 from __future__ import annotations
 
 import datetime as dt
+import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardstream.functions.event_time import payload_timestamp
 from cardstream.functions.json_codec import may_hold_string
+from cardstream.functions.pin_token import pin_token
 from cardstream.operators import transactions as tx
 from cardstream.plans import affinity, batches, coupons, feed_quality, offsets, quarantine, state, trips, visits, window_average
 from cardstream.schemas import CAFE, COUPON_GROUP, ECOMMERCE, ENVELOPE_COLUMNS, SUPERMARKETS, WINDOW_GROUP
@@ -107,6 +110,17 @@ def land_transactions(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def share_without_pins(spark: SparkSession, base_dir: str, secret: str | None = None) -> DataFrame:
+    """The typed transaction table with a token for each client instead of the pin.
+
+    The secret is ``CARDSTREAM_PIN_SECRET`` of the environment if none is given. Without either
+    it is a new one, whose tokens can't be compared with those of other runs.
+    """
+    secret = secret or os.environ.get("CARDSTREAM_PIN_SECRET") or secrets.token_hex()
+    token = pin_token(F.col("client_pin"), secret).alias("client_token")
+    return land_transactions(spark, base_dir).select("msg_partition", "msg_offset", token, "msg_ts", "req_amt", "merchant", "utime")
+
+
 # --- routing ---------------------------------------------------------------
 
 

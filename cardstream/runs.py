@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardstream.functions.event_time import payload_timestamp
-from cardstream.operators.transactions import decode, enforce_valid, with_reject_reason
+from cardstream.functions.pin_token import pin_token
+from cardstream.operators.transactions import decode, decoded_ok, enforce_valid, with_reject_reason
 from cardstream.plans import coupons, quarantine, state, window_average
 from cardstream.plans.offsets import resume_offsets
 from cardstream.schemas import (
@@ -135,6 +136,26 @@ def run_landing(spark: SparkSession, feed_path: str, out_dir: str) -> dict[str,
     return paths
 
 
+def run_share_without_pins(
+    spark: SparkSession, feed_path: str, totals_path: str, ledger_path: str, out_dir: str, secret: str
+) -> dict[str, str]:
+    """Writes the transactions, window totals and coupons with ``client_token`` in place of each raw pin.
+
+    A client has the same token in all three tables and in later runs with the same secret.
+    """
+    transactions = distinct_messages(decoded_ok(read_feed(spark, feed_path))).drop("msg_key")
+    tables = {
+        "transactions": (transactions, "client_pin"),
+        "window_totals": (read_window_totals(spark, totals_path), "client_pin"),
+        "coupon_ledger": (read_coupon_ledger(spark, ledger_path), "msg_key"),
+    }
+    paths = {name: f"{out_dir}/{name}" for name in tables}
+    for name, (table, pin) in tables.items():
+        columns = [pin_token(F.col(c), secret).alias("client_token") if c == pin else c for c in table.columns]
+        table.select(*columns).write.parquet(paths[name])
+    return paths
+
+
 def _commit_after_read(feed: DataFrame, commits: DataFrame, group: str, run_ts) -> DataFrame:
     """New commit rows: per partition with a message at or after the commit in
     force, the offset after the last one. Partitions without new messages keep their commit."""
