@@ -35,11 +35,11 @@ def reject_summary(feed: DataFrame) -> DataFrame:
 def retried_messages(feed: DataFrame) -> DataFrame:
     """Messages delivered at several offsets of one partition: equal key, body and record time.
 
-    Groups on the exact text; archive copies share an offset and count once.
+    Groups on a digest of the exact text, so that no body is shuffled; archive copies share an offset and count once.
     """
     return (
         feed.where(F.col("msg_value").isNotNull())
-        .groupBy("msg_partition", "msg_key", "msg_value", "msg_ts")
+        .groupBy("msg_partition", "msg_key", F.sha2(F.col("msg_value"), 256), "msg_ts")
         .agg(
             F.countDistinct("msg_offset").alias("copies"),
             F.min("msg_offset").alias("first_offset"),
