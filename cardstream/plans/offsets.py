@@ -60,8 +60,9 @@ def resume_incremental(feed: DataFrame, commits: DataFrame, group: str = WINDOW_
 def consumer_lag(feed: DataFrame, commits: DataFrame) -> DataFrame:
     """Unprocessed messages and the oldest of them, per group and partition.
 
-    Messages meet only the commits of their own partition (a broadcast join
-    on a size-checked table). The report has one row for every group and
+    Each message is placed once between the committed offsets of its partition;
+    the counts of these ranges, a few rows per partition, are then summed up for
+    each group. The report has one row for every group and
     every partition; that product is formed only between two small
     aggregates: the groups and the per-partition totals.
     """
@@ -70,16 +71,23 @@ def consumer_lag(feed: DataFrame, commits: DataFrame) -> DataFrame:
         "group_id", "msg_partition", F.col("next_offset").alias("committed_offset")
     )
     small_points = broadcast_if_small(points)
+    bounds = points.groupBy("msg_partition").agg(F.collect_set("committed_offset").alias("__bounds"))
+    reached = F.array_max(F.filter("__bounds", lambda bound: bound <= F.col("msg_offset")))
+    ranges = (
+        msgs.join(broadcast_if_small(bounds), "msg_partition", "left")
+        .groupBy("msg_partition", reached.alias("__reached"))
+        .agg(F.count(F.lit(1)).alias("__n"), F.min("msg_ts").alias("__first"), F.max("msg_offset").alias("__last"))
+    )
     after_commit = (
-        msgs.join(small_points, "msg_partition")
-        .where(F.col("msg_offset") >= F.col("committed_offset"))
+        ranges.join(small_points, "msg_partition")
+        .where(F.col("__reached") >= F.col("committed_offset"))
         .groupBy("group_id", "msg_partition")
-        .agg(F.count(F.lit(1)).alias("__pending"), F.min("msg_ts").alias("__oldest"))
+        .agg(F.sum("__n").alias("__pending"), F.min("__first").alias("__oldest"))
     )
-    per_partition = msgs.groupBy("msg_partition").agg(
-        (F.max("msg_offset") + 1).alias("end_offset"),
-        F.count(F.lit(1)).alias("__all"),
-        F.min("msg_ts").alias("__first_ts"),
+    per_partition = ranges.groupBy("msg_partition").agg(
+        (F.max("__last") + 1).alias("end_offset"),
+        F.sum("__n").alias("__all"),
+        F.min("__first").alias("__first_ts"),
     )
     groups = broadcast_if_small(commits.select("group_id").distinct())
     every = broadcast_if_small(per_partition).crossJoin(groups)
