@@ -18,7 +18,7 @@ from cardstream.functions.event_time import payload_timestamp
 from cardstream.functions.json_codec import may_hold_string
 from cardstream.functions.pin_token import pin_token
 from cardstream.operators import transactions as tx
-from cardstream.plans import affinity, batches, coupons, feed_quality, offsets, quarantine, state, trips, visits, window_average
+from cardstream.plans import affinity, batches, body_schema, coupons, feed_quality, offsets, quarantine, state, trips, visits, window_average
 from cardstream.schemas import CAFE, COUPON_GROUP, ECOMMERCE, ENVELOPE_COLUMNS, SUPERMARKETS, WINDOW_GROUP
 from cardstream.sinks import topics
 from cardstream.sources.feed import (
@@ -322,6 +322,11 @@ def merchant_affinity(spark: SparkSession, base_dir: str) -> DataFrame:
     return affinity.merchant_affinity(feed(spark, base_dir))
 
 
+def message_schema(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every member of the message bodies with its types, to find unread fields and new spellings."""
+    return body_schema.message_schema(feed(spark, base_dir))
+
+
 # --- publishing ------------------------------------------------------------
 
 
