@@ -33,6 +33,36 @@ def test_top_k_equals_all_scores(spark, monkeypatch):
     assert {tuple(r) for r in got} == want
 
 
+def test_top_k_sends_queries_to_few_cells(spark, monkeypatch):
+    monkeypatch.setattr(top_k, "GROUP_CANDIDATES", 50)
+    monkeypatch.setattr(top_k, "GROUP_QUERIES", 10)
+    sent = []
+    visits = top_k.visits
+    monkeypatch.setattr(top_k, "visits", lambda queries, cells, scale: sent.append((visits(queries, cells, scale), cells)) or sent[-1][0])
+    rng = np.random.default_rng(3)
+    # twelve far-apart clusters, one with a third of all rows
+    cluster = np.where(rng.random(3000) < 0.33, 0, rng.integers(0, 12, 3000))
+    vectors = rng.normal(size=(12, 16))[cluster] * 4 + rng.normal(size=(3000, 16)) * 0.1
+    table = spark.createDataFrame(list(enumerate(vectors.tolist())), "vec_id long, embedding array<double>")
+    got = {tuple(r) for r in top_k.top_k(table, F.col("vec_id") % 20 == 0).collect()}
+    whole = np.floor(256 * vectors).astype(int)
+    want = set()
+    for q in range(0, 3000, 20):
+        scores = whole @ whole[q]
+        want |= {(q, rank, i, int(scores[i])) for rank, i in enumerate([i for i in np.lexsort((np.arange(3000), -scores))[:6].tolist() if i != q][:5], 1)}
+    assert got == want
+    second, cells = sent[1]
+    assert second.count() < 0.3 * 150 * len(cells.value[16][0])
+
+
+def test_top_k_of_odd_tables(spark):
+    schema = "vec_id long, embedding array<float>, score string, cell string, length string"
+    assert top_k.top_k(spark.createDataFrame([], schema), F.col("vec_id") % 2 == 0).collect() == []
+    rows = [(0, [], "x", "x", "x"), (2, [], "x", "x", "x"), (4, [1.0], "x", "x", "x"), (4, [1.0], "x", "x", "x"), (5, [-2.0], "x", "x", "x"), (None, [1.0], "x", "x", "x"), (6, [1.0, 1.0], "x", "x", "x")]
+    got = {tuple(r) for r in top_k.top_k(spark.createDataFrame(rows, schema), F.col("vec_id") % 2 == 0).collect()}
+    assert got == {(0, 1, 2, 0), (2, 1, 0, 0), (4, 1, 5, -2 * 256 * 256)}
+
+
 def test_encoding_equals_the_library_and_decodes():
     rng = random.Random(9)
     texts = ["".join(rng.choices([" ", " ", "\n", "a", "b", "the", "1", ".", "'s", "é", "日", "\x1c", "　", "😀", "<|endoftext|>"], k=rng.randint(0, 14))) for _ in range(3000)]
