@@ -14,11 +14,16 @@ A batch writes its share of each table, topic and log under its number and reads
 earlier numbers wrote. So a repeated batch replaces what it had written, and the result
 depends neither on how messages fall into batches nor on stops. A partition's messages
 have to arrive in offset order, as a topic delivers them.
+
+So that a batch opens few folders however long the run has lasted, every ``MERGED_BATCHES``
+batches are copied into one folder, every ``MERGED_BATCHES`` of those into a larger one, and
+so on. What was merged stays where it is.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -41,6 +46,9 @@ from cardstream.schemas import (
 from cardstream.sinks import topics
 from cardstream.streaming.runner import _exists, stream_source, trigger
 
+#: Folders of a table that are merged into one.
+MERGED_BATCHES = 16
+
 PROGRESS = "msg_partition int, next_offset long, stream_ts timestamp"
 AVERAGES = "pin_key string, window_start timestamp, txn_count long, amt_sum double"
 DEBITS = "branch string, pin_key string, msg_partition int, msg_offset long, msg_ts timestamp, req_amt double, merchant string, utime string"
@@ -61,21 +69,63 @@ class _Tables:
         self.spark, self.folder, self.batch_id = spark, folder, batch_id
 
     def write(self, rows: DataFrame, name: str, schema: str, by_day_of: str | None = None) -> DataFrame:
-        path, writer = os.path.join(self.folder, name, f"batch_id={self.batch_id}"), rows
+        path = os.path.join(self.folder, name, f"batch_id={self.batch_id}")
+        self._write(rows, path, by_day_of)
+        return self.spark.read.schema(schema).parquet(path)
+
+    def _write(self, rows: DataFrame, path: str, by_day_of: str | None) -> None:
         if by_day_of:
-            # a day's rows of a batch in few files
-            writer = rows.withColumn("day", _day(by_day_of)).repartition("day", F.pmod(F.xxhash64("pin_key"), F.lit(8)))
-        out = writer.write.mode("overwrite")
+            # a day's rows in few files
+            rows = rows.withColumn("day", _day(by_day_of)).repartition("day", F.pmod(F.xxhash64("pin_key"), F.lit(8)))
+        out = rows.write.mode("overwrite")
         (out.partitionBy("day") if by_day_of else out).parquet(path)
-        return self.spark.read.schema(schema).parquet(path)
 
-    def earlier(self, name: str, schema: str, first_ts=None, last_ts=None) -> DataFrame:
-        """Rows of earlier batches, for tables by day only those of days from ``first_ts`` to ``last_ts``."""
-        path = os.path.join(self.folder, name)
-        if not _exists(self.spark, path):
-            return self.spark.createDataFrame([], f"{schema}, batch_id int, day date")
-        rows = self.spark.read.schema(f"{schema}, batch_id int, day date").parquet(path).where(F.col("batch_id") < self.batch_id)
-        return rows if first_ts is None else rows.where(F.col("day").between(_day(F.lit(first_ts)), _day(F.lit(last_ts))))
+    def _folders(self, name: str, first: int, n: int) -> list[str]:
+        """What holds the ``n`` batches from ``first`` on: one folder if they were merged."""
+        if n == 1:
+            path = os.path.join(self.folder, name, f"batch_id={first}")
+            return [path] if _exists(self.spark, path) else []
+        merged = self._merged(name, first, n)
+        if _exists(self.spark, f"{merged}/_SUCCESS"):
+            return [merged]
+        part = n // MERGED_BATCHES
+        return [path for i in range(first, first + n, part) for path in self._folders(name, i, part)]
+
+    def _merged(self, name: str, first: int, n: int) -> str:
+        return os.path.join(self.folder, "merged", name, f"batches={first}-{n}")
+
+    def _read(self, name: str, schema: str, folders: list[str]) -> DataFrame:
+        rows = self.spark.createDataFrame([], f"{schema}, day date")
+        for base in (os.path.join(self.folder, name), os.path.join(self.folder, "merged", name)):
+            if own := [path for path in folders if os.path.dirname(path) == base]:
+                found = self.spark.read.schema(f"{schema}, day date").option("basePath", base).parquet(*own)
+                rows = rows.unionByName(found.select(*rows.columns))
+        return rows
+
+    def merge(self, name: str, schema: str, by_day_of: str, reduce: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
+        """Merges the folders that the batch before this one completed; ``reduce`` may leave out rows that later ones replace."""
+        n = MERGED_BATCHES
+        while self.batch_id and self.batch_id % n == 0:
+            first = self.batch_id - n
+            folders, merged = self._folders(name, first, n), self._merged(name, first, n)
+            if folders != [merged]:
+                self._write(reduce(self._read(name, schema, folders).drop("day")), merged, by_day_of)
+            n *= MERGED_BATCHES
+
+    def earlier(self, name: str, schema: str, first_ts, last_ts) -> DataFrame:
+        """Rows that earlier batches wrote for the days from ``first_ts`` to ``last_ts``."""
+        folders, first = [], 0
+        while first < self.batch_id:
+            n = 1
+            while first % (n * MERGED_BATCHES) == 0 and first + n * MERGED_BATCHES <= self.batch_id:
+                n *= MERGED_BATCHES
+            folders += self._folders(name, first, n)
+            first += n
+        return self._read(name, schema, folders).where(F.col("day").between(_day(F.lit(first_ts)), _day(F.lit(last_ts))))
+
+    def progress(self) -> DataFrame:
+        """Where the batch before this one ended."""
+        return self._read("progress", PROGRESS, self._folders("progress", self.batch_id - 1, 1)).drop("day")
 
 
 def _day(ts) -> Column:
@@ -96,14 +146,18 @@ def _counted(marked: DataFrame, progress: DataFrame) -> DataFrame:
     return counted.groupBy("pin_key", "window_start").agg(F.count(F.lit(1)).alias("txn_count"), F.sum("req_amt").alias("amt_sum"))
 
 
+def _latest_totals(revisions: DataFrame) -> DataFrame:
+    """Each window's latest revision, which is the one with the most transactions, since totals only grow."""
+    latest = revisions.groupBy("pin_key", "window_start").agg(F.max_by(F.struct("txn_count", "amt_sum"), "txn_count").alias("t"))
+    return latest.select("pin_key", "window_start", "t.*")
+
+
 def _changed_averages(tables: _Tables, added: DataFrame) -> DataFrame:
     """New totals of the windows that ``added`` adds to."""
     first, last = _bounds(added, "window_start")
     if first is not None:
         stored = tables.earlier("averages", AVERAGES, first, last).join(added.select("pin_key", "window_start"), ["pin_key", "window_start"], "left_semi")
-        # totals only grow, and a window's latest revision has the most
-        latest = stored.groupBy("pin_key", "window_start").agg(F.max_by(F.struct("txn_count", "amt_sum"), "batch_id").alias("t"))
-        both = added.unionByName(latest.select("pin_key", "window_start", "t.*"))
+        both = added.unionByName(_latest_totals(stored))
         totals = both.groupBy("pin_key", "window_start").agg(F.sum("txn_count").alias("txn_count"), F.sum("amt_sum").alias("amt_sum"))
     else:
         totals = added
@@ -149,7 +203,9 @@ def run_publish_stream(
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         tables = _Tables(spark, folder, batch_id)
-        progress = broadcast_if_small(tables.earlier("progress", PROGRESS).where(F.col("batch_id") == batch_id - 1).drop("batch_id", "day"))
+        tables.merge("averages", AVERAGES, "window_start", _latest_totals)
+        tables.merge("debits", DEBITS, "msg_ts")
+        progress = broadcast_if_small(tables.progress())
         # copies of a message may come a batch later
         reached = F.coalesce("next_offset", F.lit(0))
         fresh = batch.join(progress, "msg_partition", "left").where(F.col("msg_offset") >= reached).select(*ENVELOPE_COLUMNS).persist()

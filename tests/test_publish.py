@@ -9,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 
 from cardstream import jobs
 from cardstream.schemas import ENVELOPE
+from cardstream.streaming import publish
 from cardstream.streaming.publish import published, run_publish_stream
 from conftest import data_dir
 
@@ -27,7 +28,7 @@ def _run(spark, batches, folder, **options):
     return published(spark, f"{folder}/out").collect()
 
 
-# made-up messages: two copies, a late row, and a pair whose cafe visit arrives days later
+# made-up messages: two copies, a late row, pairs whose cafe visits arrive days later, and a second partition that starts last
 MESSAGES = [
     _message(0, 0, "E-Commerce", -4),
     _message(1, 5, "E-Commerce", -2),
@@ -40,19 +41,26 @@ MESSAGES = [
     _message(7, 2800, "Cafe&Restaraunt"),
     _message(8, 2801, "Cafe&Restaraunt"),
     _message(0, 7, "E-Commerce", -6, partition=1),
+    _message(1, 2800, "Cafe&Restaraunt", partition=1),
 ]
 
 
-@pytest.mark.parametrize("cuts", [[], [2, 5, 8]], ids=["one_batch", "four"])
-def test_batches_and_stops_change_nothing(spark, scratch, cuts):
+@pytest.mark.parametrize("cuts", [[], [2, 5, 8, 10]], ids=["one_batch", "five"])
+def test_batches_and_stops_change_nothing(spark, scratch, monkeypatch, cuts):
+    monkeypatch.setattr(publish, "MERGED_BATCHES", 2)
     batches = [MESSAGES[i:j] for i, j in zip([0, *cuts], [*cuts, len(MESSAGES)], strict=True)]
     got = _run(spark, batches, scratch)
     averages = {(r.window_start.timestamp() - T0.timestamp(), r.avg_req_amt) for r in got if r.topic == "analytics"}
     assert averages == {(0, -4.0), (900, -8.0), (4 * 86400, -16.0)}
-    assert [(r.supermarket_offset, r.cafe_offset, r.msg_key, r.client_pin) for r in got if r.topic == "coupons"] == [(2, 7, "A", "xxxxxx")]
+    pairs = sorted((r.supermarket_offset, r.cafe_partition, r.cafe_offset, r.msg_key, r.client_pin) for r in got if r.topic == "coupons")
+    assert pairs == [(2, 0, 7, "A", "xxxxxx"), (2, 1, 1, "A", "xxxxxx")]
+    if cuts:
+        # the fifth batch opens one folder instead of four, which holds each window once
+        assert publish._Tables(spark, f"{scratch}/out", 4)._folders("averages", 0, 4) == [f"{scratch}/out/merged/averages/batches=0-4"]
+        assert spark.read.parquet(f"{scratch}/out/merged/averages/batches=0-4").count() == 3
     assert [r.reject_reason for r in spark.read.parquet(f"{scratch}/out/quarantine").collect()] == ["malformed"]
     lines = spark.read.text(f"{scratch}/out/log").count()
-    assert lines == spark.read.json(f"{scratch}/out/topics/analytics").count() + 1
+    assert lines == spark.read.json(f"{scratch}/out/topics/analytics").count() + 2
 
 
 def test_a_bad_message_stops_the_run_before_it_publishes(spark, scratch):
