@@ -120,7 +120,7 @@ def replay_from_timestamp(feed: DataFrame, since) -> DataFrame:
     msgs = feed.select(*ENVELOPE_COLUMNS)
     starts = msgs.where(F.col("msg_ts") >= F.lit(since)).groupBy("msg_partition").agg(
         F.min("msg_offset").alias("__start")
-    )
+    ).persist()  # a row per partition, counted before it is joined
     joined = msgs.join(broadcast_if_small(starts), "msg_partition", "inner")
     kept = joined.where(F.col("msg_offset") >= F.col("__start")).select(*ENVELOPE_COLUMNS)
     return distinct_messages(kept)

@@ -25,7 +25,6 @@ from pyspark.sql import types as T
 
 from cardstream.operators.transactions import decode
 from cardstream.plans.coupons import SIDE_VALUES, project_pair, routed_debits
-from cardstream.plans.offsets import broadcast_if_small
 from cardstream.plans.window_average import category_debits
 from cardstream.schemas import (
     ANALYTICS_TOPIC,
@@ -43,6 +42,8 @@ from cardstream.schemas import (
 from cardstream.sinks import topics
 from cardstream.streaming.runner import _exists, job_folder, stream_source, trigger
 
+#: Offsets of a partition whose landed messages share a folder.
+LANDED_BLOCK = 10_000_000
 LANDED_COLUMNS = [*MESSAGE_ID, "msg_key", "msg_ts", *DECODED_COLUMNS]
 LANDED = T.StructType(
     [f for f in ENVELOPE.fields if f.name in LANDED_COLUMNS]
@@ -197,12 +198,14 @@ def run_landing_stream(
     Each micro-batch removes archive copies within itself and then anti-joins
     against the landed rows of the same partitions and offset range, so the
     table holds each message once whatever the batch boundaries, restarts or
-    retries (a retried batch finds its own rows already landed).
+    retries (a retried batch finds its own rows already landed). The tables lie in
+    folders by offset, so that a batch opens only those near its own offsets.
     """
     folder = folder or job_folder(spark, "landing", source)
     landed = os.path.join(folder, "transactions")
     quarantine = os.path.join(folder, "quarantine")
-    coordinates = T.StructType([f for f in ENVELOPE.fields if f.name in MESSAGE_ID])
+    coordinates = T.StructType([f for f in ENVELOPE.fields if f.name in MESSAGE_ID] + [T.StructField("offset_block", T.LongType())])
+    block = F.floor(F.col("msg_offset") / LANDED_BLOCK)
 
     def land(batch: DataFrame, batch_id: int) -> None:
         keep = ["msg_partition", "msg_offset", "msg_key", "msg_ts", "msg_value"]
@@ -215,15 +218,10 @@ def run_landing_stream(
         )
         for rows, path in ((ok, landed), (bad, quarantine)):
             if _exists(spark, path):
-                bounds = rows.groupBy("msg_partition").agg(F.min("msg_offset").alias("__lo"))
-                have = (
-                    spark.read.schema(coordinates).parquet(path)
-                    .join(broadcast_if_small(bounds), "msg_partition")
-                    .where(F.col("msg_offset") >= F.col("__lo"))
-                    .drop("__lo")
-                )
-                rows = rows.join(have, ["msg_partition", "msg_offset"], "left_anti")
-            rows.write.mode("append").partitionBy("msg_partition").parquet(path)
+                first, last = rows.agg(F.min(block), F.max(block)).first()
+                have = spark.read.schema(coordinates).parquet(path).where(F.col("offset_block").between(F.lit(first), F.lit(last)))
+                rows = rows.join(have.drop("offset_block"), MESSAGE_ID, "left_anti")
+            rows.withColumn("offset_block", block).write.mode("append").partitionBy("offset_block", "msg_partition").parquet(path)
         decoded.unpersist()
 
     writer = (

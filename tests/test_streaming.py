@@ -28,7 +28,8 @@ def _split_feed(spark, base, folder, parts):
         chunk.coalesce(1).write.parquet(os.path.join(folder, f"chunk={i}"))
 
 
-def test_landing_stream_survives_restarts(spark, scratch):
+def test_landing_stream_survives_restarts(spark, scratch, monkeypatch):
+    monkeypatch.setattr(streaming, "LANDED_BLOCK", 500)
     base = data_dir("sf0.001")
     staging = os.path.join(scratch, "staging")
     _split_feed(spark, base, staging, 3)
