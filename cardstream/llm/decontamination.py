@@ -13,6 +13,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -25,8 +26,8 @@ from cardstream.llm.text import Words, slices, within
 
 WINDOW_WORDS = 5
 MIN_SHARE = 0.8
-#: Benchmark items whose windows are sent to the tasks at once; a larger benchmark takes several passes.
-ITEMS_AT_ONCE = 50_000
+#: Benchmark items, and bytes of their texts, that are sent to the tasks at once; a larger benchmark takes several passes.
+ITEMS_AT_ONCE, BYTES_AT_ONCE = 50_000, 16 << 20
 
 #: Units of measurement and money that a template replaces.
 UNITS = frozenset(
@@ -79,6 +80,12 @@ def template(texts: pa.Array) -> Template:
     return Template(kind[codes], value[codes], np.where(kind == _WORD, value, _PLACEHOLDERS[kind])[codes], nameable[codes], capital[codes], starts)
 
 
+def _short(t: Template, n: int) -> list[int]:
+    """Texts with words, but fewer than ``n``."""
+    words = np.diff(t.starts)
+    return np.flatnonzero((words > 0) & (words < n)).tolist()
+
+
 class _Sums:
     """Hashes of all windows of ``n`` words, with any of their places left out."""
 
@@ -123,6 +130,10 @@ class Benchmark:
         t = self.template
         t.kind[(t.kind == _WORD) & t.capital & t.nameable] = _NAME
         self.size = np.maximum(np.diff(t.starts) - n + 1, 0)
+        #: items too short for a window, by all their words
+        self.short: dict[bytes, list[int]] = {}
+        for i in _short(t, n):
+            self.short.setdefault(t.values[t.starts[i] : t.starts[i + 1]].tobytes(), []).append(i)
         at = np.flatnonzero(within(t.starts, n))
         inside = at[:, None] + np.arange(n)
         names = t.kind[inside] == _NAME
@@ -149,6 +160,9 @@ class Benchmark:
         """For each text, the items found in it."""
         out: list[list[dict]] = [[] for _ in range(len(texts))]
         doc = template(texts)
+        for i in _short(doc, self.n) if self.short else []:
+            same = self.short.get(doc.values[doc.starts[i] : doc.starts[i + 1]].tobytes(), [])
+            out[i] += [{"item_id": self.ids[item], "share": 1.0, "changed_slots": 0} for item in same]
         allowed = within(doc.starts, self.n)
         if not self.tables or not len(allowed):
             return out
@@ -225,28 +239,43 @@ class Benchmark:
         return out
 
 
+@dataclass
+class _Block:
+    """Benchmark items as they are sent to workers; each worker builds their tables once for all its tasks."""
+
+    ids: list
+    texts: list
+    window_words: int
+    min_share: float
+
+    @cached_property
+    def index(self) -> Benchmark:
+        return Benchmark(self.ids, pa.array(self.texts, pa.string()), self.window_words, self.min_share)
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, text_column: str = "text", item_id: str = "item_id", item_text: str = "text", window_words: int = WINDOW_WORDS, min_share: float = MIN_SHARE, leaks_column: str = "leaks") -> DataFrame:
     """``docs`` with the items found in each text in ``leaks_column``, which replaces one of that name.
 
     Each leak has ``item_id``, ``share`` of the item's windows and the number of
     ``changed_slots``. Null and empty texts have none. Items of fewer than
-    ``window_words`` words take no part: such phrases also occur by chance.
+    ``window_words`` words also occur in other texts by chance, so they are found only
+    in texts that hold the same words and nothing else.
     An empty benchmark gives empty lists.
     """
     spark = docs.sparkSession
     items = benchmark.select(F.col(item_id).cast("long").alias("id"), F.col(item_text).alias("text")).filter("text is not null")
-    blocks = -(-items.count() // ITEMS_AT_ONCE)
+    n, size = items.agg(F.count("*"), F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()
+    blocks = max(-(-n // ITEMS_AT_ONCE), -(-size // BYTES_AT_ONCE))
     kept = [c for c in docs.columns if c.lower() != leaks_column.lower()]
     found = docs.select(*[docs[c] for c in kept], F.expr("cast(array() as array<struct<item_id: bigint, share: double, changed_slots: int>>)").alias(leaks_column))
     schema = found.schema
     kind = pa.list_(pa.struct([("item_id", pa.int64()), ("share", pa.float64()), ("changed_slots", pa.int32())]))
     for block in range(blocks):
-        rows = items.filter(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).toArrow()
-        sent = spark.sparkContext.broadcast((rows["id"].to_pylist(), rows["text"].to_pylist()))
+        rows = items.filter(F.pmod(F.xxhash64("id", "text"), F.lit(blocks)) == block).toArrow()
+        sent = spark.sparkContext.broadcast(_Block(rows["id"].to_pylist(), rows["text"].to_pylist(), window_words, min_share))
 
         def each(batches: Iterable[pa.RecordBatch], sent=sent) -> Iterator[pa.RecordBatch]:
-            ids, texts = sent.value
-            index = Benchmark(ids, pa.array(texts, pa.string()), window_words, min_share)
+            index = sent.value.index
             for batch in slices(batches, text_column):
                 leaks = index.leaks(batch.column(text_column))
                 before = batch.column(leaks_column).to_pylist()

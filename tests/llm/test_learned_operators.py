@@ -6,6 +6,7 @@ import random
 import re
 
 import pyarrow as pa
+import pytest
 
 from cardstream.llm import decontamination, pii, toxicity
 
@@ -83,11 +84,16 @@ def test_versions_of_a_question_in_a_row_are_found(spark):
     assert _leaks(spark, APPLES, [f"{APPLES} {other}", f"{other} {third}", f"{other} {APPLES} {third}"]) == [[0], [2], [0]]
 
 
-def test_blocks_of_items_find_the_same(spark, monkeypatch):
+def test_short_items_are_found_only_as_whole_texts(spark):
+    assert _leaks(spark, "Name three primes.", ["name three primes", "Name three primes. Then name a fourth one.", "Name three", "", None]) == [[0], [], [], [], []]
+
+
+@pytest.mark.parametrize("limit", ["ITEMS_AT_ONCE", "BYTES_AT_ONCE"])
+def test_blocks_of_items_find_the_same(spark, monkeypatch, limit):
     rng = random.Random(6)
     texts = [_text(rng, 30) for _ in range(7)]
     docs, items = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string"), spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "item_id long, text string")
-    monkeypatch.setattr(decontamination, "ITEMS_AT_ONCE", 2)
+    monkeypatch.setattr(decontamination, limit, {"ITEMS_AT_ONCE": 2, "BYTES_AT_ONCE": 400}[limit])
     assert all([x.item_id for x in r.leaks] == [r.doc_id] for r in decontamination.find_leaks(docs, items).collect())
 
 
