@@ -147,7 +147,8 @@ def close_fingerprints(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame
         raise ValueError("three segments find fingerprints up to 3 bits apart")
     distinct = prints.select("fingerprint").distinct()
     lookups = distinct.mapInArrow(_lookups, "key int, a long")
-    entries = distinct.mapInArrow(_entries, "key int, b long")
+    # a fingerprint has some eighty entries, which Spark's estimate of their size doesn't know: they must not be broadcast
+    entries = distinct.mapInArrow(_entries, "key int, b long").hint("merge")
     bits = F.bit_count(F.col("a").bitwiseXOR(F.col("b")))
     return lookups.join(entries, "key").filter((F.col("a") < F.col("b")) & (bits <= max_bits)).select("a", "b", bits.alias("bits")).distinct()
 

@@ -29,6 +29,12 @@ def test_links_equal_all_pairs(spark):
     assert got == want
 
 
+def test_entries_are_not_broadcast(spark):
+    links = simhash.close_fingerprints(spark.range(1000).selectExpr("xxhash64(id) AS fingerprint"))
+    plan = links._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_groups_follow_chains_of_links(spark):
     links = [(i, i + 1) for i in range(1, 40)] + [(100, 200), (200, 150), (7, 7)]
     got = {r.node: r.root for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
