@@ -15,6 +15,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardstream.plans.offsets import broadcast_if_small
 from cardstream.schemas import ENVELOPE
 from cardstream.sources.feed import from_kafka
 
@@ -85,6 +86,16 @@ def feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int | Non
     return reader.option("pathGlobFilter", name).parquet(folder)
 
 
+def _in_slices(feed: DataFrame, slices: int) -> DataFrame:
+    """``feed`` with the number of each message's slice of its partition's offsets.
+
+    The bounds, a row per partition, are sent to every task. So reading one slice doesn't shuffle all messages.
+    """
+    ends = feed.groupBy("msg_partition").agg(F.min("msg_offset").alias("first"), (F.max("msg_offset") + 1).alias("end")).persist()
+    share = (F.col("msg_offset") - F.col("first")) / (F.col("end") - F.col("first"))
+    return feed.join(broadcast_if_small(ends), "msg_partition").withColumn("slice", F.floor(share * slices))
+
+
 def replay_in_arrival_order(spark: SparkSession, path: str, folder: str, slices: int = 12, files: int | None = None) -> DataFrame:
     """A stored archive as a stream that reads it in as many batches as ``slices``.
 
@@ -95,9 +106,7 @@ def replay_in_arrival_order(spark: SparkSession, path: str, folder: str, slices:
     ``files`` files, by default as many as the session has cores.
     """
     feed = spark.read.schema(ENVELOPE).parquet(path)
-    ends = feed.groupBy("msg_partition").agg(F.min("msg_offset").alias("first"), (F.max("msg_offset") + 1).alias("end"))
-    share = (F.col("msg_offset") - F.col("first")) / (F.col("end") - F.col("first"))
-    rows = feed.join(ends, "msg_partition").withColumn("slice", F.floor(share * slices))
+    rows = _in_slices(feed, slices)
     files = files or spark.sparkContext.defaultParallelism
     for i in range(slices):
         if not _exists(spark, f"{folder}/slice-{i:03}/_SUCCESS"):

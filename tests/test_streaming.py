@@ -13,7 +13,7 @@ from cardstream import jobs
 from cardstream.schemas import ENVELOPE
 from cardstream.sources.feed import read_feed, table_path
 from cardstream.streaming import jobs as streaming
-from cardstream.streaming.runner import replay_in_arrival_order
+from cardstream.streaming.runner import _in_slices, replay_in_arrival_order
 from conftest import data_dir
 
 T0 = dt.datetime(2026, 3, 2, 10, tzinfo=dt.timezone.utc)
@@ -79,6 +79,18 @@ def test_window_stream_drops_late_rows_and_publishes(spark, scratch):
     assert spark.read.json(f"{scratch}/out/analytics").count() == spark.read.text(f"{scratch}/out/log").count() == spark.read.parquet(changelog).count()
 
 
+def test_slices_of_a_large_archive_are_cut_without_a_shuffle(spark):
+    # an archive too large for Spark to broadcast by itself
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        feed = spark.read.schema(ENVELOPE).parquet(f"{data_dir('sf0.001')}/txn_feed.parquet")
+        plan = _in_slices(feed, 4)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_registered_window_stream_drops_late_rows(spark):
     base = data_dir("sf0.001")
     stream = {(r.pin_key, r.window_start): r.txn_count for r in jobs.ecommerce_window_average_stream(spark, base).collect()}
