@@ -24,6 +24,8 @@ from cardstream.llm.text import Words, join_hashes, slices
 TRAINING_ROWS = 20_000
 #: Rows of each part of the training set; the parts' models are trained side by side, then averaged.
 ROWS_PER_PART = 5_000
+#: Bytes of text whose features training makes at once.
+TRAINING_SLICE = 1 << 20
 #: First letters of a word that stand for its stem.
 STEMS = (4, 5, 6)
 
@@ -71,16 +73,21 @@ def _weights(z: np.ndarray, squares: np.ndarray, how: Training) -> np.ndarray:
 
 def _fit(rows: pa.Table, how: Training) -> tuple[np.ndarray, np.ndarray, float]:
     """Features with a weight, their weights and the bias."""
-    labels, texts, found, n = [], [], [], 0
-    for batch in slices(rows.to_batches()):
+    # millions of features: their texts are kept as counts, and every array goes as soon as it can
+    labels, counts, found = [], [], []
+    for batch in slices(rows.to_batches(), limit=TRAINING_SLICE):
         text, feature = _once(*features(batch.column("text")))
         labels.append(batch.column("label").to_numpy())
-        texts.append(text + n)
+        counts.append(np.bincount(text, minlength=batch.num_rows))
         found.append(feature)
-        n += batch.num_rows
-    label, text = np.concatenate(labels), np.concatenate(texts)
-    names, at = np.unique(np.concatenate(found), return_inverse=True)
-    starts = np.searchsorted(text, np.arange(n + 1))
+    label, starts = np.concatenate(labels), np.concatenate(([0], np.cumsum(np.concatenate(counts))))
+    n, names = len(label), np.concatenate(found)
+    names.sort()
+    names = names[np.concatenate(([True], names[1:] != names[:-1]))] if len(names) else names
+    for i, feature in enumerate(found):
+        found[i] = np.searchsorted(names, feature).astype(np.int32)
+    at = np.concatenate(found)
+    del found
     z, g2, bias, bias_g2 = np.zeros(len(names)), np.zeros(len(names)), 0.0, 0.0
     order = np.random.default_rng(0)
     for _ in range(how.passes):
@@ -94,8 +101,8 @@ def _fit(rows: pa.Table, how: Training) -> tuple[np.ndarray, np.ndarray, float]:
             g2[own] = ni + error * error
             bias_g2 += error * error
             bias -= how.alpha * error / (how.beta + np.sqrt(bias_g2))
-    w = _weights(z, g2, how)
-    return names[w != 0], w[w != 0], bias
+    kept = np.abs(z) > how.l1  # all others weigh nothing
+    return names[kept], _weights(z[kept], g2[kept], how), bias
 
 
 @dataclass(frozen=True)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 
 import pyarrow as pa
 import pytest
@@ -17,6 +18,17 @@ def _text(rng, n=40):
     return " ".join(rng.choices(WORDS, k=n))
 
 
+def test_training_memory():
+    rng = random.Random(3)
+    texts = [" ".join(f"{rng.choice(WORDS)}{rng.randrange(10000)}" for _ in range(300)) for _ in range(2000)]
+    rows = pa.table({"text": texts, "label": pa.array([i % 2 for i in range(2000)], pa.int32())})
+    tracemalloc.start()
+    toxicity._fit(rows, toxicity.Training(passes=1))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 14 * rows.nbytes, peak / rows.nbytes
+
+
 def test_toxicity_on_held_out_texts(spark):
     rng = random.Random(4)
     rows = []
