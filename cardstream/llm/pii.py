@@ -13,6 +13,7 @@ import re
 from bisect import bisect_left
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -183,6 +184,33 @@ def _fillers(texts: DataFrame, known: dict[str, float], min_confidence: float) -
     return texts.mapInArrow(each, "pattern string, value string, contexts array<string>")
 
 
+class _Search:
+    """Finds what stands where patterns point in ``texts``. It keeps what it found and reads
+    the texts again only for patterns that it doesn't know or whose new score can change the result."""
+
+    def __init__(self, texts: DataFrame, min_confidence: float):
+        self.texts, self.min_confidence = texts, min_confidence
+        self.found: list[DataFrame] = []
+        #: Per pattern: the number of its latest search, the score it had then, and whether it had too many values.
+        self.last: dict[str, tuple[int, float, bool]] = {}
+
+    def _settled(self, pattern: str, score: float) -> bool:
+        _, before, many = self.last.get(pattern, (0, float("inf"), False))
+        return score == before or (score > before and not many)
+
+    def fillers(self, known: dict[str, float]) -> DataFrame:
+        """``_fillers`` of the patterns ``known``."""
+        if new := {p: score for p, score in known.items() if not self._settled(p, score)}:
+            n = len(self.found)
+            rows = saved(_fillers(self.texts, new, self.min_confidence).withColumn("search", F.lit(n)), "fillers")
+            many = {r["pattern"] for r in rows.filter("value IS NULL").select("pattern").distinct().collect()}
+            self.last |= {p: (n, score, p in many) for p, score in new.items()}
+            self.found.append(rows)
+        latest = pa.table({"pattern": pa.array(list(known), pa.string()), "search": pa.array([self.last[p][0] for p in known], pa.int32())})
+        rows = reduce(DataFrame.union, self.found)
+        return rows.join(self.texts.sparkSession.createDataFrame(latest), ["pattern", "search"], "left_semi").select("pattern", "value", "contexts")
+
+
 def trusted_patterns(texts: DataFrame, scanned: DataFrame, rounds: int = ROUNDS, min_confidence: float = MIN_CONFIDENCE, min_known: int = MIN_KNOWN) -> list[str]:
     """Patterns learned from ``texts`` and ``scan``'s rows of them.
 
@@ -193,14 +221,14 @@ def trusted_patterns(texts: DataFrame, scanned: DataFrame, rounds: int = ROUNDS,
     """
     mentions = scanned.select(F.explode("others").alias("other")).select(F.explode("other.patterns").alias("pattern"), F.col("other.value").alias("value"), F.col("other.known").cast("double").alias("score"))
     edges = saved(mentions.groupBy("pattern", "value").agg(F.max("score").alias("score")), "contexts")
-    scored, trusted = edges, []
+    scored, trusted, search = edges, [], _Search(texts, min_confidence)
     for i in range(rounds):
         # what the scan came across alone rules most patterns out
         likely = scored.groupBy("pattern").agg(F.sum("score").alias("known"), F.avg("score").alias("share")).filter((F.col("share") >= min_confidence) & (F.col("known") >= min_known))
         known = {r["pattern"]: r["known"] for r in likely.collect()}
         if not known:
             return []
-        fillers = saved(_fillers(texts, known, min_confidence), "fillers")
+        fillers = search.fillers(known)
         score = fillers.join(scored, ["pattern", "value"], "left").groupBy("pattern", "value").agg(F.max(F.coalesce("score", F.lit(0.0))).alias("score"))
         patterns = score.groupBy("pattern").agg(F.avg("score").alias("confidence"), F.sum("score").alias("known"), F.max(F.col("value").isNull()).alias("many"))
         patterns = saved(patterns.filter((F.col("confidence") >= min_confidence) & (F.col("known") >= min_known) & ~F.col("many")).select("pattern", "confidence"), "patterns")

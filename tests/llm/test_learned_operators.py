@@ -120,6 +120,16 @@ def test_contexts_reveal_unknown_identifiers(spark):
     assert got[101] == []
 
 
+def test_texts_are_searched_once_for_each_pattern(spark, monkeypatch):
+    rng, searched, search = random.Random(7), [], pii._fillers
+    monkeypatch.setattr(pii, "_fillers", lambda texts, known, share: searched.extend(known) or search(texts, known, share))
+    # all numbers are made up; 192.0.2.x is reserved for examples
+    rows = [(i, f"{_text(rng, 5)} reach member at 192.0.2.{i} since {_text(rng, 5)}") for i in range(60)]
+    rows += [(100, f"{_text(rng, 5)} reach member at QX-8841907 since {_text(rng, 5)}")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert sorted(pii.trusted_patterns(docs.select("text"), pii.scan(docs))) == sorted(set(searched)) == sorted(searched) != []
+
+
 def test_contexts_reveal_identifiers_of_any_form(spark):
     rng = random.Random(9)
     # all identifiers are made up; 192.0.2.x is reserved for examples
