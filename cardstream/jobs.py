@@ -499,9 +499,10 @@ def land_transactions_stream(spark: SparkSession, base_dir: str) -> DataFrame:
 def publish_topics_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """Both output topics after a continuous run over the feed, its bad messages in quarantine."""
     from cardstream.streaming.publish import published, run_publish_stream
-    from cardstream.streaming.runner import job_folder, replay_in_arrival_order
+    from cardstream.streaming.runner import growing_archive, job_folder
 
     path = table_path(base_dir, "txn_feed")
     folder = job_folder(spark, "publish", path)
-    run_publish_stream(spark, replay_in_arrival_order(spark, path, f"{folder}/replay", slices=4), folder)
+    for arrived in growing_archive(spark, path, f"{folder}/replay", slices=4):
+        run_publish_stream(spark, arrived, folder)
     return published(spark, folder)

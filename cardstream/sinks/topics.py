@@ -112,7 +112,7 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by:
 
 
 def write_topic(messages: DataFrame, path_or_servers: str, topic: str, kafka: bool = False) -> None:
-    """Publish ``(msg_key, msg_value)`` to a Kafka topic or, for files, a JSON-lines folder."""
+    """Publish ``(msg_key, msg_value)`` to a Kafka topic or, for files, a folder of gzipped JSON lines."""
     if kafka:
         (
             messages.select(F.col("msg_key").alias("key"), F.col("msg_value").alias("value"))
@@ -122,8 +122,9 @@ def write_topic(messages: DataFrame, path_or_servers: str, topic: str, kafka: bo
             .save()
         )
     else:
-        messages.select("msg_key", "msg_value").write.mode("overwrite").json(path_or_servers)
+        messages.select("msg_key", "msg_value").write.mode("overwrite").json(path_or_servers, compression="gzip")
 
 
 def write_log(lines: DataFrame, path: str) -> None:
-    lines.select("line").write.mode("overwrite").text(path)
+    """Write the log as gzipped text: its lines repeat most of their words."""
+    lines.select("line").write.mode("overwrite").text(path, compression="gzip")

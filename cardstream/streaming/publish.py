@@ -28,9 +28,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cardstream.operators.interval_join import interval_join
 from cardstream.operators.transactions import decode, enforce_valid
-from cardstream.plans.coupons import SIDE_VALUES, project_pair, routed_debits
+from cardstream.plans.coupons import SIDE_VALUES, pair_sides, project_pair, routed_debits
 from cardstream.plans.offsets import broadcast_if_small
 from cardstream.plans.window_average import late_marked_rows
 from cardstream.schemas import (
@@ -68,15 +67,19 @@ class _Tables:
     def __init__(self, spark: SparkSession, folder: str, batch_id: int):
         self.spark, self.folder, self.batch_id = spark, folder, batch_id
 
-    def write(self, rows: DataFrame, name: str, schema: str, by_day_of: str | None = None) -> DataFrame:
+    def write(self, rows: DataFrame, name: str, schema: str, by_day_of: str | None = None, distinct: bool = False) -> DataFrame:
+        """``distinct`` keeps one row per message of a table by day."""
         path = os.path.join(self.folder, name, f"batch_id={self.batch_id}")
-        self._write(rows, path, by_day_of)
+        self._write(rows, path, by_day_of, distinct)
         return self.spark.read.schema(schema).parquet(path)
 
-    def _write(self, rows: DataFrame, path: str, by_day_of: str | None) -> None:
+    def _write(self, rows: DataFrame, path: str, by_day_of: str | None, distinct: bool = False) -> None:
         if by_day_of:
             # a day's rows in few files
-            rows = rows.withColumn("day", _day(by_day_of)).repartition("day", F.pmod(F.xxhash64("pin_key"), F.lit(8)))
+            share = F.pmod(F.xxhash64("pin_key"), F.lit(8))
+            rows = rows.withColumns({"day": _day(by_day_of), "share": share}).repartition("day", "share")
+            # copies of a message meet there, so that they need no shuffle of their own
+            rows = (rows.dropDuplicates(["day", "share", *MESSAGE_ID]) if distinct else rows).drop("share")
         out = rows.write.mode("overwrite")
         (out.partitionBy("day") if by_day_of else out).parquet(path)
 
@@ -166,15 +169,15 @@ def _changed_averages(tables: _Tables, added: DataFrame) -> DataFrame:
 
 def _new_coupons(tables: _Tables, fresh: DataFrame) -> DataFrame:
     """Pairs with at least one debit in ``fresh``."""
-    debits = routed_debits(fresh).dropDuplicates(MESSAGE_ID).select("branch", "pin_key", *MESSAGE_ID, "msg_ts", *SIDE_VALUES)
-    new = tables.write(debits, "debits", DEBITS, by_day_of="msg_ts")
+    debits = routed_debits(fresh).select("branch", "pin_key", *MESSAGE_ID, "msg_ts", *SIDE_VALUES)
+    new = tables.write(debits, "debits", DEBITS, by_day_of="msg_ts", distinct=True)
     first, last = _bounds(new, "msg_ts", PAIR_GAP_SECONDS)
-    side = lambda rows, name: rows.where(F.col("branch") == name)
-    pairs = interval_join(side(new, "supermarket"), side(new, "cafe"), carry=SIDE_VALUES)
+    rows = new.drop("day").withColumn("is_new", F.lit(True))
     if first is not None:
         old = tables.earlier("debits", DEBITS, first, last).where(F.col("msg_ts").between(F.lit(first), F.lit(last)))
-        for supermarkets, cafes in ((new, old), (old, new)):
-            pairs = pairs.unionByName(interval_join(side(supermarkets, "supermarket"), side(cafes, "cafe"), carry=SIDE_VALUES))
+        rows = rows.unionByName(old.drop("day").withColumn("is_new", F.lit(False)))
+    # new and old debits share one shuffle
+    pairs = pair_sides(rows, carry=(*SIDE_VALUES, "is_new")).where(F.col("supermarket_is_new") | F.col("cafe_is_new"))
     return tables.write(project_pair(pairs), "coupons", COUPONS)
 
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -96,6 +97,20 @@ def _in_slices(feed: DataFrame, slices: int) -> DataFrame:
     return feed.join(broadcast_if_small(ends), "msg_partition").withColumn("slice", F.floor(share * slices))
 
 
+def _write_slices(spark: SparkSession, path: str, folder: str, slices: int, files: int | None = None) -> Iterator[None]:
+    """Writes the slices of a stored archive to ``folder`` and yields after each; those of an earlier call stay.
+
+    Without a number of ``files`` a slice keeps the archive's order and isn't shuffled.
+    """
+    feed = spark.read.schema(ENVELOPE).parquet(path)
+    rows = _in_slices(feed, slices)
+    for i in range(slices):
+        if not _exists(spark, f"{folder}/slice-{i:03}/_SUCCESS"):
+            part = rows.where(F.col("slice") == i).select(*[f.name for f in ENVELOPE.fields])
+            (part.repartition(files) if files else part).write.mode("overwrite").parquet(f"{folder}/slice-{i:03}")
+        yield
+
+
 def replay_in_arrival_order(spark: SparkSession, path: str, folder: str, slices: int = 12, files: int | None = None) -> DataFrame:
     """A stored archive as a stream that reads it in as many batches as ``slices``.
 
@@ -105,16 +120,21 @@ def replay_in_arrival_order(spark: SparkSession, path: str, folder: str, slices:
     stream reads the oldest file first; those of an earlier call stay. A slice has
     ``files`` files, by default as many as the session has cores.
     """
-    feed = spark.read.schema(ENVELOPE).parquet(path)
-    rows = _in_slices(feed, slices)
     files = files or spark.sparkContext.defaultParallelism
-    for i in range(slices):
-        if not _exists(spark, f"{folder}/slice-{i:03}/_SUCCESS"):
-            part = rows.where(F.col("slice") == i).select(*[f.name for f in ENVELOPE.fields])
-            part.repartition(files).write.mode("overwrite").parquet(f"{folder}/slice-{i:03}")
+    for _ in _write_slices(spark, path, folder, slices, files):
+        pass
     return spark.readStream.schema(ENVELOPE).option("maxFilesPerTrigger", files).parquet(f"{folder}/slice-*")
 
 
+def growing_archive(spark: SparkSession, path: str, folder: str, slices: int) -> Iterator[DataFrame]:
+    """A stored archive that arrives slice by slice, as :func:`replay_in_arrival_order` cuts it.
+
+    Yields a stream of all that has arrived, once for each slice. A run that resumes there reads what is new.
+    """
+    for _ in _write_slices(spark, path, folder, slices):
+        yield spark.readStream.schema(ENVELOPE).parquet(f"{folder}/slice-*")
+
+
 def stream_source(spark: SparkSession, source: str | DataFrame, max_files_per_trigger: int | None = None) -> DataFrame:
     """``source`` as a stream of envelope rows: a path, or a stream such as :func:`kafka_stream`'s."""
     return source if isinstance(source, DataFrame) else feed_stream(spark, source, max_files_per_trigger)

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
+import os
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -11,6 +13,7 @@ from cardstream import jobs
 from cardstream.schemas import ENVELOPE
 from cardstream.streaming import publish
 from cardstream.streaming.publish import published, run_publish_stream
+from cardstream.streaming.runner import growing_archive
 from conftest import data_dir
 
 T0 = dt.datetime(2026, 3, 2, 10, tzinfo=dt.timezone.utc)
@@ -78,3 +81,17 @@ def test_topics_equal_the_batch_jobs(spark):
     pairs = jobs.coupon_correlation(spark, base)
     columns = [c for c in pairs.columns if c != "pin_key"]
     assert sorted(str([r.msg_key, *[r[c] for c in columns]]) for r in got if r.topic == "coupons") == sorted(str([r.pin_key, *[r[c] for c in columns]]) for r in pairs.collect())
+
+
+def test_the_run_copies_little(spark, scratch):
+    """Archives arrive in slices that keep their order, without a shuffle, and a log of like lines takes a fraction of its length."""
+    # made-up messages
+    rows = [_message(i, i, "E-Commerce", pin=f"{i:05}") for i in range(4000)]
+    spark.createDataFrame(rows, ENVELOPE).coalesce(1).write.parquet(f"{scratch}/feed")
+    for i, arrived in enumerate(growing_archive(spark, f"{scratch}/feed", f"{scratch}/replay", slices=2)):
+        stored = spark.read.parquet(f"{scratch}/replay/slice-{i:03}").collect()
+        assert [r.msg_offset for r in stored] == list(range(2000 * i, 2000 * i + 2000))
+        run_publish_stream(spark, arrived, f"{scratch}/out")
+    assert published(spark, f"{scratch}/out").count() == 4000
+    length = sum(len(r.value) + 1 for r in spark.read.text(f"{scratch}/out/log").collect())
+    assert sum(map(os.path.getsize, glob.glob(f"{scratch}/out/log/*/part-*"))) < length / 4
