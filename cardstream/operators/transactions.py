Publishing run: decode each batch once for both jobs and the quarantine

Symptom: publish_topics_stream parsed a batch's messages up to four times: for the quarantine, twice for the window averages and once for the coupons.
Evidence: the event log shows the cached raw messages of a batch read by three jobs, the lateness scan reading them twice, each time followed by the JSON parser. Over 203,000 messages (0.01 GB, first run after the warm-up) the tasks took 67.5 CPU seconds and read 145 MB, most of it from that cache.
Fix: the decoded messages are cached instead of the raw ones, with the bodies of rejected messages only, and both jobs take what is decoded already.
Effect: at 1 GB of input CPU 2196 -> 1781 s, shuffle 2.16 -> 2.16 GB, spill 0.00 -> 0.00 GB, read 18.56 -> 11.58 GB, longest task 11 -> 14 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 6890 -> 6295 s, shuffle 12.87 -> 12.87 GB, spill 0.00 -> 0.00 GB, read 110.38 -> 69.49 GB, longest task 33 -> 49 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 1 GB of input CPU 2167 -> 1711 s, shuffle 2.16 -> 2.16 GB, spill 0.00 -> 0.00 GB, read 18.52 -> 11.53 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardstream.functions.json_codec import last_member, parse_members, parse_members_leniently, status_column
+from cardstream.functions.json_codec import last_member, may_hold_string, parse_members, parse_members_leniently, status_column
 from cardstream.schemas import (
     CAFE,
     DECODED_COLUMNS,
@@ -60,6 +60,16 @@ def decoded_ok(feed: DataFrame, keep: Sequence[str] = ENVELOPE_KEEP) -> DataFram
     return decode(feed, keep).where(F.col("status") == "ok").drop("status")
 
 
+def decoded_with_string(feed: DataFrame, texts: Sequence[str], keep: Sequence[str] = ENVELOPE_KEEP) -> DataFrame:
+    """As :func:`decoded_ok`, without bodies that cannot hold one of ``texts``; those are skipped before parsing.
+
+    ``feed`` may also be what :func:`decode` returned, so that several jobs share one decode. Nothing is skipped then.
+    """
+    if "status" in feed.columns:
+        return feed.where(F.col("status") == "ok").select(*keep, *DECODED_COLUMNS)
+    return decoded_ok(feed.where(may_hold_string(F.col("msg_value"), texts)), keep)
+
+
 def field_spellings(feed: DataFrame) -> DataFrame:
     """For decodable messages, the spelling that supplied each field (or null)."""
     names = {"client_pin": "pin_name", "req_amt": "amt_name", "merchant": "merchant_name", "utime": "utime_name"}

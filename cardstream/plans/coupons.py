@@ -19,6 +19,7 @@ from cardstream.operators.transactions import (
     ENVELOPE_KEEP,
     branch_first_match,
     decoded_ok,
+    decoded_with_string,
     is_debit,
     mask_client_pin,
 )
@@ -45,9 +46,9 @@ def routed_debits(feed: DataFrame, keep_extra: tuple[str, ...] = ()) -> DataFram
     """Masked debits with a pin, tagged ``branch`` = 'supermarket' or 'cafe'.
 
     Bodies that cannot hold either category text are skipped before parsing.
+    ``feed`` may be decoded already.
     """
-    feed = feed.where(may_hold_string(F.col("msg_value"), [SUPERMARKETS, CAFE]))
-    txns = decoded_ok(feed, ENVELOPE_KEEP + list(keep_extra))
+    txns = decoded_with_string(feed, [SUPERMARKETS, CAFE], ENVELOPE_KEEP + list(keep_extra))
     debits = mask_client_pin(txns.where(is_debit() & F.col("client_pin").isNotNull()))
     return branch_first_match(debits)
 

@@ -13,9 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardstream.functions.event_time import payload_timestamp
-from cardstream.functions.json_codec import may_hold_string
 from cardstream.operators.scan import DEFAULT_BLOCK_SIZE
-from cardstream.operators.transactions import decoded_ok, is_debit, mask_client_pin
+from cardstream.operators.transactions import decoded_ok, decoded_with_string, is_debit, mask_client_pin
 from cardstream.operators.windows import (
     assign_hopping_windows,
     assign_tumbling_window,
@@ -35,11 +34,10 @@ def category_debits(feed: DataFrame, category: str | None = ECOMMERCE) -> DataFr
 
     ``category`` keeps one exact merchant text; ``None`` keeps every non-null
     merchant. Rows are not yet de-duplicated. Bodies that cannot hold the
-    category text are skipped before parsing (an exact pre-test).
+    category text are skipped before parsing (an exact pre-test). With a
+    category, ``feed`` may be decoded already.
     """
-    if category is not None:
-        feed = feed.where(may_hold_string(F.col("msg_value"), [category]))
-    txns = decoded_ok(feed)
+    txns = decoded_ok(feed) if category is None else decoded_with_string(feed, [category])
     cond = is_debit() & F.col("client_pin").isNotNull()
     cond = cond & (F.col("merchant") == F.lit(category) if category is not None else F.col("merchant").isNotNull())
     return mask_client_pin(txns.where(cond)).select(*ROW_COLUMNS)

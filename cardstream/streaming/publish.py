@@ -28,7 +28,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cardstream.operators.transactions import decode, enforce_valid
+from cardstream.operators.transactions import decode, enforce_valid, reject_reason
 from cardstream.plans.coupons import SIDE_VALUES, pair_sides, project_pair, routed_debits
 from cardstream.plans.offsets import broadcast_if_small
 from cardstream.plans.window_average import late_marked_rows
@@ -168,7 +168,7 @@ def _changed_averages(tables: _Tables, added: DataFrame) -> DataFrame:
 
 
 def _new_coupons(tables: _Tables, fresh: DataFrame) -> DataFrame:
-    """Pairs with at least one debit in ``fresh``."""
+    """Pairs with at least one debit in ``fresh``, decoded messages."""
     debits = routed_debits(fresh).select("branch", "pin_key", *MESSAGE_ID, "msg_ts", *SIDE_VALUES)
     new = tables.write(debits, "debits", DEBITS, by_day_of="msg_ts", distinct=True)
     first, last = _bounds(new, "msg_ts", PAIR_GAP_SECONDS)
@@ -211,22 +211,24 @@ def run_publish_stream(
         progress = broadcast_if_small(tables.progress())
         # copies of a message may come a batch later
         reached = F.coalesce("next_offset", F.lit(0))
-        fresh = batch.join(progress, "msg_partition", "left").where(F.col("msg_offset") >= reached).select(*ENVELOPE_COLUMNS).persist()
-        _, rejected = enforce_valid(decode(fresh, ENVELOPE_COLUMNS), on_invalid)
+        fresh = batch.join(progress, "msg_partition", "left").where(F.col("msg_offset") >= reached).select(*ENVELOPE_COLUMNS)
+        # both jobs and the quarantine share one decode, which keeps only the bodies of rejected messages
+        decoded = decode(fresh, ENVELOPE_COLUMNS).withColumn("msg_value", F.when(reject_reason().isNotNull(), F.col("msg_value"))).persist()
+        accepted, rejected = enforce_valid(decoded, on_invalid)
         rejected = rejected.select(*ENVELOPE_COLUMNS, "reject_reason").dropDuplicates(MESSAGE_ID)
         rejected.write.mode("overwrite").parquet(os.path.join(folder, "quarantine", f"batch_id={batch_id}"))
-        marked = late_marked_rows(fresh).persist()
+        marked = late_marked_rows(accepted).persist()
         added = _counted(marked, progress).persist()
-        averages, coupons = _with_average(_changed_averages(tables, added)), _new_coupons(tables, fresh)
+        averages, coupons = _with_average(_changed_averages(tables, added)), _new_coupons(tables, accepted)
         for topic, messages in ((ANALYTICS_TOPIC, topics.average_messages(averages)), (COUPONS_TOPIC, topics.coupon_messages(coupons))):
             target = kafka_servers or os.path.join(folder, "topics", topic, f"batch_id={batch_id}")
             topics.write_topic(messages, target, topic, kafka=kafka_servers is not None)
         topics.write_log(topics.labelled_log(averages, coupons), os.path.join(folder, "log", f"batch_id={batch_id}"))
-        ends = fresh.groupBy("msg_partition").agg((F.max("msg_offset") + 1).alias("next_offset"))
+        ends = decoded.groupBy("msg_partition").agg((F.max("msg_offset") + 1).alias("next_offset"))
         seen = marked.groupBy("msg_partition").agg(F.max("event_ts").alias("stream_ts"))
         every = progress.unionByName(ends, allowMissingColumns=True).unionByName(seen, allowMissingColumns=True)
         tables.write(every.groupBy("msg_partition").agg(F.max("next_offset").alias("next_offset"), F.max("stream_ts").alias("stream_ts")), "progress", PROGRESS)
-        for cached in (fresh, marked, added):
+        for cached in (decoded, marked, added):
             cached.unpersist()
 
     writer = stream_source(spark, source, max_files_per_trigger).writeStream.option("checkpointLocation", os.path.join(folder, "checkpoint")).foreachBatch(publish)

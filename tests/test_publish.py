@@ -10,6 +10,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from cardstream import jobs
+from cardstream.operators import transactions
 from cardstream.schemas import ENVELOPE
 from cardstream.streaming import publish
 from cardstream.streaming.publish import published, run_publish_stream
@@ -72,6 +73,29 @@ def test_a_bad_message_stops_the_run_before_it_publishes(spark, scratch):
     assert {r.avg_req_amt for r in published(spark, f"{scratch}/out").collect()} == {-3.0}
 
 
+def test_a_batch_is_decoded_once(spark, scratch, monkeypatch):
+    parse, parsed = transactions.parse_members, []
+    monkeypatch.setattr(transactions, "parse_members", lambda value: parsed.append(1) or parse(value))
+    # made-up messages, some of them odd: no body, no pin, no merchant, no amount, a category written with an escape, a copy
+    bodies = [
+        None,
+        '{"ReqAmt":-1,"Merchant":"E-Commerce"}',
+        '{"ClientPin":"A","ReqAmt":-1}',
+        '{"ClientPin":"A","Merchant":"Supermarkets"}',
+        '{"ClientPin":"A","ReqAmt":-3,"Merchant":"\\u0045-Commerce"}',
+        '{"ClientPin":"A","ReqAmt":0,"Merchant":"Supermarkets"}',
+        '{"CLIENTPIN":"A","REQAMT":"-2","MERCHANT":"Cafe&Restaraunt"}',
+        '{"Merchant":"E-Commerce","ReqAmt":5}',
+    ]
+    rows = [(None, body, 0, i, T0) for i, body in enumerate(bodies)]
+    got = _run(spark, [[*rows, rows[1]]], scratch)
+    assert len(parsed) == 1
+    assert [r.avg_req_amt for r in got if r.topic == "analytics"] == [-3.0]
+    assert [(r.supermarket_offset, r.cafe_offset, r.cafe_req_amt) for r in got if r.topic == "coupons"] == [(5, 6, -2.0)]
+    rejected = {r.msg_offset: (r.msg_value, r.reject_reason) for r in spark.read.parquet(f"{scratch}/out/quarantine").collect()}
+    assert rejected == dict(enumerate(zip(bodies, ["null_message", "null_pin", "null_merchant", "null_amount"])))
+
+
 def test_topics_equal_the_batch_jobs(spark):
     base = data_dir("sf0.001")
     got = jobs.publish_topics_stream(spark, base).collect()
