Landing stream: cache only the bodies of bad messages

Symptom: land_transactions_stream cached 357 MB for a batch of 2 million messages (0.06 GB of files) and scanned that twice, for the typed table and for the quarantine.
Evidence: the event log shows both writes reading the cached batch with every message's body, which only the quarantine of bad messages needs.
Fix: after decoding, a good message's body is left out of what is cached.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1835 -> 1618 s, shuffle 1.35 -> 1.35 GB, spill 0.00 -> 0.00 GB, read 9.25 -> 4.75 GB, longest task 15 -> 8 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 9207 -> 8431 s, shuffle 8.10 -> 8.10 GB, spill 0.00 -> 0.00 GB, read 44.56 -> 28.51 GB, longest task 23 -> 20 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 1758 -> 1451 s, shuffle 1.35 -> 1.35 GB, spill 0.00 -> 0.00 GB, read 9.13 -> 4.63 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -185,6 +185,12 @@ def run_coupon_stream(
     return trigger(writer, available_now, processing_time), table
 
 
+def landing_rows(batch: DataFrame) -> DataFrame:
+    """Each message of ``batch`` once, decoded. Only bad ones keep their body, so that the others' aren't cached."""
+    decoded = decode(batch.dropDuplicates(MESSAGE_ID), [*MESSAGE_ID, "msg_key", "msg_ts", "msg_value"])
+    return decoded.withColumn("msg_value", F.when(F.col("status") != "ok", F.col("msg_value")))
+
+
 def run_landing_stream(
     spark: SparkSession,
     source: str | DataFrame,
@@ -208,9 +214,8 @@ def run_landing_stream(
     block = F.floor(F.col("msg_offset") / LANDED_BLOCK)
 
     def land(batch: DataFrame, batch_id: int) -> None:
-        keep = ["msg_partition", "msg_offset", "msg_key", "msg_ts", "msg_value"]
         # both tables and their offset bounds are made from one decode of the batch
-        decoded = decode(batch.dropDuplicates(MESSAGE_ID), keep).persist()
+        decoded = landing_rows(batch).persist()
         ok = decoded.where(F.col("status") == "ok").select(*LANDED_COLUMNS)
         bad = decoded.where(F.col("status") != "ok").select(
             "msg_key", "msg_value", "msg_partition", "msg_offset", "msg_ts",

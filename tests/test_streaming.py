@@ -60,6 +60,20 @@ def test_landing_stream_with_one_kind_of_message_in_its_first_batch(spark, scrat
     assert [r.reject_reason for r in spark.read.parquet(quarantine).collect()] == ["malformed"]
 
 
+def test_landing_keeps_only_bad_bodies(spark, scratch):
+    # made-up messages: a good one twice, one with null fields, and bad ones
+    bodies = ['{"ClientPin":"A","ReqAmt":-1}', '{"Merchant":null}', None, "", '{"ReqAmt":"N/A"}']
+    rows = [(None, body, 0, i, T0) for i, body in enumerate(bodies)]
+    feed = spark.createDataFrame([*rows, rows[0], rows[3]], ENVELOPE)
+    held = {r.msg_offset: r.msg_value for r in streaming.landing_rows(feed).collect()}
+    assert held == {0: None, 1: None, 2: None, 3: "", 4: '{"ReqAmt":"N/A"}'}
+    feed.write.parquet(f"{scratch}/feed")
+    _, landed, quarantine = streaming.run_landing_stream(spark, f"{scratch}/feed", folder=f"{scratch}/out")
+    assert sorted((r.msg_offset, r.client_pin, r.req_amt) for r in streaming.landed_table(spark, landed).collect()) == [(0, "A", -1.0), (1, None, None)]
+    rejected = sorted((r.msg_offset, r.msg_value, r.reject_reason) for r in spark.read.parquet(quarantine).collect())
+    assert rejected == [(2, None, "null_message"), (3, "", "malformed"), (4, '{"ReqAmt":"N/A"}', "malformed")]
+
+
 def test_coupon_stream_equals_batch(spark):
     base = data_dir("sf0.001")
     stream = jobs.coupon_correlation_stream(spark, base)
